@@ -106,6 +106,8 @@ PURCHASES_TABLE = "Compras"
 ON_ORDER_MARK = "Sí"
 NOTIFY_SUBJECT = "Flow Stock actualizado - %s"
 NOTIFY_BODY = "Se procesaron %d productos desde %s."
+# Recipient of the stock notifications unless a run names another.
+DEFAULT_RECIPIENT = "bodega@example.com"
 
 # Audit workbook note.
 AUDIT_NOTE = "Planilla creada automáticamente"

@@ -226,4 +226,6 @@ def probe_key(cruz: DataFrame) -> DataFrame:
 
 
 def header_rows(headers: DataFrame) -> DataFrame:
-    return headers.select("path", "carrier", "header_row", "header_set", "key_pos", "consignee_pos")
+    return headers.select("path", "carrier", F.col("header_row").cast("bigint"),
+                          F.col("header_set").cast("int"), F.col("key_pos").cast("int"),
+                          F.col("consignee_pos").cast("int"))

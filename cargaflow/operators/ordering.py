@@ -4,8 +4,12 @@
 Here rows are range-partitioned on the order columns and sorted inside each
 partition; a row's rank is the number of rows in earlier partitions (a table
 with one row per partition, broadcast by construction) plus its position
-within its own partition. Both branches read the same range exchange, which
-the planner reuses, so the data is shuffled once.
+within its own partition.
+
+Range bounds come from sampling and partition ids from the executing plan, so
+the tagged rows are checkpointed (reliably, into the checkpoint folder) before
+both branches read them: a recomputation after a lost executor or a different
+adaptive coalescing would otherwise number rows differently in each branch.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargaflow.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
@@ -24,11 +30,13 @@ def with_rank(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    checkpoint_root(spark)
     tagged = (df.repartitionByRange(n, *cols)
                 .sortWithinPartitions(*cols)
                 .withColumn("_rk_mid", F.monotonically_increasing_id())
                 .withColumn("_rk_part", F.shiftright("_rk_mid", _LOCAL_BITS))
-                .withColumn("_rk_local", F.col("_rk_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+                .withColumn("_rk_local", F.col("_rk_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
+                .checkpoint(eager=True))
     counts = tagged.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"))
     before = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_rk_part",
@@ -39,8 +47,10 @@ def with_rank(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
 
 
 def _range_tagged(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    checkpoint_root(df.sparkSession)
     return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_rk_part", F.spark_partition_id()))
+              .withColumn("_rk_part", F.spark_partition_id())
+              .checkpoint(eager=True))
 
 
 def with_prior_max(df: DataFrame, order: Sequence[Column | str], value: str, name: str,

@@ -217,3 +217,48 @@ def upsert(stock: DataFrame, collapsed: DataFrame, run_date: _dt.date | Column,
 def next_free_row(stock: DataFrame) -> int:
     row = stock.agg(F.max("row_no").alias("m")).first()
     return 0 if row is None or row["m"] is None else int(row["m"]) + 1
+
+
+def stream_final_stock(stock: DataFrame, purchases: DataFrame, last_file_id: int, last_date: Column,
+                       next_row_no: int) -> DataFrame:
+    """Stock after every purchases file was applied in turn, from one keyed pass.
+
+    ``purchases`` carries ``pos``, the file's place in arrival order. Because
+    each batch clears every order, only the last file's collapse sets order
+    columns; a code's first stock row keeps the live formula once any file
+    bought it; a code no stock row holds is inserted once, by the first file
+    that buys it, with that file's first product text and its id as batch.
+    """
+    first_of_code = (purchases.groupBy("code")
+                     .agg(F.min(F.struct("pos", "row_no", "file_id", "product")).alias("_f")))
+    last = collapse_batch(purchases.where(F.col("file_id") == last_file_id), F.col("row_no"))
+    last = last.select("code", F.col("qty").alias("_qty"), F.col("arrival_date").alias("_arr"),
+                       F.lit(True).alias("_in_last"))
+    firsts = first_rows(stock).select("code", "first_row_no")
+    rows = (clear_orders(stock).join(firsts, "code")
+            .join(first_of_code.select("code", F.lit(True).alias("_bought")), "code", "left")
+            .join(last, "code", "left"))
+    is_first = F.col("row_no") == F.col("first_row_no")
+    hit = is_first & F.coalesce(F.col("_in_last"), F.lit(False))
+    updated = rows.select(
+        "row_no", "code", "product", "stock",
+        F.when(hit, F.lit(C.ON_ORDER_MARK)).alias("on_order"), "extra",
+        F.when(hit, last_date).alias("order_date"),
+        F.when(hit, F.col("_qty")).alias("ordered_qty"),
+        F.when(hit, F.col("_arr")).alias("arrival_date"),
+        "projected_stock",
+        (F.col("has_formula") | (is_first & F.coalesce(F.col("_bought"), F.lit(False)))).alias("has_formula"),
+        "batch_id")
+    new = first_of_code.join(firsts, "code", "left_anti").join(last, "code", "left")
+    new = with_rank(new, [F.col("_f.pos"), F.col("_f.row_no"), F.col("code")], "_rank")
+    in_last = F.coalesce(F.col("_in_last"), F.lit(False))
+    inserted = new.select(
+        (F.lit(next_row_no) + F.col("_rank")).cast("bigint").alias("row_no"), "code",
+        F.col("_f.product").alias("product"), F.lit(0.0).alias("stock"),
+        F.when(in_last, F.lit(C.ON_ORDER_MARK)).alias("on_order"),
+        F.lit(None).cast("string").alias("extra"),
+        F.when(in_last, last_date).alias("order_date"),
+        F.col("_qty").alias("ordered_qty"), F.col("_arr").alias("arrival_date"),
+        F.lit(None).cast("double").alias("projected_stock"), F.lit(True).alias("has_formula"),
+        F.col("_f.file_id").cast("bigint").alias("batch_id"))
+    return with_projection(updated.unionByName(inserted)).select(*STOCK_COLUMNS)

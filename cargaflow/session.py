@@ -40,19 +40,21 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, also used by ``DataFrame.checkpoint``.
 
-    Falls back to the session's warehouse folder when the setting is missing,
-    and records that choice as the checkpoint directory so that
-    ``DataFrame.checkpoint`` works too.
+    When the setting is missing, the context's checkpoint folder is used, and
+    failing that a folder under the session's warehouse directory (a location
+    every executor can reach).
     """
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    if not root and jdir.isDefined():
+        root = jdir.get()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cargaflow_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
+    if not jdir.isDefined():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
