@@ -110,3 +110,22 @@ def keys_needing_lookup(ledger: DataFrame, pages: DataFrame) -> DataFrame:
     ok = (pages.where(F.col("error").isNull() & F.col("html").isNotNull())
                .select(F.lower("carrier").alias("carrier"), "tracking_number").distinct())
     return wanted.join(ok, ["carrier", "tracking_number"], "left_anti")
+
+
+def intake_in_arrival_order(incoming: DataFrame, files_order: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger after taking manifest files one at a time in arrival order, in one keyed pass.
+
+    ``incoming`` holds extracted shipments with ``file_id``; ``files_order``
+    gives each routed file's ``pos`` in arrival order. Taking files in turn, a
+    row is appended when its key is in no stored row and in no earlier file's
+    appended rows. Since every earlier row of an unseen key was itself
+    appended, that is: the key is unseen and this file is the first (least
+    ``pos``) holding it. The per-key minimum is a partial aggregate, so a key
+    that fills a third of the input still costs one row per task before the
+    shuffle; the join back splits a hot key under adaptive skew handling.
+    Appended rows carry their file's id as batch id.
+    """
+    new = new_shipments(incoming, ledger).join(files_order.select("file_id", "pos"), "file_id")
+    first = new.groupBy("tracking_number").agg(F.min("pos").alias("_first"))
+    kept = new.join(first, "tracking_number").where(F.col("pos") == F.col("_first"))
+    return ledger_rows_out(ledger).unionByName(new_rows_out(kept, F.col("file_id")).select(*LEDGER_OUT_COLUMNS))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cargaflow import config as C
 from cargaflow.operators import ledger as L
 from cargaflow.operators import manifests as M
+from cargaflow.operators.ordering import with_rank
 from cargaflow.plans import manifests as PM
 from cargaflow.plans import sqltext as Q
 from cargaflow.schemas import LEDGER_OUT, SHIPMENT_COLUMNS, SHIPMENT_LEDGER
@@ -91,6 +92,36 @@ def ledger_intake_run(spark: SparkSession, folder: str) -> DataFrame:
 LEDGER_INTAKE_RUN_SQL = LEDGER_APPEND_SQL
 
 
+def ledger_intake_in_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after taking routed manifests one per batch by (modified_at, path), in one pass.
+
+    Equal to the intake stream's final ledger: a file's rows are appended,
+    with the file's id as batch id, when their key is neither stored nor
+    appended by an earlier file.
+    """
+    routed = PM.routed(spark, folder)
+    listed = read_table(spark, folder, "manifest_files").select("file_id", "modified_at")
+    order = with_rank(routed.join(listed, "file_id"), ["modified_at", "path"], "pos")
+    incoming = M.extract_shipments(PM.grid(spark, folder))
+    return L.intake_in_arrival_order(incoming, order, ledger(spark, folder))
+
+
+LEDGER_INTAKE_IN_ARRIVAL_ORDER_SQL = f"""
+WITH o AS (SELECT r.file_id, r.path, row_number() OVER (ORDER BY f.modified_at, r.path) AS pos
+           FROM ({Q.routed_files()}) r JOIN manifest_files f USING (file_id)),
+n AS (SELECT s.*, o.file_id, o.pos FROM ({Q.all_shipments()}) s JOIN o ON o.path = s.path
+      WHERE NOT EXISTS (SELECT 1 FROM shipment_ledger l WHERE l.tracking_number = s.tracking_number)),
+f AS (SELECT tracking_number, min(pos) AS first_pos FROM n GROUP BY tracking_number)
+SELECT carrier, tracking_number, consignee, company, reference, status, batch_id,
+       row_no AS ledger_row_no, NULL::VARCHAR AS source_path, NULL::INTEGER AS source_page,
+       NULL::BIGINT AS source_row
+FROM shipment_ledger
+UNION ALL
+SELECT n.carrier, n.tracking_number, n.consignee, n.company, n.reference, '' AS status,
+       n.file_id AS batch_id, NULL::BIGINT AS ledger_row_no, n.path, n.page_no, n.row_no
+FROM n JOIN f ON f.tracking_number = n.tracking_number AND f.first_pos = n.pos"""
+
+
 def ledger_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ledger persisted as a new snapshot version and read back from it."""
     stored = ledger(spark, folder)
