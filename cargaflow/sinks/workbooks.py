@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cargaflow.session import ship_package
 from cargaflow.sinks.xlsx import workbook_bytes
 
 #: Rows per exported workbook (well under the worksheet limit, and small enough for one task).
@@ -50,6 +51,7 @@ def export_workbooks(df: DataFrame, folder: str, key: str, fields: Sequence[str]
     """
     if len(fields) != len(headings):
         raise ValueError("one heading per field")
+    ship_package(df.sparkSession)
     root = folder.rstrip("/")
     cols = list(fields)
     heads = list(headings)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargaflow.schemas import MANIFEST_CELLS
+from cargaflow.session import ship_package
 from cargaflow.sources import xlsx
 
 #: Rows emitted per Arrow batch by the decoders.
@@ -124,6 +125,7 @@ def decode_manifests(files: DataFrame, pdf_tables: PdfTables | None = None,
     Output has the stored ``manifest_cells`` layout: ``file_id, path, page_no,
     row_no, cells, decode_error``. Files that are neither PDF nor workbook give no rows.
     """
+    ship_package(files.sparkSession)
     names = MANIFEST_CELLS.fieldNames()
     schema = pa.schema([("file_id", pa.int64()), ("path", pa.string()), ("page_no", pa.int32()),
                         ("row_no", pa.int64()), ("cells", pa.list_(pa.string())),
@@ -160,6 +162,7 @@ def read_named_tables(files: DataFrame, name: str) -> DataFrame:
     ``decode_error`` (one row with NULL record when the file or table cannot be read).
     Every body row is read; there is no paging limit.
     """
+    ship_package(files.sparkSession)
     schema = pa.schema([("file_id", pa.int64()), ("path", pa.string()), ("row_no", pa.int64()),
                         ("record", pa.map_(pa.string(), pa.string())), ("decode_error", pa.string())])
     names = TABLE_ROWS.fieldNames()

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from cargaflow.session import ship_package
+
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr keygen".split())
 HIDDEN_TAGS = frozenset(("script", "style"))
@@ -187,6 +189,7 @@ def page_text_only(html: str | None) -> str:
 
 def page_features(pages: DataFrame, html_col: str = "html", text_only: bool = False) -> DataFrame:
     """Append parsed features to each row of ``pages`` (Arrow batches through ``mapInArrow``)."""
+    ship_package(pages.sparkSession)
     in_schema = pages.schema
     fields = FEATURE_FIELDS[:1] if text_only else FEATURE_FIELDS
     out_schema = T.StructType(list(in_schema.fields) + fields)
