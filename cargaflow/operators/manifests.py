@@ -65,7 +65,10 @@ def _sheet_header_candidates(grid: DataFrame) -> DataFrame:
     header_set = F.when(is_starken, starken_set).when(F.col("carrier") == C.CRUZ, cruz_set)
     starken_key = first_position_where(h, lambda x: contains_any(x, C.STARKEN_KEY_WORDS))
     starken_cons = first_position_where(h, lambda x: x.contains(C.STARKEN_CONSIGNEE_WORD))
-    return (grid.where(F.col("carrier").isin(C.STARKEN, C.CRUZ) & F.col("cells").isNotNull())
+    # Every header set needs a whole cell DESTINATARIO, so a header row's joined, upper-cased
+    # text contains it: a cheap test that leaves the per-cell folding to the few candidates.
+    maybe = F.upper(F.array_join("cells", "\u0001")).contains(C.STARKEN_CONSIGNEE_WORD)
+    return (grid.where(F.col("carrier").isin(C.STARKEN, C.CRUZ) & F.col("cells").isNotNull() & maybe)
                 .select("file_id", "path", "carrier", "page_no", "row_no",
                         folded_cells("cells").alias("_h"))
                 .withColumn("header_set", header_set)
