@@ -49,7 +49,8 @@ WHERE NOT EXISTS (SELECT 1 FROM shipment_ledger l WHERE l.tracking_number = s.tr
 def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows, then new shipments stamped with the next batch id."""
     stored = ledger(spark, folder)
-    incoming = PM.all_manifest_shipments(spark, folder)
+    # Ledger order is carried by (batch_id, source path, page, row), so no global rank is needed here.
+    incoming = M.extract_shipments(PM.grid(spark, folder))
     return L.append_ledger(stored, L.new_shipments(incoming, stored), L.next_batch_id(stored))
 
 
@@ -76,9 +77,8 @@ def intake(spark: SparkSession, folder: str, stored: DataFrame, out_root: str) -
     extracted = M.extract_shipments(g)
     M.rejected_files(routed, g).write.mode("overwrite").parquet(f"{out_root}/rejected")
     M.file_counts(routed, extracted).write.mode("overwrite").parquet(f"{out_root}/file_counts")
-    incoming = M.all_shipments(g)
     batch = L.next_batch_id(stored)
-    appended = L.append_ledger(stored, L.new_shipments(incoming, stored), batch)
+    appended = L.append_ledger(stored, L.new_shipments(extracted, stored), batch)
     snapshots.write_snapshot(appended, f"{out_root}/ledger", batch)
     g.unpersist()
     return snapshots.read_version(spark, f"{out_root}/ledger", batch, LEDGER_OUT)
@@ -147,7 +147,7 @@ FROM shipment_ledger GROUP BY tracking_number HAVING count(*) > 1"""
 
 def cross_carrier_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming rows dropped only because their key is stored under another carrier."""
-    incoming = PM.all_manifest_shipments(spark, folder)
+    incoming = M.extract_shipments(PM.grid(spark, folder))
     return L.cross_carrier_collisions(incoming, ledger(spark, folder))
 
 
