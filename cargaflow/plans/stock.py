@@ -14,9 +14,9 @@ from cargaflow import config as C
 from cargaflow.operators import stock as K
 from cargaflow.operators.ordering import with_rank
 from cargaflow.plans import sqltext as Q
-from cargaflow.schemas import STOCK_COLUMNS, STOCK_ROWS
+from cargaflow.schemas import OUTBOX, STOCK_COLUMNS, STOCK_ROWS
 from cargaflow.session import run_folder
-from cargaflow.sinks import snapshots
+from cargaflow.sinks import snapshots, tables
 from cargaflow.sources.tables import read_table
 
 
@@ -53,9 +53,25 @@ SELECT file_id, row_no, coalesce(record['Código'], '') AS code,
 FROM purchase_rows"""
 
 
+QUARANTINE = "file_id bigint, row_no bigint, issue string, record map<string,string>"
+
+
+def quarantine_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write flagged purchase rows (with their record) to the quarantine table, one partition per file.
+
+    Flagged rows are only reported: the upsert still applies them, as the
+    spreadsheet workflow did. Returns the flags read back from the table.
+    """
+    flags = K.purchase_issues(rows)
+    records = rows.select("file_id", "row_no", "record").dropDuplicates(["file_id", "row_no"])
+    tables.write_by_batch(flags.join(records, ["file_id", "row_no"]), path, "file_id")
+    return rows.sparkSession.read.schema(QUARANTINE).parquet(path).select("file_id", "row_no", "issue")
+
+
 def purchase_row_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows to quarantine: missing or blank code, quantity that is not a number."""
-    return K.purchase_issues(read_table(spark, folder, "purchase_rows"))
+    """Rows to quarantine: missing or blank code, quantity that is not a number; written to the quarantine table."""
+    rows = read_table(spark, folder, "purchase_rows")
+    return quarantine_rows(rows, f"{run_folder(spark, 'purchase_quarantine')}/quarantine")
 
 
 ROW_ISSUES_SQL = f"""
@@ -266,7 +282,10 @@ def purchase_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     new_stock = apply_file(base, rows, file_id, run_date, K.next_free_row(base))
     snapshots.write_snapshot(new_stock, f"{out}/stock", file_id)
     counts = K.processed_counts(f, read_table(spark, folder, "purchase_rows").where(F.col("file_id") == file_id))
-    K.notifications(counts, C.DEFAULT_RECIPIENT).write.mode("overwrite").parquet(f"{out}/outbox/batch_id={file_id}")
+    tables.write_by_batch(K.notifications(counts, C.DEFAULT_RECIPIENT), f"{out}/outbox", "batch_id")
+    # Both writes succeeded: only now is the file recorded as archived.
+    archived = f.select(F.col("file_id").alias("batch_id"), "path", F.lit(run_date).cast("date").alias("archived_on"))
+    tables.write_by_batch(archived, f"{out}/archived", "batch_id")
     return snapshots.read_version(spark, f"{out}/stock", file_id, STOCK_ROWS)
 
 
@@ -279,10 +298,12 @@ PURCHASE_BATCH_SQL = _upsert_sql(
     "row_no")
 
 
-def notification_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    """One message per purchases file: its date and how many rows it held."""
+def notification_outbox(spark: SparkSession, folder: str, recipient: str = C.DEFAULT_RECIPIENT) -> DataFrame:
+    """One message per purchases file (its date and how many rows it held), written to the outbox by batch id."""
     counts = K.processed_counts(files(spark, folder), read_table(spark, folder, "purchase_rows"))
-    return K.notifications(counts, C.DEFAULT_RECIPIENT)
+    path = f"{run_folder(spark, 'notification_outbox')}/outbox"
+    tables.write_by_batch(K.notifications(counts, recipient), path, "batch_id")
+    return tables.read_batches(spark, path, OUTBOX)
 
 
 OUTBOX_SQL = f"""
