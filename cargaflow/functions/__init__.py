@@ -7,5 +7,5 @@ from cargaflow.functions.text import (
 from cargaflow.functions.dates import parse_event_time, format_event_time, utc_date_text
 from cargaflow.functions.numbers import to_quantity, or_default, is_plain_number
 from cargaflow.functions.arrays import (
-    folded_cells, has_all, position_of, first_position_where, cell_at, field,
+    folded_cells, has_all, position_of, first_position_where, cell_at, field, payload_records,
 )

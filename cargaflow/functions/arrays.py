@@ -44,3 +44,14 @@ def cell_at(arr: Column | str, pos0: Column | int) -> Column:
 def field(record: Column | str, name: str) -> Column:
     """Null-safe map lookup by exact heading."""
     return F.try_element_at(_col(record), F.lit(name))
+
+
+RECORDS = "array<map<string,string>>"
+
+
+def payload_records(c: Column | str) -> Column:
+    """A JSON list of row objects (heading -> cell) as an array of maps; malformed text gives NULL.
+
+    Values that are numbers or booleans in the JSON keep their JSON text.
+    """
+    return F.from_json(_col(c), RECORDS, {"mode": "PERMISSIVE"})

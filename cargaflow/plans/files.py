@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargaflow import config as C
+from cargaflow.functions import clean
+from cargaflow.operators.ordering import with_rank
 from cargaflow.schemas import SHIPMENT_LEDGER
 from cargaflow.session import run_folder
 from cargaflow.sinks import snapshots
@@ -51,3 +53,28 @@ def ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stored ledger as workbooks into a fresh run folder; one row per written book."""
     stored = snapshots.open_table(spark, f"{folder.rstrip('/')}/shipment_ledger.parquet", SHIPMENT_LEDGER)
     return export_ledger(stored, f"{run_folder(spark, 'ledger_export')}/books")
+
+
+def import_ledger_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """A ledger kept as workbooks (first sheet, six display headings) read back in the stored layout.
+
+    Each workbook's header is the first row holding every display heading as
+    a whole cell; fields are taken by heading, wherever the columns stand.
+    Rows are numbered in file-name, then row order; every field stays text
+    (no type inference), blank cells read as "". ``batch_id`` is -1
+    (imported) and ``added_at`` NULL.
+    """
+    found = SF.scan_files(spark, root, glob="*.xlsx").withColumn("file_id", F.lit(0).cast("bigint"))
+    grid = SF.decode_manifests(found.select("file_id", "path", "content"))
+    heads = [F.lit(h) for h in C.LEDGER_HEADINGS]
+    folded = F.transform("cells", lambda x: clean(x))
+    has_all = F.forall(F.array(*heads), lambda h: F.array_contains(F.col("_f"), h))
+    header = (grid.where(F.col("cells").isNotNull()).withColumn("_f", folded).where(has_all)
+                  .groupBy("path").agg(F.min_by("_f", "row_no").alias("_h"), F.min("row_no").alias("_hr")))
+    body = grid.join(header, "path").where(F.col("row_no") > F.col("_hr"))
+    fields = [F.coalesce(F.get(F.col("cells"), F.array_position("_h", h).cast("int") - 1), F.lit("")).alias(name)
+              for name, h in zip(LEDGER_FIELDS, C.LEDGER_HEADINGS)]
+    rows = body.select("path", "row_no", *fields)
+    ranked = with_rank(rows, ["path", "row_no"], "_pos")
+    return ranked.select(F.col("_pos").alias("row_no"), *LEDGER_FIELDS, F.lit(-1).cast("bigint").alias("batch_id"),
+                         F.lit(None).cast("timestamp").alias("added_at")).select(*SHIPMENT_LEDGER.fieldNames())

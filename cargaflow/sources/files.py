@@ -197,3 +197,16 @@ def read_named_tables(files: DataFrame, name: str) -> DataFrame:
             yield flush()
 
     return files.select("file_id", "path", "content").mapInArrow(read, TABLE_ROWS)
+
+
+def payload_rows(df: DataFrame, payload: str, keep: list[str] | None = None) -> DataFrame:
+    """Unpack a column of JSON row lists into one row per record: ``keep..., row_no, record``.
+
+    ``row_no`` is the record's 0-based position in its list; an empty or
+    malformed list gives no rows.
+    """
+    from cargaflow.functions import payload_records
+
+    keep = list(keep or [])
+    return df.select(*keep, F.posexplode(payload_records(payload)).alias("row_no", "record")) \
+             .withColumn("row_no", F.col("row_no").cast("bigint"))

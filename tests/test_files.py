@@ -140,3 +140,28 @@ def test_ledger_export_round_trip_in_ledger_order(spark, scratch):
         got += [tuple(c + [None] * (6 - len(c))) for c in cells[1:]]
     want = [r[1:7] for r in sorted(rows)]
     assert got == want
+
+
+def test_payload_rows_unpack_json_row_lists(spark):
+    # Made-up workflow payloads: a list of records, an empty list and malformed text.
+    df = spark.createDataFrame([(1, '[{"Código": "A1", "Pedido": 3}, {"Código": "B", "Fecha llegada": "2024-01-02"}]'),
+                                (2, "[]"), (3, "{not json")], "file_id bigint, body string")
+    got = sorted((r.file_id, r.row_no, dict(r.record)) for r in SF.payload_rows(df, "body", ["file_id"]).collect())
+    assert got == [(1, 0, {"Código": "A1", "Pedido": "3"}), (1, 1, {"Código": "B", "Fecha llegada": "2024-01-02"})]
+
+
+def test_ledger_workbooks_import_after_export(spark, scratch):
+    import datetime as dt
+    rows = [(n, "Starken", f"{n:012d}", "Ana", "Starken", "", "En ruta" if n % 2 else None, 3, dt.datetime(2024, 1, 1))
+            for n in range(0, 9)]
+    ledger = spark.createDataFrame(rows, SHIPMENT_LEDGER)
+    folder = os.path.join(scratch, "books")
+    PF.export_ledger(ledger, folder, rows_per_book=4).collect()
+    # A workbook whose columns stand in another order, under a title row.
+    heads = list(C.LEDGER_HEADINGS)
+    with open(os.path.join(folder, "ledger_zz.xlsx"), "wb") as f:
+        f.write(workbook_bytes([["Planilla"], heads[::-1], ["Listo", "", "X", "Ema", "000000000099", "FedEx"]]))
+    got = [tuple(r)[:7] for r in PF.import_ledger_workbooks(spark, folder).orderBy("row_no").collect()]
+    want = [(i, r[1], r[2], r[3], r[4], r[5], r[6] or "") for i, r in enumerate(rows)]
+    want.append((9, "FedEx", "000000000099", "Ema", "X", "", "Listo"))
+    assert got == want
