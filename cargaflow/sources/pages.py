@@ -8,7 +8,9 @@ expression over them. Output columns added to the input:
                 empty ones dropped, joined by one space
 * ``nodes``     the same text nodes unstripped, in document order
 * ``elements``  per element in document order: tag, class list, its first
-                direct text node, and its whole text (all descendant text, stripped)
+                direct text node, and its whole text (all descendant text, stripped);
+                only spans and elements whose first text node is not blank, the
+                only ones a status rule can pick
 * ``tables``    per table: cell texts of a row joined by a space, rows by ``\\n``
 """
 
@@ -163,6 +165,13 @@ class _PageParser(HTMLParser):
         self.tables.sort()
 
 
+def _may_match(element: list) -> bool:
+    """Whether a rule can ever pick this element: spans (matched by class) and elements whose first
+    text node has visible text (matched by phrase). Dropping the rest keeps document order and
+    every first match, and avoids shipping each wrapper's whole text."""
+    return element[0] == "span" or (element[2] is not None and element[2].strip() != "")
+
+
 def parse_page(html: str | None) -> dict:
     """Features of one page (see the module docstring). NULL html gives empty features."""
     if html is None:
@@ -178,7 +187,7 @@ def parse_page(html: str | None) -> dict:
         "text": " ".join(s for s in stripped if s),
         "nodes": p.nodes,
         "elements": [{"tag": e[0], "classes": e[1], "first_text": e[2],
-                      "text": "".join(e[3]).strip()} for e in p.elements],
+                      "text": "".join(e[3]).strip()} for e in p.elements if _may_match(e)],
         "tables": [t for _, t in p.tables],
     }
 
