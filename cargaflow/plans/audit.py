@@ -30,3 +30,8 @@ SELECT request_id, name || '_' || strftime((SELECT max(requested_at) FROM sheet_
        'Planilla creada automáticamente' AS Nota,
        CAST((SELECT max(requested_at) FROM sheet_requests) AT TIME ZONE 'UTC' AS DATE) AS run_date
 FROM sheet_requests WHERE name IS NOT NULL"""
+
+#: Jobs this module offers on the command line.
+JOBS = (
+    "audit_sheet_log",
+)

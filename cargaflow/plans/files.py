@@ -78,3 +78,8 @@ def import_ledger_workbooks(spark: SparkSession, root: str) -> DataFrame:
     ranked = with_rank(rows, ["path", "row_no"], "_pos")
     return ranked.select(F.col("_pos").alias("row_no"), *LEDGER_FIELDS, F.lit(-1).cast("bigint").alias("batch_id"),
                          F.lit(None).cast("timestamp").alias("added_at")).select(*SHIPMENT_LEDGER.fieldNames())
+
+#: Jobs this module offers on the command line.
+JOBS = (
+    "ledger_export",
+)

@@ -197,3 +197,18 @@ WHERE lower(carrier) IN ('fedex', 'correos de chile', 'starken', 'cruz del sur')
   AND NOT EXISTS (SELECT 1 FROM tracking_pages p
                   WHERE lower(p.carrier) = lower(l.carrier) AND p.tracking_number = l.tracking_number
                     AND p.error IS NULL AND p.html IS NOT NULL)"""
+
+#: Jobs this module offers on the command line.
+JOBS = (
+    "ledger_keys",
+    "new_shipments",
+    "ledger_append",
+    "ledger_intake_run",
+    "ledger_intake_in_arrival_order",
+    "ledger_snapshot",
+    "ledger_duplicate_keys",
+    "cross_carrier_collisions",
+    "ledger_status_summary",
+    "approx_distinct_keys_per_carrier",
+    "keys_needing_lookup",
+)

@@ -128,3 +128,17 @@ SELECT path, carrier, header_row::BIGINT AS header_row, header_set::INTEGER AS h
        key_pos::INTEGER AS key_pos, consignee_pos::INTEGER AS consignee_pos
 FROM ({Q.sheet_headers()})"""
 
+#: Jobs this module offers on the command line.
+JOBS = (
+    "route_manifest_files",
+    "starken_shipments",
+    "cruz_shipments",
+    "fedex_shipments",
+    "correos_shipments",
+    "all_manifest_shipments",
+    "manifest_intake",
+    "rejected_manifest_files",
+    "manifest_file_counts",
+    "cruz_probe_key",
+    "manifest_header_rows",
+)

@@ -30,3 +30,8 @@ def update_ledger(spark: SparkSession, folder: str, stored: DataFrame, out_root:
 def ledger_update_run(spark: SparkSession, folder: str) -> DataFrame:
     """Route and extract all manifests, append unseen keys, refresh statuses, write the ledger."""
     return update_ledger(spark, folder, PL.ledger(spark, folder), run_folder(spark, "ledger_update"))
+
+#: Jobs this module offers on the command line.
+JOBS = (
+    "ledger_update_run",
+)

@@ -157,3 +157,21 @@ LEFT JOIN overrides o ON o.tracking_number = l.tracking_number"""
 STATUS_COUNTS_SQL = f"""
 SELECT {canonical_carrier_sql('carrier')} AS carrier, status, count(*)::BIGINT AS n
 FROM ({REFRESH_STATUS_SQL}) GROUP BY 1, 2"""
+
+#: Jobs this module offers on the command line.
+JOBS = (
+    "latest_tracking_pages",
+    "page_text",
+    "fedex_status",
+    "correos_status",
+    "starken_status",
+    "timeline_events",
+    "latest_timeline_event",
+    "timeline_span",
+    "failed_lookups",
+    "refresh_ledger_status",
+    "apply_cruz_overrides",
+    "legacy_status_refresh",
+    "status_refresh_run",
+    "status_counts_after_refresh",
+)

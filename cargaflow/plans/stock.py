@@ -331,3 +331,24 @@ def stock_after_all_files(spark: SparkSession, folder: str) -> DataFrame:
     last_id, last_date = int(last["file_id"]), last["created_at"]
     p = purchases(spark, folder).join(pos.select("file_id", "pos"), "file_id")
     return K.stream_final_stock(base, p, last_id, F.to_date(F.lit(last_date)), K.next_free_row(base))
+
+#: Jobs this module offers on the command line.
+JOBS = (
+    "purchase_projection",
+    "purchase_row_issues",
+    "duplicate_purchase_rows",
+    "collapse_purchases",
+    "processed_counts",
+    "hot_purchase_codes",
+    "approx_qty_quantiles",
+    "codes_not_in_stock",
+    "late_purchase_files",
+    "clear_orders",
+    "stock_first_rows",
+    "stock_projection",
+    "duplicate_stock_codes",
+    "upsert_stock",
+    "purchase_batch_run",
+    "notification_outbox",
+    "stock_after_all_files",
+)

@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", app_name: str = "cargaflow",
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    # Ranked rows are checkpointed reliably; let the context remove those files once unreferenced,
+    # so a long-running stream does not pile them up.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
