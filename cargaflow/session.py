@@ -67,30 +67,32 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cargaflow/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executors' Python workers, once per application.
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable in executors' Python workers, once per application.
 
     The steps that run Python in tasks (decoding, page parsing, fetching,
-    workbook export) call this, which does what ``spark-submit --py-files``
-    would: zip the package on the driver and add it to the context.
+    workbook export) call this for this package, which does what
+    ``spark-submit --py-files`` would: zip the package on the driver and add
+    it to the context. ``package_dir`` names another package folder to ship.
     """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
     import os
     import tempfile
     import zipfile
 
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="cargaflow-code-"), "cargaflow.zip")
+    pkg = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
+    sc = spark.sparkContext
+    if (sc.applicationId, pkg) in _SHIPPED:
+        return
+    name = os.path.basename(pkg)
+    target = os.path.join(tempfile.mkdtemp(prefix=f"{name}-code-"), f"{name}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(pkg):
-            for name in names:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
+            for file_name in names:
+                if file_name.endswith(".py"):
+                    full = os.path.join(folder, file_name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
+    _SHIPPED.add((sc.applicationId, pkg))
