@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargaflow.operators import legacy as V
 from cargaflow.operators import status as S
 from cargaflow.plans import ledger as PL
 from cargaflow.plans import status as PS
@@ -12,16 +13,23 @@ from cargaflow.session import run_folder
 from cargaflow.sinks import snapshots
 
 
-def update_ledger(spark: SparkSession, folder: str, stored: DataFrame, out_root: str) -> DataFrame:
+def update_ledger(spark: SparkSession, folder: str, stored: DataFrame, out_root: str,
+                  rules: str = "current") -> DataFrame:
     """Append unseen shipments, refresh every status from stored pages, persist the new ledger.
 
     The appended ledger is written first (a run that stops after the intake
     keeps its new rows); the refreshed ledger is then written under
     ``out_root/refreshed`` with the same version number and returned.
+    ``rules="legacy"`` refreshes under the earlier rule set.
     """
     appended = PL.intake(spark, folder, stored, out_root)
-    lp = PS.latest(spark, folder)
-    refreshed = S.refresh_status(appended, S.page_statuses(lp), S.latest_event(S.timeline_events(lp)))
+    if rules == "legacy":
+        refreshed = V.refresh_status(appended, PS.pages(spark, folder))
+    elif rules == "current":
+        lp = PS.latest(spark, folder)
+        refreshed = S.refresh_status(appended, S.page_statuses(lp), S.latest_event(S.timeline_events(lp)))
+    else:
+        raise ValueError(f"unknown rule set {rules!r}")
     version = snapshots.complete_versions(spark, f"{out_root}/ledger")[-1]
     snapshots.write_snapshot(refreshed, f"{out_root}/refreshed", version)
     return snapshots.read_version(spark, f"{out_root}/refreshed", version, LEDGER_OUT)
