@@ -23,12 +23,33 @@ from cargaflow.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
+#: Bytes per range partition aimed at when sizing from the plan's estimate.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+
+
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Number of range partitions for ``df``: its estimated size over ``target_bytes``.
+
+    Range partitions cannot be split later by adaptive execution, so their
+    number has to follow the data: at least the session's shuffle partitions,
+    more when Catalyst's size estimate (an upper bound for scans and filters)
+    says the rows would not fit ``target_bytes`` per task.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = int(size.toString()) if hasattr(size, "toString") else int(size)
+    except Exception:  # an estimate is an optimisation only
+        return floor
+    return max(floor, min(MAX_PARTITIONS, -(-size // target_bytes)))
+
 
 def with_rank(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
               num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: each row's 0-based rank in ``order`` (ties get distinct ranks)."""
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or partitions_for(df)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     checkpoint_root(spark)
     tagged = (df.repartitionByRange(n, *cols)
@@ -61,7 +82,7 @@ def with_prior_max(df: DataFrame, order: Sequence[Column | str], value: str, nam
     the running maximum inside its partition with the maxima of all earlier
     partitions (a table of one row per partition).
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or partitions_for(df)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = _range_tagged(df, cols, n)
     inside = Window.partitionBy("_rk_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
@@ -77,7 +98,7 @@ def with_prior_max(df: DataFrame, order: Sequence[Column | str], value: str, nam
 def with_next_value(df: DataFrame, order: Sequence[Column | str], value: str, name: str,
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the first non-NULL ``value`` among rows strictly after each row in ``order``."""
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or partitions_for(df)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = _range_tagged(df, cols, n)
     inside = Window.partitionBy("_rk_part").orderBy(*cols).rowsBetween(1, Window.unboundedFollowing)
