@@ -1,4 +1,4 @@
-"""Shared Spark session for the tests: local, UTC, checkpoints in a fresh scratch folder."""
+"""Shared Spark session for the tests: local, UTC; checkpoints where the session names them, else in scratch."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def spark():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
