@@ -83,3 +83,17 @@ def import_ledger_workbooks(spark: SparkSession, root: str) -> DataFrame:
 JOBS = (
     "ledger_export",
 )
+
+
+def shipments_from_folder(spark: SparkSession, root: str, listing: DataFrame, folder: str = C.MANIFEST_FOLDER,
+                          pdf_tables: SF.PdfTables | None = None, xls_rows: SF.XlsRows | None = None) -> DataFrame:
+    """The manifest intake from raw files: decode the inbox, route by name, extract all four layouts.
+
+    ``listing`` (``manifest_files`` layout, paths relative to ``root``) names
+    and identifies the files. Output as ``all_manifest_shipments``, with
+    ``seq`` and ``file_id``.
+    """
+    from cargaflow.operators import manifests as M
+
+    cells = decode_manifest_folder(spark, root, listing, folder, pdf_tables, xls_rows)
+    return M.all_shipments(M.routed_grid(M.route_files(listing, folder), cells))

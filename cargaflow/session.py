@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    # Whole files and pages travel as cells: bound each Arrow batch by bytes as well as rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
 }
 
 
