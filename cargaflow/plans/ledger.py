@@ -46,12 +46,13 @@ SELECT {Q.SHIPMENT_COLUMNS}, seq FROM ({Q.all_shipments()}) s
 WHERE NOT EXISTS (SELECT 1 FROM shipment_ledger l WHERE l.tracking_number = s.tracking_number)"""
 
 
-def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored rows, then new shipments stamped with the next batch id."""
+def ledger_append(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """Stored rows, then new shipments stamped with ``batch_id`` (by default the next batch id)."""
     stored = ledger(spark, folder)
     # Ledger order is carried by (batch_id, source path, page, row), so no global rank is needed here.
     incoming = M.extract_shipments(PM.grid(spark, folder))
-    return L.append_ledger(stored, L.new_shipments(incoming, stored), L.next_batch_id(stored))
+    batch = L.next_batch_id(stored) if batch_id is None else batch_id
+    return L.append_ledger(stored, L.new_shipments(incoming, stored), batch)
 
 
 LEDGER_APPEND_SQL = f"""

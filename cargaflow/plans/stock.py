@@ -211,9 +211,14 @@ def batch_parameters(spark: SparkSession, folder: str):
     return f["d"], batch, nxt
 
 
-def upsert_stock(spark: SparkSession, folder: str) -> DataFrame:
-    """All purchases applied to the stock as one batch."""
-    run_date, batch, nxt = batch_parameters(spark, folder)
+def upsert_stock(spark: SparkSession, folder: str, run_date=None, batch_id: int | None = None) -> DataFrame:
+    """All purchases applied to the stock as one batch.
+
+    By default the batch is dated by the latest arrival and numbered after the stock's highest batch.
+    """
+    default_date, default_batch, nxt = batch_parameters(spark, folder)
+    run_date = default_date if run_date is None else run_date
+    batch = default_batch if batch_id is None else batch_id
     p = purchases(spark, folder).join(files(spark, folder).select("file_id", "created_at"), "file_id")
     collapsed = K.collapse_batch(p, F.struct("created_at", "file_id", "row_no"))
     return K.upsert(stock(spark, folder), collapsed, run_date, batch, nxt)
@@ -272,17 +277,25 @@ def apply_file(stock_df: DataFrame, rows: DataFrame, file_id: int, run_date, nex
     return K.upsert(stock_df, collapsed, run_date, file_id, next_row)
 
 
-def purchase_batch_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest arriving purchases file applied to the stock; snapshot and outbox written."""
-    file_id, run_date = latest_file(spark, folder)
+def purchase_batch_run(spark: SparkSession, folder: str, file_id: int | None = None, run_date=None,
+                       recipient: str = C.DEFAULT_RECIPIENT) -> DataFrame:
+    """One purchases file applied to the stock; snapshot, outbox and archive record written.
+
+    By default the latest arrival, dated by its UTC arrival day.
+    """
+    if file_id is None:
+        file_id, arrived_on = latest_file(spark, folder)
+        run_date = arrived_on if run_date is None else run_date
     f = files(spark, folder).where(F.col("file_id") == file_id)
+    if run_date is None:
+        run_date = f.select(F.to_date("created_at").alias("d")).first()["d"]
     rows = purchases(spark, folder).where(F.col("file_id") == file_id)
     base = stock(spark, folder)
     out = f"{run_folder(spark, 'purchase_batch')}"
     new_stock = apply_file(base, rows, file_id, run_date, K.next_free_row(base))
     snapshots.write_snapshot(new_stock, f"{out}/stock", file_id)
     counts = K.processed_counts(f, read_table(spark, folder, "purchase_rows").where(F.col("file_id") == file_id))
-    tables.write_by_batch(K.notifications(counts, C.DEFAULT_RECIPIENT), f"{out}/outbox", "batch_id")
+    tables.write_by_batch(K.notifications(counts, recipient), f"{out}/outbox", "batch_id")
     # Both writes succeeded: only now is the file recorded as archived.
     archived = f.select(F.col("file_id").alias("batch_id"), "path", F.lit(run_date).cast("date").alias("archived_on"))
     tables.write_by_batch(archived, f"{out}/archived", "batch_id")
@@ -324,13 +337,13 @@ def stock_after_all_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     f = files(spark, folder).select("file_id", "created_at")
     pos = with_rank(f, ["created_at", "file_id"], "pos")
-    last = pos.agg(F.max(F.struct("pos", "file_id", "created_at")).alias("l")).first()["l"]
+    last = pos.agg(F.max(F.struct("pos", "file_id", F.to_date("created_at").alias("d"))).alias("l")).first()["l"]
     base = stock(spark, folder)
     if last is None:
         return base
-    last_id, last_date = int(last["file_id"]), last["created_at"]
+    last_id, last_date = int(last["file_id"]), last["d"]
     p = purchases(spark, folder).join(pos.select("file_id", "pos"), "file_id")
-    return K.stream_final_stock(base, p, last_id, F.to_date(F.lit(last_date)), K.next_free_row(base))
+    return K.stream_final_stock(base, p, last_id, F.lit(last_date).cast("date"), K.next_free_row(base))
 
 #: Jobs this module offers on the command line.
 JOBS = (
