@@ -158,6 +158,32 @@ STATUS_COUNTS_SQL = f"""
 SELECT {canonical_carrier_sql('carrier')} AS carrier, status, count(*)::BIGINT AS n
 FROM ({REFRESH_STATUS_SQL}) GROUP BY 1, 2"""
 
+def status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows whose refreshed status differs from the stored one (NULL-safe): the feed to notify on.
+
+    Columns: ``row_no, carrier, tracking_number, old_status, new_status``.
+    """
+    stored = ledger(spark, folder).withColumn("old_status", F.col("status"))
+    lp = latest(spark, folder)
+    refreshed = S.refresh_status(stored, S.page_statuses(lp), S.latest_event(S.timeline_events(lp)))
+    return (refreshed.where(~F.col("old_status").eqNullSafe(F.col("status")))
+                     .select("row_no", "carrier", "tracking_number", "old_status",
+                             F.col("status").alias("new_status")))
+
+
+def status_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows where the current and the earlier rule set give different statuses.
+
+    Columns: ``row_no, carrier, tracking_number, current_status, legacy_status``.
+    Both refreshes read the same ledger; they meet on the unique ``row_no``.
+    """
+    current = _refreshed(spark, folder).select("row_no", "carrier", "tracking_number",
+                                               F.col("status").alias("current_status"))
+    legacy = _refreshed(spark, folder, legacy=True).select("row_no", F.col("status").alias("legacy_status"))
+    return (current.join(legacy, "row_no")
+                   .where(~F.col("current_status").eqNullSafe(F.col("legacy_status"))))
+
+
 #: Jobs this module offers on the command line.
 JOBS = (
     "latest_tracking_pages",
@@ -174,4 +200,6 @@ JOBS = (
     "legacy_status_refresh",
     "status_refresh_run",
     "status_counts_after_refresh",
+    "status_changes",
+    "status_rule_differences",
 )

@@ -103,3 +103,18 @@ def test_refresh_rules(spark):
                    5: "Sin definir", 6: "Sin definir"}
     assert old == {0: "Error: timeout", 1: "Nuevo", 2: "Viejo", 3: "", 4: "Sin definir", 5: "Sin definir",
                    6: "Sin definir"}
+
+
+def test_status_changes_and_rule_differences_from_both_refreshes(spark, data_dir):
+    import os
+
+    from cargaflow.plans import status as PS
+    folder = os.path.join(data_dir, "sf0.001")
+    stored = {r.row_no: r.status for r in PS.ledger(spark, folder).collect()}
+    current = {r.row_no: r for r in PS.refresh_ledger_status(spark, folder).collect()}
+    legacy = {r.row_no: r.status for r in PS.legacy_status_refresh(spark, folder).collect()}
+    changes = {r.row_no: (r.old_status, r.new_status) for r in PS.status_changes(spark, folder).collect()}
+    assert changes == {n: (stored[n], r.status) for n, r in current.items() if stored[n] != r.status}
+    diffs = {r.row_no: (r.current_status, r.legacy_status) for r in PS.status_rule_differences(spark, folder).collect()}
+    assert diffs == {n: (r.status, legacy[n]) for n, r in current.items() if r.status != legacy[n]}
+    assert diffs
