@@ -28,18 +28,28 @@ TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 MAX_PARTITIONS = 200_000
 
 
+def _leaf_bytes(df: DataFrame) -> int:
+    """Total estimated bytes of the plan's inputs (its leaf relations)."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = 0
+    for i in range(leaves.size()):
+        size = leaves.apply(i).stats().sizeInBytes()
+        total += int(size.toString()) if hasattr(size, "toString") else int(size)
+    return total
+
+
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Number of range partitions for ``df``: its estimated size over ``target_bytes``.
+    """Number of range partitions for ``df``: the bytes it is computed from over ``target_bytes``.
 
     Range partitions cannot be split later by adaptive execution, so their
     number has to follow the data: at least the session's shuffle partitions,
-    more when Catalyst's size estimate (an upper bound for scans and filters)
-    says the rows would not fit ``target_bytes`` per task.
+    more when the plan's inputs would not fit ``target_bytes`` per task. The
+    inputs' sizes are used rather than the estimate of the result, which
+    without column statistics multiplies the sizes of a join's two sides.
     """
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        size = int(size.toString()) if hasattr(size, "toString") else int(size)
+        size = _leaf_bytes(df)
     except Exception:  # an estimate is an optimisation only
         return floor
     return max(floor, min(MAX_PARTITIONS, -(-size // target_bytes)))
