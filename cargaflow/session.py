@@ -85,11 +85,14 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     The steps that run Python in tasks (decoding, page parsing, fetching,
     workbook export) call this for this package, which does what
-    ``spark-submit --py-files`` would: zip the package on the driver and add
-    it to the context. ``package_dir`` names another package folder to ship.
+    ``spark-submit --py-files`` would: zip the package and add it to the
+    context. The zip is written under the shared checkpoint folder (named by
+    its content, so unchanged code is written once). ``package_dir`` names
+    another package folder to ship.
     """
+    import hashlib
+    import io
     import os
-    import tempfile
     import zipfile
 
     pkg = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
@@ -97,12 +100,26 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     if (sc.applicationId, pkg) in _SHIPPED:
         return
     name = os.path.basename(pkg)
-    target = os.path.join(tempfile.mkdtemp(prefix=f"{name}-code-"), f"{name}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, names in os.walk(pkg):
-            for file_name in names:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, names in os.walk(pkg):
+            dirs.sort()
+            for file_name in sorted(names):
                 if file_name.endswith(".py"):
                     full = os.path.join(folder, file_name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(target)
+                    info = zipfile.ZipInfo(os.path.relpath(full, os.path.dirname(pkg)), (1980, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as f:
+                        zf.writestr(info, f.read())
+    data = buf.getvalue()
+    target = f"{checkpoint_root(spark)}/cargaflow/code/{name}-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(fs.makeQualified(path).toString())
     _SHIPPED.add((sc.applicationId, pkg))

@@ -55,3 +55,13 @@ def test_page_parsing_plans(spark, data_dir, name):
     for node in PYTHON_NODES:
         if node != "MapInArrow":
             assert node not in plan, node
+
+
+def test_ranking_partitions_follow_input_bytes(spark, data_dir):
+    from cargaflow.operators import manifests as M
+    from cargaflow.operators.ordering import partitions_for
+
+    shipments = M.extract_shipments(PM.grid(spark, os.path.join(data_dir, "sf0.1")))
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(shipments) == floor          # megabytes of input: the floor
+    assert floor < partitions_for(shipments, 1 << 20) < 100
