@@ -127,8 +127,8 @@ def ledger_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ledger persisted as a new snapshot version and read back from it."""
     stored = ledger(spark, folder)
     root = f"{run_folder(spark, 'ledger_snapshot')}/ledger"
-    latest = snapshots.complete_versions(spark, root)
-    version = (latest[-1] + 1) if latest else 0
+    latest = snapshots.latest_version(spark, root)
+    version = 0 if latest is None else latest + 1
     snapshots.write_snapshot(stored, root, version)
     return snapshots.read_latest(spark, root, SHIPMENT_LEDGER)
 

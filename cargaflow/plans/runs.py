@@ -30,7 +30,7 @@ def update_ledger(spark: SparkSession, folder: str, stored: DataFrame, out_root:
         refreshed = S.refresh_status(appended, S.page_statuses(lp), S.latest_event(S.timeline_events(lp)))
     else:
         raise ValueError(f"unknown rule set {rules!r}")
-    version = snapshots.complete_versions(spark, f"{out_root}/ledger")[-1]
+    version = snapshots.latest_version(spark, f"{out_root}/ledger")
     snapshots.write_snapshot(refreshed, f"{out_root}/refreshed", version)
     return snapshots.read_version(spark, f"{out_root}/refreshed", version, LEDGER_OUT)
 

@@ -23,19 +23,40 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write finished, in increasing order."""
-    fs, path, jvm = _fs(spark, root)
+def _listed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version folders under ``root`` (finished or not), in increasing order: one listing call."""
+    fs, path, _ = _fs(spark, root)
     if not fs.exists(path):
         return []
     out = []
     for status in fs.listStatus(path):
         m = _VERSION.match(status.getPath().getName())
-        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and status.isDirectory():
             out.append(int(m.group(1)))
     return sorted(out)
 
 
+def is_complete(spark: SparkSession, root: str, version: int) -> bool:
+    fs, _, jvm = _fs(spark, root)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(root, version), "_SUCCESS")))
+
+
+def complete_versions(spark: SparkSession, root: str, below: int | None = None,
+                      at_least: int | None = None) -> list[int]:
+    """Versions under ``root`` whose write finished, in increasing order, optionally within [at_least, below)."""
+    listed = [v for v in _listed_versions(spark, root)
+              if (below is None or v < below) and (at_least is None or v >= at_least)]
+    return [v for v in listed if is_complete(spark, root, v)]
+
+
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """The newest finished version (below ``below`` when given), checking from the newest down."""
+    for v in reversed(_listed_versions(spark, root)):
+        if (below is None or v < below) and is_complete(spark, root, v):
+            return v
+    return None
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
@@ -53,10 +74,10 @@ def read_version(spark: SparkSession, root: str, version: int, schema: StructTyp
 
 def read_latest(spark: SparkSession, root: str, schema: StructType, below: int | None = None) -> DataFrame | None:
     """Newest complete version (below ``below`` when given), or None when there is none."""
-    versions = [v for v in complete_versions(spark, root) if below is None or v < below]
-    if not versions:
+    version = latest_version(spark, root, below)
+    if version is None:
         return None
-    return read_version(spark, root, versions[-1], schema)
+    return read_version(spark, root, version, schema)
 
 
 def open_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
