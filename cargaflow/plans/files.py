@@ -97,3 +97,40 @@ def shipments_from_folder(spark: SparkSession, root: str, listing: DataFrame, fo
 
     cells = decode_manifest_folder(spark, root, listing, folder, pdf_tables, xls_rows)
     return M.all_shipments(M.routed_grid(M.route_files(listing, folder), cells))
+
+
+def _arrival_files(spark: SparkSession, root: str, arrival: DataFrame) -> DataFrame:
+    """``file_id, path, content`` of the arriving file(s), read directly by path under ``root``."""
+    rows = arrival.select("file_id", "path").collect()  # one arrival record per batch
+    if not rows:
+        return spark.createDataFrame([], "file_id bigint, path string, content binary")
+    base = root.rstrip("/")
+    found = spark.read.format("binaryFile").load([f"{base}/{r['path']}" for r in rows])
+    prefix = SF.qualified(spark, base)
+    rel = F.substring(F.col("path"), len(prefix) + 2, 1 << 30)
+    return found.select(rel.alias("path"), "content").join(arrival.select("file_id", "path"), "path")
+
+
+def decode_arrival(root: str, pdf_tables: SF.PdfTables | None = None, xls_rows: SF.XlsRows | None = None):
+    """For the intake stream: a function decoding just the arriving manifest file under ``root``."""
+
+    def cells(arrival: DataFrame) -> DataFrame:
+        return SF.decode_manifests(_arrival_files(arrival.sparkSession, root, arrival), pdf_tables, xls_rows)
+
+    return cells
+
+
+def read_arrival_table(root: str, table: str = C.PURCHASES_TABLE, location=None):
+    """For the stock stream: a function reading the arriving workbook's purchases table.
+
+    ``location`` is a column over the arrival record giving the file's place
+    under ``root``; by default its ``path``.
+    """
+
+    def rows(arrival: DataFrame) -> DataFrame:
+        where = F.col("path") if location is None else location
+        located = arrival.select("file_id", where.alias("path"))
+        files = _arrival_files(arrival.sparkSession, root, located)
+        return SF.read_named_tables(files, table).where(F.col("decode_error").isNull())
+
+    return rows
