@@ -112,9 +112,10 @@ def with_next_value(df: DataFrame, order: Sequence[Column | str], value: str, na
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = _range_tagged(df, cols, n)
     inside = Window.partitionBy("_rk_part").orderBy(*cols).rowsBetween(1, Window.unboundedFollowing)
-    firsts = (tagged.where(F.col(value).isNotNull())
-                    .groupBy("_rk_part")
-                    .agg(F.min_by(value, F.struct(*cols)).alias("_rk_first")))
+    # One row per partition (every partition, also those without a value), so the scan of later
+    # partitions can skip over empty ones.
+    firsts = (tagged.groupBy("_rk_part")
+                    .agg(F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*cols))).alias("_rk_first")))
     later = Window.orderBy("_rk_part").rowsBetween(1, Window.unboundedFollowing)
     suffix = firsts.select("_rk_part", F.first("_rk_first", ignorenulls=True).over(later).alias("_rk_next"))
     return (tagged.withColumn("_rk_in", F.first(value, ignorenulls=True).over(inside))

@@ -81,3 +81,20 @@ def test_messages_and_audit_rows(spark):
     rows = {r.request_id: (r.file_name, r.Usuario, r.Nota, r.run_date) for r in A.audit_rows(requests, now).collect()}
     assert rows == {1: ("informe_20240201.xlsx", "ana@example.com", "Planilla creada automáticamente", D),
                     3: (" _20240201.xlsx", "luz@example.com", "Planilla creada automáticamente", D)}
+
+
+def test_late_files_against_all_pairs(spark):
+    import random
+
+    from cargaflow.schemas import PURCHASE_FILES
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    # Arrival times with many ties and overtakes (made up for the test).
+    files = [(i, f"c/f{i}.xlsx", f"f{i}.xlsx", base + dt.timedelta(hours=rng.randint(0, 12)), 1) for i in range(60)]
+    got = sorted((r.file_id, r.first_overtaken) for r in K.late_files(spark.createDataFrame(files, PURCHASE_FILES)).collect())
+    want = []
+    for fid, _, _, created, _ in files:
+        earlier = [g for g, _, _, c, _ in files if g < fid and created < c]
+        if earlier:
+            want.append((fid, min(earlier)))
+    assert got == want and want
