@@ -98,3 +98,26 @@ def test_late_files_against_all_pairs(spark):
         if earlier:
             want.append((fid, min(earlier)))
     assert got == want and want
+
+
+def test_all_files_in_turn_equals_applying_each_file_in_duckdb(spark, data_dir):
+    import os
+
+    import duckdb
+
+    from cargaflow.plans import stock as PK
+    folder = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("purchase_files", "purchase_rows"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    con.execute(f"CREATE TABLE stock_rows AS SELECT * FROM '{folder}/stock_rows.parquet'")
+    order = con.sql("SELECT file_id, CAST(created_at AS DATE) FROM purchase_files ORDER BY created_at, file_id").fetchall()
+    for file_id, day in order:
+        step = PK._upsert_sql(f"SELECT * FROM ({PK.PROJECTION_SQL}) WHERE file_id = {file_id}",
+                              f"DATE '{day.isoformat()}'", str(file_id), "row_no")
+        con.execute(f"CREATE OR REPLACE TABLE next_stock AS {step}")
+        con.execute("CREATE OR REPLACE TABLE stock_rows AS SELECT * FROM next_stock")
+    want = sorted(con.sql("SELECT * FROM stock_rows").fetchall(), key=str)
+    got = sorted((tuple(r) for r in PK.stock_after_all_files(spark, folder).collect()), key=str)
+    assert len(got) == len(want) and got == want
