@@ -133,3 +133,21 @@ def test_earlier_rule_set_on_every_latest_page(spark, data_dir):
         want[(r.carrier, r.tracking_number)] = rule()
     got = {(r.carrier, r.tracking_number): r.status for r in V.page_statuses(latest).collect()}
     assert got == want
+
+
+def test_page_text_equals_a_pattern_based_reading(spark, data_dir):
+    import html as entities
+
+    hidden = re.compile(r"<(script|style)\b[^>]*>.*?</\1\s*>|<!--.*?-->", re.S | re.I)
+    tag = re.compile(r"<[^>]*>")
+
+    def brute(markup):
+        if markup is None:
+            return ""
+        parts = tag.split(hidden.sub("<x>", markup))
+        return " ".join(s for s in (entities.unescape(p).strip() for p in parts) if s)
+
+    folder = os.path.join(data_dir, "sf0.01")
+    want = {r.response_id: brute(r.html) for r in PS.pages(spark, folder).select("response_id", "html").collect()}
+    got = {r.response_id: r.text for r in PS.page_text(spark, folder).collect()}
+    assert got == want
