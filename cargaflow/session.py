@@ -47,6 +47,18 @@ def build_session(master: str | None = None, app_name: str = "cargaflow",
     return spark
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Run the session's clock in UTC, which every date the jobs derive assumes.
+
+    Arrival days, order dates, audit dates and event-time texts are all
+    computed in the session zone; in a zone with daylight saving they would
+    shift. Called by the table readers and the streams, so sessions built
+    elsewhere get it too.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Force the runtime settings the jobs depend on (the clock zone above all)."""
     for key, value in SESSION_DEFAULTS.items():

@@ -14,6 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cargaflow.session import require_utc
+
 _VERSION = re.compile(r"\Av=(-?[0-9]+)\Z")
 
 
@@ -82,6 +84,7 @@ def read_latest(spark: SparkSession, root: str, schema: StructType, below: int |
 
 def open_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table read with a fixed schema, or an empty one when ``path`` does not exist."""
+    require_utc(spark)
     fs, p, _ = _fs(spark, path)
     if fs.exists(p):
         return spark.read.schema(schema).parquet(path)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cargaflow.schemas import TABLES
+from cargaflow.session import require_utc
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet`` read with the declared schema (no inference)."""
+    """``<folder>/<name>.parquet`` read with the declared schema (no inference), in a UTC session."""
+    require_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

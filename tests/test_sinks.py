@@ -33,3 +33,17 @@ def test_batch_table_replay_keeps_other_batches(spark, scratch):
     got = sorted((r.batch_id, r.n) for r in tables.read_batches(spark, path, OUTBOX).collect())
     assert got == [(1, 1), (2, 5)]
     assert tables.read_batches(spark, path, OUTBOX).columns == OUTBOX.fieldNames()
+
+
+def test_jobs_run_their_clock_in_utc_whatever_the_session_zone(spark, data_dir):
+    from cargaflow.plans import stock as PK
+
+    folder = os.path.join(data_dir, "sf0.001")
+    utc = sorted(tuple(r) for r in PK.notification_outbox(spark, folder).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        other = sorted(tuple(r) for r in PK.notification_outbox(spark, folder).collect())
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
