@@ -184,6 +184,55 @@ def status_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
                    .where(~F.col("current_status").eqNullSafe(F.col("legacy_status"))))
 
 
+def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier asked, how the newest lookup of each key went: keys, failures, attempts.
+
+    Columns: ``carrier, n_keys, n_failed, n_ok, max_attempts, retried`` (keys whose
+    newest fetch took more than one attempt).
+    """
+    lp = latest(spark, folder)
+    failed = F.col("error").isNotNull()
+    return (lp.groupBy("carrier")
+              .agg(F.count(F.lit(1)).alias("n_keys"),
+                   F.count(F.when(failed, 1)).alias("n_failed"),
+                   F.count(F.when(~failed, 1)).alias("n_ok"),
+                   F.max("attempts").alias("max_attempts"),
+                   F.count(F.when(F.col("attempts") > 1, 1)).alias("retried")))
+
+
+LOOKUP_OUTCOMES_SQL = f"""
+SELECT carrier, count(*)::BIGINT AS n_keys, count(*) FILTER (WHERE error IS NOT NULL)::BIGINT AS n_failed,
+       count(*) FILTER (WHERE error IS NULL)::BIGINT AS n_ok, max(attempts) AS max_attempts,
+       count(*) FILTER (WHERE attempts > 1)::BIGINT AS retried
+FROM ({LATEST_PAGES_SQL}) GROUP BY carrier"""
+
+#: Age beyond which a key's newest successful page is due for another lookup.
+STALE_AFTER_DAYS = 7
+
+
+def stale_lookups(spark: SparkSession, folder: str, days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Keys whose newest successful page is older than ``days`` before the newest fetch of all: the refetch list.
+
+    Keys that never had a successful page are listed by keys_needing_lookup.
+    Columns: ``carrier, tracking_number, last_ok_at, age_hours``.
+    """
+    p = pages(spark, folder)
+    clock = p.agg(F.unix_micros(F.max("fetched_at")).alias("t")).first()["t"]
+    ok = (p.where(F.col("error").isNull() & F.col("html").isNotNull())
+           .groupBy("carrier", "tracking_number").agg(F.max("fetched_at").alias("last_ok_at")))
+    age = (F.lit(clock) - F.unix_micros("last_ok_at")) / F.lit(3_600_000_000.0)
+    return (ok.withColumn("age_hours", age)
+              .where(F.col("age_hours") > F.lit(days * 24.0)))
+
+
+STALE_LOOKUPS_SQL = f"""
+SELECT carrier, tracking_number, last_ok_at,
+       (epoch_us((SELECT max(fetched_at) FROM tracking_pages)) - epoch_us(last_ok_at)) / 3600000000.0 AS age_hours
+FROM (SELECT carrier, tracking_number, max(fetched_at) AS last_ok_at FROM tracking_pages
+      WHERE error IS NULL AND html IS NOT NULL GROUP BY carrier, tracking_number)
+WHERE (epoch_us((SELECT max(fetched_at) FROM tracking_pages)) - epoch_us(last_ok_at)) / 3600000000.0 > {STALE_AFTER_DAYS * 24.0}"""
+
+
 #: Jobs this module offers on the command line.
 JOBS = (
     "latest_tracking_pages",
@@ -202,4 +251,6 @@ JOBS = (
     "status_counts_after_refresh",
     "status_changes",
     "status_rule_differences",
+    "lookup_outcomes",
+    "stale_lookups",
 )

@@ -44,6 +44,8 @@ CASES = {
     "keys_needing_lookup": (PL.keys_needing_lookup, PL.KEYS_NEEDING_LOOKUP_SQL),
     "latest_tracking_pages": (PS.latest_tracking_pages, PS.LATEST_PAGES_SQL),
     "failed_lookups": (PS.failed_lookups, PS.FAILED_LOOKUPS_SQL),
+    "lookup_outcomes": (PS.lookup_outcomes, PS.LOOKUP_OUTCOMES_SQL),
+    "stale_lookups": (PS.stale_lookups, PS.STALE_LOOKUPS_SQL),
     "purchase_projection": (PK.purchase_projection, PK.PROJECTION_SQL),
     "purchase_row_issues": (PK.purchase_row_issues, PK.ROW_ISSUES_SQL),
     "duplicate_purchase_rows": (PK.duplicate_purchase_rows, PK.DUPLICATE_ROWS_SQL),
