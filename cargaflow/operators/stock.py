@@ -262,3 +262,60 @@ def stream_final_stock(stock: DataFrame, purchases: DataFrame, last_file_id: int
         F.lit(None).cast("double").alias("projected_stock"), F.lit(True).alias("has_formula"),
         F.col("_f.file_id").cast("bigint").alias("batch_id"))
     return with_projection(updated.unionByName(inserted)).select(*STOCK_COLUMNS)
+
+
+# ---------------------------------------------------------------- per-batch changes
+
+ORDERS = "row_no bigint, on_order string, order_date date, ordered_qty double, arrival_date string"
+
+
+def batch_changes(existing: DataFrame, collapsed: DataFrame, run_date: _dt.date, batch_id: int,
+                  next_row_no: int, broadcast_codes: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What one batch changes in the stock, without touching the rows it does not buy.
+
+    ``existing`` holds ``code, row_no, batch_id`` of every stock row (stored
+    and inserted so far); ``collapsed`` the batch's purchases per code. Only
+    rows of bought codes are read further: the bought codes (one file's) are
+    broadcast to that scan when ``broadcast_codes``. Returns
+
+    * ``orders``: ``row_no`` and the order columns of every row ordered now
+      (the first row of each bought code, and every inserted row);
+    * ``inserted``: new rows for codes no row holds, order columns left NULL;
+    * ``formula``: ``row_no`` of the existing rows that now carry the live formula.
+    """
+    d = F.lit(run_date).cast("date")
+    codes = collapsed.select("code")
+    present = existing.join(F.broadcast(codes) if broadcast_codes else codes, "code")
+    firsts = first_rows(present).select("code", "first_row_no")
+    bought = collapsed.select("code", "qty", "arrival_date")
+    hits = firsts.join(bought, "code")
+    new = with_rank(collapsed.join(firsts.select("code"), "code", "left_anti"), ["first", "code"], "_pos")
+    new = new.withColumn("row_no", (F.lit(next_row_no) + F.col("_pos")).cast("bigint"))
+    on = F.lit(C.ON_ORDER_MARK)
+    orders = (hits.select(F.col("first_row_no").alias("row_no"), on.alias("on_order"), d.alias("order_date"),
+                          F.col("qty").alias("ordered_qty"), "arrival_date")
+              .unionByName(new.select("row_no", on.alias("on_order"), d.alias("order_date"),
+                                      F.col("qty").alias("ordered_qty"), "arrival_date")))
+    inserted = new.select(
+        "row_no", "code", "product", F.lit(0.0).alias("stock"), F.lit(None).cast("string").alias("on_order"),
+        F.lit(None).cast("string").alias("extra"), F.lit(None).cast("date").alias("order_date"),
+        F.lit(None).cast("double").alias("ordered_qty"), F.lit(None).cast("string").alias("arrival_date"),
+        F.lit(None).cast("double").alias("projected_stock"), F.lit(True).alias("has_formula"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"))
+    formula = hits.select(F.col("first_row_no").alias("row_no"))
+    return orders, inserted, formula
+
+
+def materialize(seed: DataFrame, inserted: DataFrame, formula: DataFrame, orders: DataFrame) -> DataFrame:
+    """The stock after a batch from its changes: every order cleared but the batch's own, rows
+    inserted by any batch kept, and the live formula on every row any batch ordered."""
+    flagged = formula.select("row_no").distinct().withColumn("_f", F.lit(True))
+    current = orders.select("row_no", *[F.col(c).alias(f"_{c}") for c in ORDER_COLUMNS])
+    rows = (clear_orders(seed.select(*STOCK_COLUMNS).unionByName(inserted.select(*STOCK_COLUMNS)))
+            .join(flagged, "row_no", "left").join(current, "row_no", "left"))
+    out = rows.select(
+        "row_no", "code", "product", "stock", F.col("_on_order").alias("on_order"), "extra",
+        F.col("_order_date").alias("order_date"), F.col("_ordered_qty").alias("ordered_qty"),
+        F.col("_arrival_date").alias("arrival_date"), "projected_stock",
+        (F.col("has_formula") | F.coalesce(F.col("_f"), F.lit(False))).alias("has_formula"), "batch_id")
+    return with_projection(out).select(*STOCK_COLUMNS)

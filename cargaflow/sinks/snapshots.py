@@ -89,3 +89,34 @@ def open_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if fs.exists(p):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def read_versions(spark: SparkSession, root: str, schema: StructType, at_least: int | None = None,
+                  below: int | None = None) -> DataFrame:
+    """Rows of every complete version in ``[at_least, below)`` (all when not given), or an empty table."""
+    versions = complete_versions(spark, root, below=below, at_least=at_least)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[version_path(root, v) for v in versions])
+
+
+def accumulated(spark: SparkSession, root: str, compacted: str, below: int, schema: StructType,
+                every: int) -> DataFrame:
+    """Rows of every complete version below ``below``, reading at most ``every`` versions and one compaction.
+
+    At each multiple ``c`` of ``every`` the rows of all versions below ``c``
+    are written once as ``compacted/v=c`` (the previous compaction plus the
+    versions since), so a long-running job never re-reads its whole history.
+    Writing a compaction again from the same versions gives the same rows.
+    """
+    base = (below // every) * every
+    if base > 0 and not is_complete(spark, compacted, base):
+        previous = latest_version(spark, compacted, below=base)
+        merged = read_versions(spark, root, schema, at_least=previous or 0, below=base)
+        if previous is not None:
+            merged = merged.unionByName(read_version(spark, compacted, previous, schema))
+        write_snapshot(merged, compacted, base)
+    recent = read_versions(spark, root, schema, at_least=base, below=below)
+    if base == 0:
+        return recent
+    return recent.unionByName(read_version(spark, compacted, base, schema))
