@@ -266,9 +266,6 @@ def stream_final_stock(stock: DataFrame, purchases: DataFrame, last_file_id: int
 
 # ---------------------------------------------------------------- per-batch changes
 
-ORDERS = "row_no bigint, on_order string, order_date date, ordered_qty double, arrival_date string"
-
-
 def batch_changes(existing: DataFrame, collapsed: DataFrame, run_date: _dt.date, batch_id: int,
                   next_row_no: int, broadcast_codes: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What one batch changes in the stock, without touching the rows it does not buy.
