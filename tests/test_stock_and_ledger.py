@@ -121,3 +121,23 @@ def test_all_files_in_turn_equals_applying_each_file_in_duckdb(spark, data_dir):
     want = sorted(con.sql("SELECT * FROM stock_rows").fetchall(), key=str)
     got = sorted((tuple(r) for r in PK.stock_after_all_files(spark, folder).collect()), key=str)
     assert len(got) == len(want) and got == want
+
+
+def test_batch_run_of_a_chosen_file_dated_by_its_arrival(spark, data_dir):
+    import os
+
+    import duckdb
+
+    from cargaflow.plans import stock as PK
+    folder = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("purchase_files", "purchase_rows", "stock_rows"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    file_id, day = con.sql("SELECT file_id, CAST(created_at AS DATE) FROM purchase_files "
+                           "ORDER BY created_at, file_id LIMIT 1").fetchall()[0]
+    sql = PK._upsert_sql(f"SELECT * FROM ({PK.PROJECTION_SQL}) WHERE file_id = {file_id}",
+                         f"DATE '{day.isoformat()}'", str(file_id), "row_no")
+    want = sorted(con.sql(sql).fetchall(), key=str)
+    got = sorted((tuple(r) for r in PK.purchase_batch_run(spark, folder, file_id=file_id).collect()), key=str)
+    assert got == want
