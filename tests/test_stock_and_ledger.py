@@ -141,3 +141,19 @@ def test_batch_run_of_a_chosen_file_dated_by_its_arrival(spark, data_dir):
     want = sorted(con.sql(sql).fetchall(), key=str)
     got = sorted((tuple(r) for r in PK.purchase_batch_run(spark, folder, file_id=file_id).collect()), key=str)
     assert got == want
+
+
+def test_append_with_a_chosen_batch_id(spark, data_dir):
+    import os
+
+    import duckdb
+
+    from cargaflow.plans import ledger as PL
+    folder = os.path.join(data_dir, "sf0.001")
+    con = duckdb.connect()
+    for t in ("manifest_files", "manifest_cells", "shipment_ledger"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    want = sorted(((r[0], r[1], 77 if r[7] is None else r[6]) for r in con.sql(PL.LEDGER_APPEND_SQL).fetchall()), key=str)
+    got = sorted(((r.carrier, r.tracking_number, r.batch_id) for r in PL.ledger_append(spark, folder, batch_id=77).collect()),
+                 key=str)
+    assert got == want
