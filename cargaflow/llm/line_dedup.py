@@ -37,7 +37,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
     checkpoint_root(docs.sparkSession)
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     found = docs.where(F.length("text") >= min_chars).where("doc_id is not null").select(
-        "doc_id", F.explode(F.array_distinct(F.transform(lines, lambda line: key_hash(line, min_chars)))).alias("key"))
+        "doc_id", F.explode_outer(F.array_distinct(F.transform(lines, lambda line: key_hash(line, min_chars)))).alias("key"))
     # One row for a document and key. Stored, so that texts are split and hashed once for counting and finding.
     found = found.where("key is not null").checkpoint()
     common = found.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
