@@ -14,6 +14,8 @@ BYTES, FACTOR, PLACES = RANDOM[:256].copy(), int(RANDOM[256]) | 1, RANDOM[257:]
 BYTES[65:91] = BYTES[97:123]
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
+#: ASCII bytes that are neither letters nor digits, to find words beside punctuation.
+NO_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 @lru_cache(maxsize=2)
@@ -29,10 +31,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of the texts, and where each text's words begin and end among them.
 
-    Words are runs of bytes other than ASCII white space, with A-Z in lower case. A null text has none.
+    Words are runs of bytes other than those that ``between`` marks, ASCII white space by default, with A-Z in
+    lower case. A null text has none.
     """
     texts = texts.fill_null("").cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], np.int64, texts.offset + len(texts) + 1)[texts.offset :]
@@ -40,7 +43,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = bounds - bounds[0]
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    inside = ~SPACE[data]
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)  # a word ends with its text
     edge[bounds] = True
     starts = np.flatnonzero(inside & (edge[:-1] | np.r_[True, ~inside[:-1]]))
