@@ -12,12 +12,14 @@ still apart. No link between different groups is missed, and no group's pairs ar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargaflow.llm.shingles import shingle_sets
@@ -30,6 +32,8 @@ FREQUENT = 1 << 20
 LAST = 1 << 62
 #: Partners of one candidate that are compared in one task.
 TOGETHER = 500
+#: Times that each class is compared with so many common partners, before all that are still apart are.
+PARTNER_STEPS, PARTNERS = 2, 3
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -127,6 +131,51 @@ def components(links: DataFrame) -> DataFrame:
         links = moved.select("b", "least").union(moved.select("a", "least")).toDF("a", "b").where("a > b").distinct().checkpoint()
 
 
+def free_disk(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle and checkpoint files of finished steps, which it does when the driver's JVM collects garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def set_frames(docs: DataFrame, words: int, order: Broadcast, columns: str, row: Callable[[np.ndarray], tuple]) -> DataFrame:
+    """``doc_id`` and the columns that ``row`` makes of each document's ordered set."""
+    schema = f"doc_id long, {columns}"
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = {"long": pa.int64(), "array<long>": pa.list_(pa.int64())}
+        names, kinds = zip(*(column.split(" ") for column in columns.split(", ")))
+        for batch in text_slices(batches, 2 << 20):
+            rows = [row(s) for s in ordered_sets(batch.column("text"), words, *order.value)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([r[i] for r in rows], types[k]) for i, k in enumerate(kinds))], ["doc_id", *names])
+
+    return docs.mapInArrow(read, schema)
+
+
+def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadcast) -> tuple[DataFrame, DataFrame]:
+    """Each document's class and number of shingles, and the classes that share one of their first shingles.
+
+    The second table has ``shingle``, ``id`` (the class's smallest document) and ``centre``, one class with it.
+    """
+    def marks(s: np.ndarray) -> tuple:
+        # Two independent sums over the set stand for it.
+        return len(s), int((s * 2 + 1).prod()), int((s * s).sum()), s[: len(s) - -(-percent * len(s) // 100) + 1]
+
+    found = set_frames(docs, words, order, "n long, x long, y long, first array<long>", marks).checkpoint()
+    same = found.where("n > 0").groupBy("n", "x", "y").agg(F.min("doc_id").alias("class"))
+    members = found.select("doc_id", "n", "x", "y").join(same, ["n", "x", "y"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class")).checkpoint()
+    own = found.select("doc_id", "first").join(members.where("doc_id = class").select("doc_id"), "doc_id", "left_semi")
+    places = own.select(F.col("doc_id").alias("id"), F.explode_outer("first").alias("shingle")).where("shingle is not null")
+    return members, apart(places, 0).checkpoint()
+
+
+def apart(places: DataFrame, step: int) -> DataFrame:
+    """The places of shingles that are in more than one component (or class, without that column), with a new ``centre``."""
+    group = "component" if "component" in places.columns else "id"
+    places = places.repartition("shingle")  # counted and joined from one exchange
+    ends = places.groupBy("shingle").agg(F.min(group).alias("x"), F.max(group).alias("y"), F.min_by("id", F.xxhash64("id", F.lit(step))).alias("centre"))
+    return places.drop("centre").join(ends.where("x < y").select("shingle", "centre").hint("shuffle_hash"), "shingle")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose sets of word shingles are similar, directly or through others.
 
@@ -143,51 +192,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     frequent = frequent_shingles(docs, words)
     order = spark.sparkContext.broadcast((frequent, np.argsort(frequent)))
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2 << 20):
-            sets = ordered_sets(batch.column("text"), words, *order.value)
-            first = [s[: len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
-            # Two independent sums over the set stand for it.
-            marks = [(int((s * 2 + 1).prod()), int((s * s).sum())) for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([m[0] for m in marks], pa.int64()),
-                 pa.array([m[1] for m in marks], pa.int64()), pa.array(first, pa.list_(pa.int64()))], ["doc_id", "n", "x", "y", "first"])
-
-    found = docs.mapInArrow(prefixes, "doc_id long, n long, x long, y long, first array<long>").checkpoint()
-    same = found.where("n > 0").groupBy("n", "x", "y").agg(F.min("doc_id").alias("class"))
-    members = found.select("doc_id", "n", "x", "y").join(same, ["n", "x", "y"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class")).checkpoint()
-
-    # Shingles among the first of two documents or more. Both uses read one exchange.
-    places = found.select("doc_id", F.explode_outer("first").alias("shingle")).where("shingle is not null").repartition("shingle")
-    shared = places.groupBy("shingle").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("shingle")
-    places = places.join(shared.hint("shuffle_hash"), "shingle").join(members, "doc_id").select("shingle", F.col("class").alias("id"), "n").distinct()
-    several = places.groupBy("shingle").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x < y").select("shingle")
-    places = places.join(several, "shingle").checkpoint()
-
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2 << 20):
-            sets = ordered_sets(batch.column("text"), words, *order.value)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
-
-    sets = docs.join(places.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(sets_of, "id long, shingles array<long>")
-    sets = sets.dropDuplicates(["id"]).checkpoint()
-
-    links = spark.createDataFrame([], "a long, b long")
-    for step in range(3):
-        groups = components(links)
-        apart = places.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        ends = apart.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min_by("id", F.xxhash64("id", F.lit(step))).alias("centre"))
-        ends = ends.where("x < y").select("shingle", "centre")
-        apart = apart.join(ends, "shingle").checkpoint()
-        if step < 2:
-            # One partner for each shared shingle, of these the first few.
-            pairs = apart.where("centre <> id").groupBy("id").agg(F.slice(F.sort_array(F.collect_set("centre")), 1, 4).alias("a")).select(F.explode("a").alias("a"), F.col("id").alias("b"))
+    members, places = classes_and_places(docs, words, percent, order)
+    free_disk(spark)
+    candidates = docs.join(places.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = set_frames(candidates, words, order, "shingles array<long>", lambda s: (s,)).withColumnRenamed("doc_id", "id").checkpoint()
+    free_disk(spark)
+
+    links = None
+    for step in range(PARTNER_STEPS + 1):
+        if links is not None:
+            places = places.select("shingle", "id").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+            places = apart(places, step).checkpoint()
+        if step < PARTNER_STEPS:
+            partners = F.slice(F.sort_array(F.collect_set("centre")), 1, PARTNERS)
+            pairs = places.where("centre <> id").groupBy("id").agg(partners.alias("a")).select(F.explode("a").alias("a"), F.col("id").alias("b"))
         else:
-            other = apart.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+            sized = places.join(members.select(F.col("doc_id").alias("id"), "n"), "id").select("shingle", "id", "component", "n")
+            other = sized.toDF("shingle", "b", "other", "m")
             size = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-            pairs = apart.join(other, "shingle").where((F.col("component") < F.col("other")) & size).select(F.col("id").alias("a"), "b").distinct()
-        links = links.union(verified(pairs, sets, percent)).checkpoint()
+            pairs = sized.join(other, "shingle").where((F.col("component") < F.col("other")) & size).select(F.col("id").alias("a"), "b").distinct()
+        found = verified(pairs, sets, percent)
+        links = (found if links is None else links.union(found)).checkpoint()
+        free_disk(spark)
     groups = components(links).withColumnRenamed("id", "class")
     # A class's smallest id stands for it, so the smallest class reachable is the smallest document reachable.
     return members.join(groups, "class", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class").alias("component_id"))
