@@ -32,8 +32,8 @@ FREQUENT = 1 << 20
 LAST = 1 << 62
 #: Partners of one candidate that are compared in one task.
 TOGETHER = 500
-#: Times that each class is compared with so many common partners, before all that are still apart are.
-PARTNER_STEPS, PARTNERS = 2, 3
+#: Times that each class is compared with one common partner, before all that are still apart are.
+PARTNER_STEPS = 2
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -204,8 +204,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             places = places.select("shingle", "id").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
             places = apart(places, step).checkpoint()
         if step < PARTNER_STEPS:
-            partners = F.slice(F.sort_array(F.collect_set("centre")), 1, PARTNERS)
-            pairs = places.where("centre <> id").groupBy("id").agg(partners.alias("a")).select(F.explode("a").alias("a"), F.col("id").alias("b"))
+            pairs = places.where("centre <> id").groupBy("id").agg(F.min("centre").alias("a")).select("a", F.col("id").alias("b"))
         else:
             sized = places.join(members.select(F.col("doc_id").alias("id"), "n"), "id").select("shingle", "id", "component", "n")
             other = sized.toDF("shingle", "b", "other", "m")
