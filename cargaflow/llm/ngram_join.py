@@ -32,6 +32,8 @@ FREQUENT = 1 << 20
 LAST = 1 << 62
 #: Partners of one candidate that are compared in one task.
 TOGETHER = 500
+#: Bits in the outline of a set.
+OUTLINE = 4096
 #: Times that each class is compared with one common partner, before all that are still apart are.
 PARTNER_STEPS = 2
 
@@ -94,6 +96,24 @@ def linked(query: np.ndarray, partners: list[np.ndarray], percent: int) -> list[
     return found
 
 
+def possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` without those whose outlines alone show that too much differs.
+
+    A bit of an outline says whether an odd number of shingles fall on it, so two sets differ in at least as
+    many shingles as their outlines do in bits.
+    """
+    both = pairs.join(outlines.toDF("a", "n", "outline"), "a").join(outlines.toDF("b", "m", "other"), "b")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("outline", "other"))
+            sizes = batch.column("n").to_numpy() + batch.column("m").to_numpy()
+            near = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64) * (100 + percent) <= sizes * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return both.mapInArrow(keep, "a long, b long")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose sets are similar enough."""
     share = F.pmod(F.xxhash64("b"), F.ceil(F.col("n_partners") / TOGETHER)).alias("share")
@@ -142,7 +162,7 @@ def set_frames(docs: DataFrame, words: int, order: Broadcast, columns: str, row:
     schema = f"doc_id long, {columns}"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = {"long": pa.int64(), "array<long>": pa.list_(pa.int64())}
+        types = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
         names, kinds = zip(*(column.split(" ") for column in columns.split(", ")))
         for batch in text_slices(batches, 2 << 20):
             rows = [row(s) for s in ordered_sets(batch.column("text"), words, *order.value)]
@@ -151,21 +171,22 @@ def set_frames(docs: DataFrame, words: int, order: Broadcast, columns: str, row:
     return docs.mapInArrow(read, schema)
 
 
-def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadcast) -> tuple[DataFrame, DataFrame]:
-    """Each document's class and number of shingles, and the classes that share one of their first shingles.
+def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadcast) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's class and number of shingles, the classes that share one of their first shingles, and outlines.
 
     The second table has ``shingle``, ``id`` (the class's smallest document) and ``centre``, one class with it.
     """
     def marks(s: np.ndarray) -> tuple:
         # Two independent sums over the set stand for it.
-        return len(s), int((s * 2 + 1).prod()), int((s * s).sum()), s[: len(s) - -(-percent * len(s) // 100) + 1]
+        outline = np.packbits(np.bincount(s % OUTLINE, minlength=OUTLINE).astype(np.uint8) & 1).tobytes()
+        return len(s), int((s * 2 + 1).prod()), int((s * s).sum()), s[: len(s) - -(-percent * len(s) // 100) + 1], outline
 
-    found = set_frames(docs, words, order, "n long, x long, y long, first array<long>", marks).checkpoint()
+    found = set_frames(docs, words, order, "n long, x long, y long, first array<long>, outline binary", marks).checkpoint()
     same = found.where("n > 0").groupBy("n", "x", "y").agg(F.min("doc_id").alias("class"))
     members = found.select("doc_id", "n", "x", "y").join(same, ["n", "x", "y"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class")).checkpoint()
     own = found.select("doc_id", "first").join(members.where("doc_id = class").select("doc_id"), "doc_id", "left_semi")
     places = own.select(F.col("doc_id").alias("id"), F.explode_outer("first").alias("shingle")).where("shingle is not null")
-    return members, apart(places, 0).checkpoint()
+    return members, apart(places, 0).checkpoint(), found.select("doc_id", "n", "outline")
 
 
 def apart(places: DataFrame, step: int) -> DataFrame:
@@ -192,10 +213,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     frequent = frequent_shingles(docs, words)
     order = spark.sparkContext.broadcast((frequent, np.argsort(frequent)))
-    members, places = classes_and_places(docs, words, percent, order)
-    free_disk(spark)
-    candidates = docs.join(places.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = set_frames(candidates, words, order, "shingles array<long>", lambda s: (s,)).withColumnRenamed("doc_id", "id").checkpoint()
+    members, places, outlines = classes_and_places(docs, words, percent, order)
     free_disk(spark)
 
     links = None
@@ -210,7 +228,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             other = sized.toDF("shingle", "b", "other", "m")
             size = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
             pairs = sized.join(other, "shingle").where((F.col("component") < F.col("other")) & size).select(F.col("id").alias("a"), "b").distinct()
-        found = verified(pairs, sets, percent)
+        pairs = possible(pairs, outlines, percent).checkpoint()
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = set_frames(docs.join(ends, "doc_id", "left_semi"), words, order, "shingles array<long>", lambda s: (s,))
+        found = verified(pairs, sets.withColumnRenamed("doc_id", "id"), percent)
         links = (found if links is None else links.union(found)).checkpoint()
         free_disk(spark)
     groups = components(links).withColumnRenamed("id", "class")
