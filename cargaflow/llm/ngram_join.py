@@ -34,6 +34,8 @@ LAST = 1 << 62
 TOGETHER = 500
 #: Bits in the outline of a set.
 OUTLINE = 4096
+#: 64-bit numbers in the brief form of an outline, its parts laid over each other.
+BRIEF = 8
 #: Times that each class is compared with one common partner, before all that are still apart are.
 PARTNER_STEPS = 2
 
@@ -178,12 +180,13 @@ def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadca
     """
     def marks(s: np.ndarray) -> tuple:
         # Two independent sums over the set stand for it.
-        outline = np.packbits(np.bincount(s % OUTLINE, minlength=OUTLINE).astype(np.uint8) & 1).tobytes()
-        return len(s), int((s * 2 + 1).prod()), int((s * s).sum()), s[: len(s) - -(-percent * len(s) // 100) + 1], outline
+        outline = np.packbits(np.bincount(s % OUTLINE, minlength=OUTLINE).astype(np.uint8) & 1)
+        brief = np.bitwise_xor.reduce(outline.view(np.int64).reshape(-1, BRIEF))
+        return len(s), int((s * 2 + 1).prod()), int((s * s).sum()), s[: len(s) - -(-percent * len(s) // 100) + 1], outline.tobytes(), brief
 
-    found = set_frames(docs, words, order, "n long, x long, y long, first array<long>, outline binary", marks).checkpoint()
+    found = set_frames(docs, words, order, "n long, x long, y long, first array<long>, outline binary, brief array<long>", marks).checkpoint()
     same = found.where("n > 0").groupBy("n", "x", "y").agg(F.min("doc_id").alias("class"))
-    members = found.select("doc_id", "n", "x", "y").join(same, ["n", "x", "y"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class")).checkpoint()
+    members = found.select("doc_id", "n", "x", "y", "brief").join(same, ["n", "x", "y"], "left").select("doc_id", "n", "brief", F.coalesce("class", "doc_id").alias("class")).checkpoint()
     own = found.select("doc_id", "first").join(members.where("doc_id = class").select("doc_id"), "doc_id", "left_semi")
     places = own.select(F.col("doc_id").alias("id"), F.explode_outer("first").alias("shingle")).where("shingle is not null")
     return members, apart(places, 0).checkpoint(), found.select("doc_id", "n", "outline")
@@ -224,10 +227,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if step < PARTNER_STEPS:
             pairs = places.where("centre <> id").groupBy("id").agg(F.min("centre").alias("a")).select("a", F.col("id").alias("b"))
         else:
-            sized = places.join(members.select(F.col("doc_id").alias("id"), "n"), "id").select("shingle", "id", "component", "n")
-            other = sized.toDF("shingle", "b", "other", "m")
+            briefs = members.select(F.col("doc_id").alias("id"), "n", *(F.get("brief", F.lit(i)).alias(f"p{i}") for i in range(BRIEF)))
+            sized = places.join(briefs, "id").select("shingle", "id", "component", *briefs.columns[1:])
+            other = sized.toDF("shingle", "b", "other", "m", *(f"q{i}" for i in range(BRIEF)))
             size = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-            pairs = sized.join(other, "shingle").where((F.col("component") < F.col("other")) & size).select(F.col("id").alias("a"), "b").distinct()
+            differ = sum(F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"q{i}"))) for i in range(BRIEF))
+            near = differ * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
+            pairs = sized.join(other, "shingle").where((F.col("component") < F.col("other")) & size & near).select(F.col("id").alias("a"), "b").distinct()
         pairs = possible(pairs, outlines, percent).checkpoint()
         ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = set_frames(docs.join(ends, "doc_id", "left_semi"), words, order, "shingles array<long>", lambda s: (s,))
