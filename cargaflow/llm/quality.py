@@ -154,3 +154,14 @@ def rate_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rated = with_scores(with_repeated_words(hashed_words(counted)), ratios).withColumn("n_words", F.size("hashes").cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return rated.withColumn("base_failed", failed).select(*own, *ADDED[:-1], (~F.col("base_failed") & (F.col("score") >= least)).alias("kept"))
+
+
+def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``rate_documents`` keeps, with their own columns.
+
+    A plain filter on the verdict would be moved below the steps that lead to it and repeat them many times
+    over, so documents that fail go as a list of nothing instead.
+    """
+    once = F.explode_outer(F.when(F.col("kept"), F.array(F.lit(1)))).alias("__once")
+    own = [c for c in docs.columns if c not in ADDED]
+    return rate_documents(docs, labels).select(*own, once).where("__once = 1").drop("__once")

@@ -13,14 +13,14 @@ from cargaflow.llm.jobs import table, vocabulary
 from cargaflow.llm.line_dedup import drop_common_lines
 from cargaflow.llm.ngram_join import near_duplicates
 from cargaflow.llm.packing import pack_documents
-from cargaflow.llm.quality import rate_documents
+from cargaflow.llm.quality import kept_documents
 from cargaflow.llm.toxicity import rate_toxicity
 from cargaflow.session import run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return rate_documents(docs, table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
+    return kept_documents(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -135,6 +135,7 @@ def test_quality_counts_and_verdict(spark, empty):
         windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
         repeated = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(5)}
         assert (rows[i].n_words, rows[i].word_chars, rows[i].n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+    assert {r.doc_id for r in quality.kept_documents(docs, labels).collect()} == {i for i, _ in good}
     assert rows[302].n_dup_lines == 1 and rows[100].n_symbols == 180
     assert quality.rate_documents(empty, labels.limit(0)).count() == 0
 
