@@ -70,8 +70,9 @@ class _PageParser(HTMLParser):
             self.elements[i][3].append(node)
         if self.open and self.elements[self.open[-1]][2] is None:
             self.elements[self.open[-1]][2] = node
-        if self.table_stack and self.table_stack[-1][3] is not None:
-            self.table_stack[-1][3].append(node)
+        for table in self.table_stack:  # a cell's text includes that of tables inside it
+            if table[3] is not None:
+                table[3].append(node)
 
     def handle_data(self, data):
         self.buf.append(data)
@@ -104,8 +105,11 @@ class _PageParser(HTMLParser):
         self.open.append(len(self.elements) - 1)
 
     def handle_startendtag(self, tag, attrs):
+        if tag in HIDDEN_TAGS:  # closed at once: nothing in it to hide
+            self._flush()
+            return
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and tag not in HIDDEN_TAGS:
+        if tag not in VOID_TAGS:
             self.handle_endtag(tag)
 
     @staticmethod

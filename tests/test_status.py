@@ -54,6 +54,9 @@ def test_page_text_skips_scripts_styles_comments():
     assert parse_page(html)["text"] == "Hola\n mundo fin b"
     assert parse_page(None)["text"] == ""
     assert parse_page("<p>sin cerrar<div>otro")["text"] == "sin cerrar otro"
+    assert parse_page('<p>a</p><script src="x.js"/><p>Situación: Entregada</p>')["text"] == "a Situación: Entregada"
+    nested = "<table><tr><td>fuera<table><tr><td>dentro</td></tr></table></td></tr></table>"
+    assert parse_page(nested)["tables"] == ["fueradentro", "dentro"]
 
 
 TIMELINE = ("<table><tr><th>Fecha</th><th>Estado</th></tr>"
