@@ -1,9 +1,8 @@
 """Ledger operators: known keys, new shipments, append, duplicate and collision reports.
 
 Tracking numbers are compared as exact strings everywhere; the carrier is not
-part of the de-duplication key. Joins are on the key alone, so the known-key
-side is first reduced with ``distinct`` (a map-side partial aggregate), and a
-hot key on the incoming side is split by adaptive skew-join handling.
+part of the de-duplication key. Joins are on the key alone, and a hot key on
+the incoming side is split by adaptive skew-join handling.
 """
 
 from __future__ import annotations
@@ -23,11 +22,14 @@ def ledger_keys(ledger: DataFrame) -> DataFrame:
 
 def new_shipments(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
     """Incoming rows whose tracking number is in no ledger row; repeats in the batch survive."""
-    return incoming.join(ledger_keys(ledger), "tracking_number", "left_anti")
+    # The ledger's repeated keys stay: with a distinct() here, a hot key could not be split.
+    return incoming.join(ledger.select("tracking_number"), "tracking_number", "left_anti")
 
 
 def ledger_rows_out(ledger: DataFrame) -> DataFrame:
-    """Stored rows in the appended-ledger layout."""
+    """Stored rows in the appended-ledger layout, which rows written by an earlier run have already."""
+    if "ledger_row_no" in ledger.columns:
+        return ledger.select(*LEDGER_OUT_COLUMNS)
     return ledger.select("carrier", "tracking_number", "consignee", "company", "reference",
                          "status", F.col("batch_id").cast("bigint"),
                          F.col("row_no").alias("ledger_row_no"),

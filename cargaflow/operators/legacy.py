@@ -58,11 +58,15 @@ def page_statuses(latest: DataFrame) -> DataFrame:
                     .select("carrier", "tracking_number",
                             S.error_status(F.col("carrier"), F.col("error")).alias("status")))
     feats = S.features_of(looked)
+    return failed.unionByName(feats.select("carrier", "tracking_number", page_rule().alias("status")))
+
+
+def page_rule() -> Column:
+    """Status of a parsed FedEx, Correos or Starken page under these rules."""
     car, html = F.col("carrier"), F.coalesce(F.col("html"), F.lit(""))
-    rule = (F.when(car == C.FEDEX, fedex_rule(F.col("nodes"), html))
+    return (F.when(car == C.FEDEX, fedex_rule(F.col("nodes"), html))
              .when(car == C.CORREOS, correos_rule(F.col("elements"), html))
              .otherwise(starken_rule(F.col("elements"))))
-    return failed.unionByName(feats.select("carrier", "tracking_number", rule.alias("status")))
 
 
 def timeline_events(latest: DataFrame) -> DataFrame:
@@ -71,6 +75,5 @@ def timeline_events(latest: DataFrame) -> DataFrame:
 
 def refresh_status(ledger: DataFrame, pages: DataFrame) -> DataFrame:
     """Legacy refresh of every ledger row from stored pages."""
-    latest = S.latest_pages(pages)
-    overrides = S.latest_event(timeline_events(latest))
-    return S.refresh_status(ledger, page_statuses(latest), overrides, legacy=True)
+    statuses = S.newest_statuses(pages, page_rule(), lambda table: F.split(table, "\n"), keep_html=True)
+    return S.refresh_status(ledger, statuses, legacy=True)

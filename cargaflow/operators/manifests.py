@@ -53,9 +53,8 @@ def routed_grid(routed: DataFrame, cells: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sheet headers
 
-def _sheet_header_candidates(grid: DataFrame) -> DataFrame:
-    """Rows of Starken and Cruz del Sur sheets that match a header set, with positions."""
-    h = F.col("_h")
+def _sheet_header(h: Column) -> tuple[Column, Column, Column]:
+    """Header set (NULL: none), key and consignee positions of a sheet row with the folded cells ``h``."""
     starken_set = None
     for i, names in enumerate(C.STARKEN_HEADER_SETS, start=1):
         starken_set = (F.when(has_all(h, names), F.lit(i)) if starken_set is None
@@ -65,6 +64,13 @@ def _sheet_header_candidates(grid: DataFrame) -> DataFrame:
     header_set = F.when(is_starken, starken_set).when(F.col("carrier") == C.CRUZ, cruz_set)
     starken_key = first_position_where(h, lambda x: contains_any(x, C.STARKEN_KEY_WORDS))
     starken_cons = first_position_where(h, lambda x: x.contains(C.STARKEN_CONSIGNEE_WORD))
+    return (header_set, F.when(is_starken, starken_key).otherwise(position_of(h, C.CRUZ_KEY_HEADING)),
+            F.when(is_starken, starken_cons).otherwise(position_of(h, C.CRUZ_CONSIGNEE_HEADING)))
+
+
+def _sheet_header_candidates(grid: DataFrame) -> DataFrame:
+    """Rows of Starken and Cruz del Sur sheets that match a header set, with positions."""
+    header_set, key_pos, consignee_pos = _sheet_header(F.col("_h"))
     # Every header set needs a whole cell DESTINATARIO, so a header row's joined, upper-cased
     # text contains it: a cheap test that leaves the per-cell folding to the few candidates.
     maybe = F.upper(F.array_join("cells", "\u0001")).contains(C.STARKEN_CONSIGNEE_WORD)
@@ -74,10 +80,7 @@ def _sheet_header_candidates(grid: DataFrame) -> DataFrame:
                 .withColumn("header_set", header_set)
                 .where(F.col("header_set").isNotNull())
                 .select("file_id", "path", "carrier", "page_no", "row_no", "header_set",
-                        F.when(is_starken, starken_key)
-                         .otherwise(position_of(h, C.CRUZ_KEY_HEADING)).alias("key_pos"),
-                        F.when(is_starken, starken_cons)
-                         .otherwise(position_of(h, C.CRUZ_CONSIGNEE_HEADING)).alias("consignee_pos")))
+                        key_pos.alias("key_pos"), consignee_pos.alias("consignee_pos")))
 
 
 def sheet_headers(grid: DataFrame) -> DataFrame:
@@ -183,13 +186,58 @@ def correos_shipments(grid: DataFrame) -> DataFrame:
                 .select(*_shipment(C.CORREOS, key, dest, ref)))
 
 
-# ---------------------------------------------------------------- union, reports
+# ---------------------------------------------------------------- all layouts, reports
+
+def _headed_part() -> Column:
+    """What one header covers: a page of a Correos file, the whole of another file."""
+    return F.when(F.col("carrier") == C.CORREOS, F.col("page_no")).otherwise(F.lit(-1))
+
+
+def layout_headers(grid: DataFrame) -> DataFrame:
+    """The headers of every sheet file and Correos page from one pass over the rows.
+
+    Output: ``file_id, part, at`` with ``at`` the header's ``header_set, page_no, row_no, key_pos, consignee_pos, ref_pos``.
+    """
+    h, car = F.col("_h"), F.col("carrier")
+    sheet = car.isin(C.STARKEN, C.CRUZ)
+    # Every layout's header has a cell with this word; the cheap test spares most rows the per-cell folding.
+    maybe = F.upper(F.array_join("cells", "\u0001")).contains(C.STARKEN_CONSIGNEE_WORD)
+    rows = grid.where((sheet | ((car == C.CORREOS) & (F.col("row_no") == 0))) & F.col("cells").isNotNull() & maybe)
+    rows = rows.select("file_id", "carrier", "page_no", "row_no", _headed_part().alias("part"), folded_cells("cells").alias("_h"))
+    correos = has_all(h, (C.CORREOS_CONSIGNEE_HEADING, C.CORREOS_REFERENCE_HEADING, C.CORREOS_KEY_HEADING))
+    header_set, key_pos, consignee_pos = _sheet_header(h)
+    found = rows.select(
+        "file_id", "part", F.when(sheet, header_set).when(correos, F.lit(1)).alias("header_set"), "page_no", "row_no",
+        F.when(sheet, key_pos).otherwise(position_of(h, C.CORREOS_KEY_HEADING)).alias("key_pos"),
+        F.when(sheet, consignee_pos).otherwise(position_of(h, C.CORREOS_CONSIGNEE_HEADING)).alias("consignee_pos"),
+        position_of(h, C.CORREOS_REFERENCE_HEADING).alias("ref_pos"))
+    first = F.min(F.struct("header_set", "page_no", "row_no", "key_pos", "consignee_pos", "ref_pos"))
+    return found.where(F.col("header_set").isNotNull()).groupBy("file_id", "part").agg(first.alias("at"))
+
 
 def extract_shipments(grid: DataFrame) -> DataFrame:
-    """All four layouts, duplicates kept (carries ``file_id`` for joins)."""
-    return (sheet_shipments(grid)
-            .unionByName(fedex_shipments(grid))
-            .unionByName(correos_shipments(grid)))
+    """All four layouts, duplicates kept (carries ``file_id`` for joins).
+
+    The rows are read twice: once for the headers, once for the shipments.
+    """
+    car, at, row = F.col("carrier"), F.col("at"), F.col("row_no")
+    sheet = car.isin(C.STARKEN, C.CRUZ)
+    rows = grid.withColumn("part", _headed_part()).join(layout_headers(grid), ["file_id", "part"], "left")
+    key = clean(cell_at("cells", F.when(car == C.FEDEX, 0).otherwise(at["key_pos"])))
+    consignee = clean(cell_at("cells", F.when(car == C.FEDEX, 2).otherwise(at["consignee_pos"])))
+    reference = F.when(car == C.CORREOS, clean(cell_at("cells", at["ref_pos"]))).otherwise(F.lit(""))
+    below = F.struct("page_no", "row_no") > F.struct(at["page_no"].alias("page_no"), at["row_no"].alias("row_no"))
+    c0, c2 = F.get("cells", F.lit(0)), F.get("cells", F.lit(2))
+    widest = F.greatest(at["key_pos"], at["consignee_pos"], at["ref_pos"])
+    is_shipment = (F.when(sheet, at.isNotNull() & below & ~F.lower("_k").isin(*C.BLANK_KEYS))
+                    .when(car == C.FEDEX, (row != 0) & (F.size("cells") >= 3) & (c0 != "") & (c2 != "")
+                          & is_digits(F.col("_k"), C.FEDEX_MIN_KEY_LENGTH))
+                    .when(car == C.CORREOS, at.isNotNull() & (row > 0) & (F.size("cells") > widest)
+                          & is_digits(F.col("_k")) & has_reference(F.col("_r"))))
+    found = rows.withColumns({"_k": key, "_c": consignee, "_r": reference}).where(is_shipment)
+    name = F.when(car == C.FEDEX, first_line(F.col("_c"))).otherwise(F.col("_c"))
+    return found.select("carrier", F.col("_k").alias("tracking_number"), name.alias("consignee"), car.alias("company"),
+                        F.col("_r").alias("reference"), F.lit("").alias("status"), "path", "page_no", "row_no", "file_id")
 
 
 def all_shipments(grid: DataFrame) -> DataFrame:

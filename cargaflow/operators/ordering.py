@@ -25,7 +25,6 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in
 
 #: Bytes per range partition aimed at when sizing from the plan's estimate.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-MAX_PARTITIONS = 200_000
 
 
 def _leaf_bytes(df: DataFrame) -> int:
@@ -52,7 +51,7 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) ->
         size = _leaf_bytes(df)
     except Exception:  # an estimate is an optimisation only
         return floor
-    return max(floor, min(MAX_PARTITIONS, -(-size // target_bytes)))
+    return max(floor, -(-size // target_bytes))
 
 
 def with_rank(df: DataFrame, order: Sequence[Column | str], name: str = "seq",

@@ -3,10 +3,14 @@
 The pages are fetched once and stored; these operators only read them.
 Per key the newest fetch wins, found with an aggregate (partial on the map
 side) rather than a window, so a key fetched very often does not load one task.
+A refresh parses every fetch where it is read and keeps only its short status,
+so no page is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,15 +121,56 @@ def page_statuses(latest: DataFrame) -> DataFrame:
                     .select("carrier", "tracking_number",
                             error_status(F.col("carrier"), F.col("error")).alias("status")))
     feats = features_of(looked)
+    return failed.unionByName(feats.select("carrier", "tracking_number", page_rule().alias("status")))
+
+
+def page_rule() -> Column:
+    """Status of a parsed FedEx, Correos or Starken page."""
     car = F.col("carrier")
-    rule = (F.when(car == C.FEDEX, fedex_rule(F.col("text")))
+    return (F.when(car == C.FEDEX, fedex_rule(F.col("text")))
              .when(car == C.CORREOS, correos_rule(F.col("elements"), F.col("text")))
              .otherwise(starken_rule(F.col("elements"))))
-    return failed.unionByName(feats.select("carrier", "tracking_number", rule.alias("status")))
+
+
+def newest_statuses(pages: DataFrame, rule: Column | None = None, line_split: Callable[[Column], Column] = split_lines,
+                    keep_html: bool = False) -> DataFrame:
+    """``carrier, tracking_number, status`` of each key's newest fetch, all carriers in one scan and one parse.
+
+    The status is NULL where the newest fetch changes nothing: a Cruz del Sur
+    lookup that failed or whose page has no dated event.
+    """
+    car = F.col("carrier")
+    asked = pages.where(car.isin(*C.CARRIERS)).select("carrier", "tracking_number", "fetched_at", "response_id", "error", "html")
+    parsed = page_features(asked, keep_html=keep_html)
+    status = (F.when(F.col("error").isNotNull(), error_status(car, F.col("error")))
+               .when(car == C.CRUZ, newest_event(F.col("tables"), line_split))
+               .otherwise(page_rule() if rule is None else rule))
+    newest = F.max(F.struct("fetched_at", "response_id", status.alias("status")))
+    return parsed.groupBy("carrier", "tracking_number").agg(newest.alias("_p")).select(
+        "carrier", "tracking_number", F.col("_p.status").alias("status"))
 
 
 # ---------------------------------------------------------------- timelines
 
+_EVENT_LINE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}" + WHITESPACE_CLASS + r"+(?s)(.*)\z"
+
+
+def event_label(status: Column, event_ts: Column) -> Column:
+    return F.concat(status, F.lit(" ["), format_event_time(event_ts), F.lit("]"))
+
+
+def newest_event(tables: Column, line_split: Callable[[Column], Column] = split_lines) -> Column:
+    """The newest dated line of a page's tables (ties: lowest table, then line), as ``latest_event`` words it."""
+    def event(line: Column, table_no: Column, line_no: Column) -> Column:
+        return F.when(line.rlike(_EVENT_LINE), F.struct(
+            parse_event_time(line).alias("event_ts"), (-table_no).alias("t"), (-line_no).alias("l"),
+            clean(F.regexp_extract(line, _EVENT_LINE, 1)).alias("status")))
+
+    events = F.flatten(F.transform(tables, lambda table, t: F.transform(line_split(table), lambda line, n: event(line, t, n))))
+    best = F.array_max(F.filter(events, lambda e: e["event_ts"].isNotNull()))
+    return event_label(best["status"], best["event_ts"])
+
+
 def timeline_events(latest: DataFrame, line_split: Column | None = None) -> DataFrame:
     """Dated event lines of Cruz del Sur tables: ``tracking_number, table_no, line_no, event_ts, line, status``."""
     feats = features_of(latest.where(F.col("carrier") == C.CRUZ)).select("tracking_number", "tables")
@@ -133,12 +178,11 @@ def timeline_events(latest: DataFrame, line_split: Column | None = None) -> Data
     splitter = split_lines(F.col("table_text")) if line_split is None else line_split
     lines = tables.select("tracking_number", "table_no",
                           F.posexplode(splitter).alias("line_no", "raw"))
-    head = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}" + WHITESPACE_CLASS + r"+(?s)(.*)\z"
     ts = parse_event_time(F.col("raw"))
-    return (lines.where(F.col("raw").rlike(head))
+    return (lines.where(F.col("raw").rlike(_EVENT_LINE))
                  .select("tracking_number", F.col("table_no").cast("int"), F.col("line_no").cast("int"),
                          ts.alias("event_ts"), clean("raw").alias("line"),
-                         clean(F.regexp_extract("raw", head, 1)).alias("status"))
+                         clean(F.regexp_extract("raw", _EVENT_LINE, 1)).alias("status"))
                  .where(F.col("event_ts").isNotNull()))
 
 
@@ -147,9 +191,7 @@ def latest_event(events: DataFrame) -> DataFrame:
     best = F.max_by(F.struct("status", "event_ts"),
                     F.struct("event_ts", (-F.col("table_no")).alias("t"), (-F.col("line_no")).alias("l")))
     return (events.groupBy("tracking_number").agg(best.alias("_e"))
-                  .select("tracking_number",
-                          F.concat(F.col("_e.status"), F.lit(" ["), format_event_time(F.col("_e.event_ts")),
-                                   F.lit("]")).alias("status")))
+                  .select("tracking_number", event_label(F.col("_e.status"), F.col("_e.event_ts")).alias("status")))
 
 
 def timeline_span(events: DataFrame) -> DataFrame:
@@ -174,18 +216,18 @@ def apply_overrides(ledger: DataFrame, overrides: DataFrame, legacy: bool = Fals
                 .drop("_override"))
 
 
-def refresh_status(ledger: DataFrame, statuses: DataFrame, overrides: DataFrame,
+def refresh_status(ledger: DataFrame, statuses: DataFrame, overrides: DataFrame | None = None,
                    legacy: bool = False) -> DataFrame:
     """Every ledger row with its refreshed status; other columns unchanged.
 
     One left join on (lower(carrier), tracking_number) to a table holding at
     most one status per key: page statuses for FedEx, Correos and Starken and
-    timeline overrides for Cruz del Sur.
+    timeline overrides for Cruz del Sur, which ``statuses`` may hold already.
     """
-    lookups = (statuses.select(F.lower("carrier").alias("_c"), "tracking_number",
-                               F.col("status").alias("_new"))
-               .unionByName(overrides.select(F.lit(C.CRUZ.lower()).alias("_c"), "tracking_number",
-                                             F.col("status").alias("_new"))))
+    lookups = statuses.select(F.lower("carrier").alias("_c"), "tracking_number", F.col("status").alias("_new"))
+    if overrides is not None:
+        lookups = lookups.unionByName(overrides.select(F.lit(C.CRUZ.lower()).alias("_c"), "tracking_number",
+                                                       F.col("status").alias("_new")))
     keyed = ledger.withColumn("_c", F.lower("carrier"))
     joined = keyed.join(lookups, ["_c", "tracking_number"], "left")
     c, st = F.col("_c"), F.col("status")

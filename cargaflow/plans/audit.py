@@ -11,17 +11,19 @@ from cargaflow.session import run_folder
 from cargaflow.sources.tables import read_table
 
 
-def audit_sheet_log(spark: SparkSession, folder: str, now_micros: int | None = None) -> DataFrame:
+def audit_sheet_log(spark: SparkSession, folder: str, now_micros: int | None = None,
+                    state: str | None = None) -> DataFrame:
     """Audit rows of every named request, appended to the audit table.
 
     ``now_micros`` is the clock instant in microseconds since the epoch (UTC);
-    by default the latest request time, so the run is reproducible.
+    by default the latest request time, so the run is reproducible. The table is
+    ``state/audit``; without ``state`` it is a new one.
     """
     requests = read_table(spark, folder, "sheet_requests")
     if now_micros is None:
         now_micros = requests.agg(F.unix_micros(F.max("requested_at")).alias("t")).first()["t"]
     rows = A.audit_rows(requests, F.timestamp_micros(F.lit(now_micros)))
-    target = f"{run_folder(spark, 'audit')}/audit"
+    target = f"{state or run_folder(spark, 'audit')}/audit"
     A.append_audit(rows, target)
     return spark.read.schema(AUDIT).parquet(target).select(*AUDIT.fieldNames())
 

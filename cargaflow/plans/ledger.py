@@ -1,8 +1,9 @@
 """Ledger jobs: known keys, new shipments, the appended ledger and ledger reports.
 
-The stored ledger is the folder's ``shipment_ledger`` table. Runs that change
-the ledger write a new snapshot version under the session's checkpoint folder
-and return the table read back from it, which also cuts the lineage.
+The first ledger is the folder's ``shipment_ledger`` table. Runs that change
+the ledger take a ``state`` folder: they start from the newest ledger version in
+it, write the next one and return the table read back from it. Without one, a
+run starts from the folder's table and writes under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -27,6 +28,12 @@ def ledger(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.open_table(spark, f"{folder.rstrip('/')}/shipment_ledger.parquet", SHIPMENT_LEDGER)
 
 
+def newest_ledger(spark: SparkSession, folder: str, state: str | None) -> DataFrame:
+    """The ledger as the last run with this ``state`` folder left it, or the stored one before the first run."""
+    newest = snapshots.read_latest(spark, f"{state}/ledger", LEDGER_OUT) if state else None
+    return ledger(spark, folder) if newest is None else newest
+
+
 def ledger_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct stored tracking numbers, compared as exact strings."""
     return L.ledger_keys(ledger(spark, folder))
@@ -70,24 +77,24 @@ FROM ({NEW_SHIPMENTS_SQL})"""
 def intake(spark: SparkSession, folder: str, stored: DataFrame, out_root: str) -> DataFrame:
     """Extract, keep unseen keys, append with a new batch id and persist; reports go beside it.
 
-    Writes ``out_root/ledger`` (a new snapshot version), ``out_root/rejected``
-    and ``out_root/file_counts``; returns the appended ledger read back.
+    Writes ``out_root/ledger`` (a new snapshot version) and, for this run alone,
+    ``extracted``, ``rejected`` and ``file_counts``; returns the appended ledger read back.
     """
-    g = PM.grid(spark, folder).persist()
+    g = PM.grid(spark, folder)
     routed = PM.routed(spark, folder)
-    extracted = M.extract_shipments(g)
+    # Taken once and stored on the shared file system; the report and the key check read it there.
+    M.extract_shipments(g).write.mode("overwrite").parquet(f"{out_root}/extracted")
+    extracted = spark.read.parquet(f"{out_root}/extracted")
     M.rejected_files(routed, g).write.mode("overwrite").parquet(f"{out_root}/rejected")
     M.file_counts(routed, extracted).write.mode("overwrite").parquet(f"{out_root}/file_counts")
-    batch = L.next_batch_id(stored)
-    appended = L.append_ledger(stored, L.new_shipments(extracted, stored), batch)
-    snapshots.write_snapshot(appended, f"{out_root}/ledger", batch)
-    g.unpersist()
-    return snapshots.read_version(spark, f"{out_root}/ledger", batch, LEDGER_OUT)
+    appended = L.append_ledger(stored, L.new_shipments(extracted, stored), L.next_batch_id(stored))
+    version = snapshots.write_next(appended, f"{out_root}/ledger")
+    return snapshots.read_version(spark, f"{out_root}/ledger", version, LEDGER_OUT)
 
 
-def ledger_intake_run(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_intake_run(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The appended ledger of one intake run, written as a new snapshot version."""
-    return intake(spark, folder, ledger(spark, folder), run_folder(spark, "ledger_intake"))
+    return intake(spark, folder, newest_ledger(spark, folder, state), state or run_folder(spark, "ledger_intake"))
 
 
 LEDGER_INTAKE_RUN_SQL = LEDGER_APPEND_SQL
@@ -123,14 +130,11 @@ SELECT n.carrier, n.tracking_number, n.consignee, n.company, n.reference, '' AS
 FROM n JOIN f ON f.tracking_number = n.tracking_number AND f.first_pos = n.pos"""
 
 
-def ledger_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored ledger persisted as a new snapshot version and read back from it."""
-    stored = ledger(spark, folder)
-    root = f"{run_folder(spark, 'ledger_snapshot')}/ledger"
-    latest = snapshots.latest_version(spark, root)
-    version = 0 if latest is None else latest + 1
-    snapshots.write_snapshot(stored, root, version)
-    return snapshots.read_latest(spark, root, SHIPMENT_LEDGER)
+def ledger_snapshot(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The stored ledger persisted as a new snapshot version (under ``state/stored_ledger``) and read back from it."""
+    root = f"{state or run_folder(spark, 'ledger_snapshot')}/stored_ledger"
+    version = snapshots.write_next(ledger(spark, folder), root)
+    return snapshots.read_version(spark, root, version, SHIPMENT_LEDGER)
 
 
 LEDGER_SNAPSHOT_SQL = "SELECT * FROM shipment_ledger"

@@ -18,26 +18,28 @@ def update_ledger(spark: SparkSession, folder: str, stored: DataFrame, out_root:
     """Append unseen shipments, refresh every status from stored pages, persist the new ledger.
 
     The appended ledger is written first (a run that stops after the intake
-    keeps its new rows); the refreshed ledger is then written under
-    ``out_root/refreshed`` with the same version number and returned.
+    keeps its new rows); the refreshed ledger is the next version of the same
+    table, ``out_root/ledger``, and is returned.
     ``rules="legacy"`` refreshes under the earlier rule set.
     """
     appended = PL.intake(spark, folder, stored, out_root)
     if rules == "legacy":
         refreshed = V.refresh_status(appended, PS.pages(spark, folder))
     elif rules == "current":
-        lp = PS.latest(spark, folder)
-        refreshed = S.refresh_status(appended, S.page_statuses(lp), S.latest_event(S.timeline_events(lp)))
+        refreshed = S.refresh_status(appended, S.newest_statuses(PS.pages(spark, folder)))
     else:
         raise ValueError(f"unknown rule set {rules!r}")
-    version = snapshots.latest_version(spark, f"{out_root}/ledger")
-    snapshots.write_snapshot(refreshed, f"{out_root}/refreshed", version)
-    return snapshots.read_version(spark, f"{out_root}/refreshed", version, LEDGER_OUT)
+    version = snapshots.write_next(refreshed, f"{out_root}/ledger")
+    return snapshots.read_version(spark, f"{out_root}/ledger", version, LEDGER_OUT)
 
 
-def ledger_update_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Route and extract all manifests, append unseen keys, refresh statuses, write the ledger."""
-    return update_ledger(spark, folder, PL.ledger(spark, folder), run_folder(spark, "ledger_update"))
+def ledger_update_run(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Route and extract all manifests, append unseen keys, refresh statuses, write the ledger.
+
+    With a ``state`` folder each run continues from the ledger that the last one left there.
+    """
+    return update_ledger(spark, folder, PL.newest_ledger(spark, folder, state), state or run_folder(spark, "ledger_update"))
+
 
 #: Jobs this module offers on the command line.
 JOBS = (

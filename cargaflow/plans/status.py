@@ -1,7 +1,7 @@
 """Status jobs over stored tracking pages: latest pages, page rules, timelines, refresh.
 
-Pages are parsed once per run (one Arrow-batched Python pass over the latest
-successful page of each key); every rule after that is a native expression.
+Pages are parsed once per run, in one Arrow-batched Python pass; every rule
+after that is a native expression.
 """
 
 from __future__ import annotations
@@ -93,10 +93,7 @@ def _refreshed(spark: SparkSession, folder: str, legacy: bool = False) -> DataFr
     stored = ledger(spark, folder)
     if legacy:
         return V.refresh_status(stored, pages(spark, folder))
-    lp = latest(spark, folder)
-    statuses = S.page_statuses(lp)
-    overrides = S.latest_event(S.timeline_events(lp))
-    return S.refresh_status(stored, statuses, overrides)
+    return S.refresh_status(stored, S.newest_statuses(pages(spark, folder)))
 
 
 def refresh_ledger_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,12 +116,12 @@ REFRESH_COLUMNS = ("row_no", "carrier", "tracking_number", "consignee", "company
                    "status", "batch_id")
 
 
-def status_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+def status_refresh_run(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The refreshed ledger, written as a new snapshot version and read back."""
     refreshed = _refreshed(spark, folder)
-    root = f"{run_folder(spark, 'status_refresh')}/ledger"
-    snapshots.write_snapshot(refreshed.select(*SHIPMENT_LEDGER.fieldNames()), root, 0)
-    return snapshots.read_latest(spark, root, SHIPMENT_LEDGER).select(*REFRESH_COLUMNS)
+    root = f"{state or run_folder(spark, 'status_refresh')}/refreshed_ledger"
+    version = snapshots.write_next(refreshed.select(*SHIPMENT_LEDGER.fieldNames()), root)
+    return snapshots.read_version(spark, root, version, SHIPMENT_LEDGER).select(*REFRESH_COLUMNS)
 
 
 def status_counts_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,8 +161,7 @@ def status_changes(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``row_no, carrier, tracking_number, old_status, new_status``.
     """
     stored = ledger(spark, folder).withColumn("old_status", F.col("status"))
-    lp = latest(spark, folder)
-    refreshed = S.refresh_status(stored, S.page_statuses(lp), S.latest_event(S.timeline_events(lp)))
+    refreshed = S.refresh_status(stored, S.newest_statuses(pages(spark, folder)))
     return (refreshed.where(~F.col("old_status").eqNullSafe(F.col("status")))
                      .select("row_no", "carrier", "tracking_number", "old_status",
                              F.col("status").alias("new_status")))

@@ -278,10 +278,11 @@ def apply_file(stock_df: DataFrame, rows: DataFrame, file_id: int, run_date, nex
 
 
 def purchase_batch_run(spark: SparkSession, folder: str, file_id: int | None = None, run_date=None,
-                       recipient: str = C.DEFAULT_RECIPIENT) -> DataFrame:
+                       recipient: str = C.DEFAULT_RECIPIENT, state: str | None = None) -> DataFrame:
     """One purchases file applied to the stock; snapshot, outbox and archive record written.
 
-    By default the latest arrival, dated by its UTC arrival day.
+    By default the latest arrival, dated by its UTC arrival day. With a ``state``
+    folder the run continues from the stock that the last one left there.
     """
     if file_id is None:
         file_id, arrived_on = latest_file(spark, folder)
@@ -290,16 +291,17 @@ def purchase_batch_run(spark: SparkSession, folder: str, file_id: int | None = N
     if run_date is None:
         run_date = f.select(F.to_date("created_at").alias("d")).first()["d"]
     rows = purchases(spark, folder).where(F.col("file_id") == file_id)
-    base = stock(spark, folder)
-    out = f"{run_folder(spark, 'purchase_batch')}"
+    out = state or run_folder(spark, "purchase_batch")
+    newest = snapshots.read_latest(spark, f"{out}/stock", STOCK_ROWS)
+    base = stock(spark, folder) if newest is None else newest
     new_stock = apply_file(base, rows, file_id, run_date, K.next_free_row(base))
-    snapshots.write_snapshot(new_stock, f"{out}/stock", file_id)
+    version = snapshots.write_next(new_stock, f"{out}/stock")
     counts = K.processed_counts(f, read_table(spark, folder, "purchase_rows").where(F.col("file_id") == file_id))
     tables.write_by_batch(K.notifications(counts, recipient), f"{out}/outbox", "batch_id")
     # Both writes succeeded: only now is the file recorded as archived.
     archived = f.select(F.col("file_id").alias("batch_id"), "path", F.lit(run_date).cast("date").alias("archived_on"))
     tables.write_by_batch(archived, f"{out}/archived", "batch_id")
-    return snapshots.read_version(spark, f"{out}/stock", file_id, STOCK_ROWS)
+    return snapshots.read_version(spark, f"{out}/stock", version, STOCK_ROWS)
 
 
 _LATEST_FILE_SQL = "(SELECT file_id FROM purchase_files ORDER BY created_at DESC, file_id DESC LIMIT 1)"
@@ -311,10 +313,11 @@ PURCHASE_BATCH_SQL = _upsert_sql(
     "row_no")
 
 
-def notification_outbox(spark: SparkSession, folder: str, recipient: str = C.DEFAULT_RECIPIENT) -> DataFrame:
+def notification_outbox(spark: SparkSession, folder: str, recipient: str = C.DEFAULT_RECIPIENT,
+                        state: str | None = None) -> DataFrame:
     """One message per purchases file (its date and how many rows it held), written to the outbox by batch id."""
     counts = K.processed_counts(files(spark, folder), read_table(spark, folder, "purchase_rows"))
-    path = f"{run_folder(spark, 'notification_outbox')}/outbox"
+    path = f"{state or run_folder(spark, 'notification_outbox')}/outbox"
     tables.write_by_batch(K.notifications(counts, recipient), path, "batch_id")
     return tables.read_batches(spark, path, OUTBOX)
 

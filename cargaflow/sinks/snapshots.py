@@ -70,6 +70,16 @@ def write_snapshot(df: DataFrame, root: str, version: int) -> str:
     return target
 
 
+def write_next(df: DataFrame, root: str) -> int:
+    """Write ``df`` as the version after the newest one at ``root``; returns its number.
+
+    An unfinished version is never written over, so ``df`` may be computed from any version there.
+    """
+    version = max(_listed_versions(df.sparkSession, root), default=-1) + 1
+    write_snapshot(df, root, version)
+    return version
+
+
 def read_version(spark: SparkSession, root: str, version: int, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(version_path(root, version))
 

@@ -196,28 +196,27 @@ def parse_page(html: str | None) -> dict:
     }
 
 
-def page_text_only(html: str | None) -> str:
-    return parse_page(html)["text"]
+def page_features(pages: DataFrame, html_col: str = "html", text_only: bool = False, keep_html: bool = True) -> DataFrame:
+    """Append parsed features to each row of ``pages`` (Arrow batches through ``mapInArrow``).
 
-
-def page_features(pages: DataFrame, html_col: str = "html", text_only: bool = False) -> DataFrame:
-    """Append parsed features to each row of ``pages`` (Arrow batches through ``mapInArrow``)."""
+    Without ``keep_html`` the page itself is not passed on.
+    """
     ship_package(pages.sparkSession)
-    in_schema = pages.schema
+    kept = [f for f in pages.schema.fields if keep_html or f.name != html_col]
     fields = FEATURE_FIELDS[:1] if text_only else FEATURE_FIELDS
-    out_schema = T.StructType(list(in_schema.fields) + fields)
-    names = [f.name for f in fields]
+    out_schema = T.StructType(kept + fields)
+    names = [f.name for f in kept + fields]
 
     def parse_batches(batches):
         for batch in batches:
             htmls = batch.column(html_col).to_pylist()
             feats = [parse_page(h) for h in htmls]
-            cols = list(batch.columns)
+            cols = [batch.column(f.name) for f in kept]
             cols.append(pa.array([f["text"] for f in feats], pa.string()))
             if not text_only:
                 cols.append(pa.array([f["nodes"] for f in feats], pa.list_(pa.string())))
                 cols.append(pa.array([f["elements"] for f in feats], pa.list_(_ARROW_ELEMENT)))
                 cols.append(pa.array([f["tables"] for f in feats], pa.list_(pa.string())))
-            yield pa.RecordBatch.from_arrays(cols, names=list(batch.schema.names) + names)
+            yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return pages.mapInArrow(parse_batches, out_schema)
