@@ -187,6 +187,7 @@ def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadca
     found = set_frames(docs, words, order, "n long, x long, y long, first array<long>, outline binary, brief array<long>", marks).checkpoint()
     same = found.where("n > 0").groupBy("n", "x", "y").agg(F.min("doc_id").alias("class"))
     members = found.select("doc_id", "n", "x", "y", "brief").join(same, ["n", "x", "y"], "left").select("doc_id", "n", "brief", F.coalesce("class", "doc_id").alias("class")).checkpoint()
+    free_disk(docs.sparkSession)
     own = found.select("doc_id", "first").join(members.where("doc_id = class").select("doc_id"), "doc_id", "left_semi")
     places = own.select(F.col("doc_id").alias("id"), F.explode_outer("first").alias("shingle")).where("shingle is not null")
     return members, apart(places, 0).checkpoint(), found.select("doc_id", "n", "outline")
@@ -224,6 +225,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if links is not None:
             places = places.select("shingle", "id").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
             places = apart(places, step).checkpoint()
+            free_disk(spark)
         if step < PARTNER_STEPS:
             pairs = places.where("centre <> id").groupBy("id").agg(F.min("centre").alias("a")).select("a", F.col("id").alias("b"))
         else:
@@ -235,6 +237,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             near = differ * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
             pairs = sized.join(other, "shingle").where((F.col("component") < F.col("other")) & size & near).select(F.col("id").alias("a"), "b").distinct()
         pairs = possible(pairs, outlines, percent).checkpoint()
+        free_disk(spark)
         ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = set_frames(docs.join(ends, "doc_id", "left_semi"), words, order, "shingles array<long>", lambda s: (s,))
         found = verified(pairs, sets.withColumnRenamed("doc_id", "id"), percent)
