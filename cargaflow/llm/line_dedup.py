@@ -41,6 +41,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
     # One row for a document and key. Stored, so that texts are split and hashed once for counting and finding.
     found = found.where("key is not null").checkpoint()
     common = found.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
+    # Stored too: a join with a finished table splits the documents of a very common line over several tasks.
+    common = common.checkpoint()
     gone = found.join(common, "key").where("doc_id < keeper").groupBy("doc_id").agg(F.collect_set("key").alias("__gone"))
 
     split = docs.join(gone, "doc_id", "left").withColumn("__lines", lines)
