@@ -64,4 +64,4 @@ def test_ranking_partitions_follow_input_bytes(spark, data_dir):
     shipments = M.extract_shipments(PM.grid(spark, os.path.join(data_dir, "sf0.1")))
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions_for(shipments) == floor          # megabytes of input: the floor
-    assert floor < partitions_for(shipments, 1 << 20) < 100
+    assert floor < partitions_for(shipments, 1 << 18) < 100
