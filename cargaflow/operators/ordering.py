@@ -25,6 +25,8 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in
 
 #: Bytes per range partition aimed at when sizing from the plan's estimate.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+#: Spark gives inputs of unknown size, such as a stream's batch, about the largest long.
+UNKNOWN_BYTES = 1 << 60
 
 
 def _leaf_bytes(df: DataFrame) -> int:
@@ -33,7 +35,8 @@ def _leaf_bytes(df: DataFrame) -> int:
     total = 0
     for i in range(leaves.size()):
         size = leaves.apply(i).stats().sizeInBytes()
-        total += int(size.toString()) if hasattr(size, "toString") else int(size)
+        size = int(size.toString()) if hasattr(size, "toString") else int(size)
+        total += size if size < UNKNOWN_BYTES else 0
     return total
 
 
