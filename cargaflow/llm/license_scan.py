@@ -1,13 +1,16 @@
-"""Licence notices in documents: which paragraph names which licence family.
+"""Licence notices in documents: which line begins a notice of which licence family.
 
-A logistic regression for each family reads the words and word pairs of a paragraph. It is trained on the notices
-below, varied, against paragraphs of the corpus. How sure it must be is set on held-out paragraphs, so that text
-of no known family stays unknown. A prediction counts once the paragraph also holds most of one of the notices.
+Notices are searched in the whole text, across line ends, as passages that hold most of a notice's words and word
+pairs. A logistic regression for each family then reads the passage. It is trained on the notices below, varied,
+against paragraphs of the corpus. How sure it must be is set on held-out paragraphs, so that text of no known
+family stays unknown.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +30,8 @@ NOTICES = {
     "Apache": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
     "BSD": ["released under the BSD 3-Clause License", "licensed under the BSD 2-Clause License",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "CC BY": ["licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC BY": ["licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License",
+              "licensed under CC BY 3.0", "licensed under a Creative Commons Attribution 3.0 Unported License"],
     "CC BY-NC": ["licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC BY-SA": ["licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0": ["released under CC0 1.0", "dedicated to the public domain under the CC0 1.0 Universal dedication"],
@@ -43,8 +47,10 @@ FAMILIES = list(NOTICES)
 CORPUS_DOCS = 500
 #: Varied copies of each notice for training.
 COPIES = 24
-#: Share of a notice's words and pairs that a paragraph must hold.
+#: Share of a notice's words and pairs that a passage must hold.
 CONFIRMED = 0.7
+#: Words that may stand between those of a notice.
+BETWEEN = 20
 FOUND = "doc_id long, paragraph int, family string, probability double, similarity double"
 
 
@@ -73,6 +79,93 @@ def similarity(paragraph: set[int], family: int) -> float:
     return max(len(notice & paragraph) / len(notice) for notice in notice_sets()[family])
 
 
+@dataclass(frozen=True)
+class Notices:
+    """Every notice's features as a row of ``holds``, in the order of ``features``.
+
+    ``telling`` marks those that no other family's notices have: of the words in a GPL notice, an LGPL notice lacks
+    only the pair "GNU General".
+    """
+
+    features: np.ndarray
+    family: np.ndarray
+    words: np.ndarray
+    holds: np.ndarray
+    telling: np.ndarray
+
+
+@lru_cache(maxsize=1)
+def known_notices() -> Notices:
+    sets = [(k, notice) for k, own in enumerate(notice_sets()) for notice in own]
+    features = np.array(sorted(set().union(*(notice for _, notice in sets))), np.uint64)
+    family = np.array([k for k, _ in sets])
+    holds = np.array([[f in notice for f in features.tolist()] for _, notice in sets])
+    others = np.array([holds[family != k].any(axis=0) for k in family])
+    words = np.diff(word_hashes(pa.array([notice for own in NOTICES.values() for notice in own]), NO_WORD)[1])
+    return Notices(features, family, words, holds, holds & ~others)
+
+
+def passages(hits: list[tuple[int, int, int]], size: int, reach: int, telling: set[int]) -> Iterator[tuple[int, int, int, float]]:
+    """Where a text holds most of a notice with ``size`` features, within ``reach`` words.
+
+    ``hits`` are the notice's features in the text, as first word, last word and feature, in the order of the last
+    word. Gives each passage's first and last word, the first word that tells the family, and the share held.
+    """
+    held: Counter[int] = Counter()
+    low = at = 0
+    while at < len(hits):
+        held[hits[at][2]] += 1
+        while hits[low][0] <= hits[at][1] - reach or held[hits[low][2]] > 1:
+            held[hits[low][2]] -= 1
+            if not held[hits[low][2]]:
+                del held[hits[low][2]]
+            low += 1
+        at += 1
+        if len(held) < CONFIRMED * size or not telling & held.keys():
+            continue
+        while at < len(hits) and hits[at][2] not in held and hits[at][1] - reach < hits[low][0]:
+            held[hits[at][2]] += 1
+            at += 1
+        yield min(h[0] for h in hits[low:at]), hits[at - 1][1], min(h[0] for h in hits[low:at] if h[2] in telling), len(held) / size
+        held.clear()
+        low = at
+
+
+def find_passages(words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, float]]:
+    """Each notice's passages in texts whose words lie between ``bounds``: family, then as ``passages`` gives them."""
+    known = known_notices()
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    pairs = np.where(text[1:] == text[:-1], mixed(words[:-1] * PLACES[0] + words[1:]), np.uint64(0))
+    first, last, feature = [], [], []
+    for more, values in enumerate((words, pairs)):
+        place = np.minimum(np.searchsorted(known.features, values), len(known.features) - 1)
+        met = np.flatnonzero(known.features[place] == values)
+        first.append(met)
+        last.append(met + more)
+        feature.append(place[met])
+    order = np.argsort(np.concatenate(last), kind="stable")
+    first, last, feature = (np.concatenate(x)[order] for x in (first, last, feature))
+    held = np.zeros((len(bounds) - 1, len(known.features)), np.float32)
+    held[text[first], feature] = 1
+    likely = (held @ known.holds.T >= CONFIRMED * known.holds.sum(axis=1)) & (held @ known.telling.T > 0)
+    cuts = np.searchsorted(last, bounds)
+    found = []
+    for t, n in np.argwhere(likely).tolist():
+        own = slice(cuts[t], cuts[t + 1])
+        used = known.holds[n][feature[own]]
+        hits = list(zip(first[own][used].tolist(), last[own][used].tolist(), feature[own][used].tolist()))
+        telling = set(np.flatnonzero(known.telling[n]).tolist())
+        found += [(int(known.family[n]), *p) for p in passages(hits, int(known.holds[n].sum()), int(known.words[n]) + BETWEEN, telling)]
+    return found
+
+
+def passage_features(words: np.ndarray, spans: list[tuple[int, int]]) -> Examples:
+    """The words and pairs of passages given by their first and last word."""
+    own = [words[a : b + 1] for a, b in spans]
+    features = [np.r_[w, mixed(w[:-1] * PLACES[0] + w[1:])] for w in own]
+    return Examples(np.repeat(np.arange(len(own)), [len(f) for f in features]), np.concatenate(features), np.zeros((len(own), 0)))
+
+
 def varied_notices(fillers: list[str]) -> tuple[list[str], np.ndarray]:
     """Copies of the notices with words missing and other text around them, and each copy's family."""
     random, texts, families = np.random.default_rng(7), [], []
@@ -110,12 +203,12 @@ def logit(p: np.ndarray) -> np.ndarray:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Every paragraph (line) that holds a licence notice of a known family.
+    """Every licence notice of a known family, also one that is wrapped over several lines.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``, ``paragraph`` (from 0),
-    ``family``, ``probability`` against all other families and the unknown class, and ``similarity``, the share of
-    the notice found. Null and empty texts have no notices; repeated rows give repeated results; an empty table
-    gives an empty one.
+    Takes ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``, ``paragraph`` (the line, from 0,
+    with the first words that tell the family), ``family``, ``probability`` against the unknown class, and
+    ``similarity``, the share of the notice found; one row for each line and family. Null and empty texts have no
+    notices; repeated rows give repeated results; an empty table gives an empty one.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -126,19 +219,26 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             lines = pc.split_pattern(batch.column("text").fill_null(""), "\n")
-            paragraphs, first = lines.flatten(), lines.offsets.to_numpy()
-            texts = paragraph_features(paragraphs)
-            scores = np.stack([logit(m.predict(texts)) for m in models])
-            likely = np.flatnonzero(scores.max(axis=0) > unknown)
-            family = scores[:, likely].argmax(axis=0)
-            odds = np.exp(scores[:, likely] - unknown)
-            found = pa.table({
-                "doc_id": batch.column("doc_id").take(pa.array(np.searchsorted(first, likely, "right") - 1)),
-                "paragraph": pa.array(likely - first[np.searchsorted(first, likely, "right") - 1], pa.int32()),
-                "family": pa.array([FAMILIES[k] for k in family], pa.string()),
-                "probability": pa.array(odds.max(axis=0, initial=0) / (1 + odds.sum(axis=0))),
-                "similarity": pa.array(map(similarity, feature_sets(paragraphs.take(pa.array(likely))), family), pa.float64()),
-            })
-            yield from found.filter(pc.greater_equal(found["similarity"], CONFIRMED)).to_batches()
+            offsets = lines.offsets.to_numpy()
+            words, bounds = word_hashes(lines.flatten(), NO_WORD)
+            found = find_passages(words, bounds[offsets - offsets[0]])
+            if not found:
+                continue
+            texts = passage_features(words, [(first, last) for _, first, last, _, _ in found])
+            scores = np.stack([logit(m.predict(texts)) for m in models]) - unknown
+            best: dict[tuple[int, int], tuple[float, float]] = {}
+            for i, (family, _, _, telling, share) in enumerate(found):
+                if scores[family, i] > 0:
+                    place = int(np.searchsorted(bounds, telling, "right")) - 1, family
+                    best[place] = max(best.get(place, (0.0, 0.0)), (share, float(1 / (1 + np.exp(-scores[family, i])))))
+            line, family = np.array(sorted(best), np.int64).reshape(-1, 2).T
+            row = np.searchsorted(offsets - offsets[0], line, "right") - 1
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").take(pa.array(row)),
+                pa.array(line - (offsets - offsets[0])[row], pa.int32()),
+                pa.array([FAMILIES[k] for k in family], pa.string()),
+                pa.array([best[place][1] for place in sorted(best)], pa.float64()),
+                pa.array([best[place][0] for place in sorted(best)], pa.float64()),
+            ], ["doc_id", "paragraph", "family", "probability", "similarity"])
 
     return docs.mapInArrow(scan, FOUND)

@@ -160,6 +160,34 @@ def test_licence_notices_are_found(spark, docs, empty):
     assert license_scan.scan_licenses(docs).count() == 0 == license_scan.scan_licenses(empty).count()
 
 
+#: The usual texts, wrapped as in licence files.
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "GPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "LGPL": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above""",
+    "MPL": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this""",
+}
+
+
+def test_wrapped_licence_texts_are_found(spark):
+    texts = [f"{' '.join(prose(i, 50))}\n\n{text}\n\n{' '.join(prose(50 + i, 50))}" for i, text in enumerate(WRAPPED.values())]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.family) for r in license_scan.scan_licenses(rows).collect()) == list(enumerate(WRAPPED))
+
+
 def test_near_duplicates_equal_brute_force(docs, texts, empty):
     sets = {}
     for i, text in texts:
