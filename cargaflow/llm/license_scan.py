@@ -1,8 +1,8 @@
 """Licence notices in documents: which line begins a notice of which licence family.
 
 Notices are searched in the whole text, across line ends, as passages that hold most of a notice's words and word
-pairs. A logistic regression for each family then reads the passage. It is trained on the notices below, varied,
-against paragraphs of the corpus. How sure it must be is set on held-out paragraphs, so that text of no known
+pairs. A logistic regression for each family then reads the passage. It is trained on the family's notices below,
+varied, against paragraphs of the corpus but not against other families, as a passage may name several. How sure it must be is set on held-out paragraphs, so that text of no known
 family stays unknown.
 """
 
@@ -27,8 +27,8 @@ from cargaflow.session import ship_package
 #: Usual notices of each licence family.
 NOTICES = {
     "AGPL": ["licensed under the GNU Affero General Public License, version 3", "GNU Affero General Public License as published by the Free Software Foundation"],
-    "Apache": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
-    "BSD": ["released under the BSD 3-Clause License", "licensed under the BSD 2-Clause License",
+    "Apache": ["Licensed under the Apache License, Version 2.0", "licensed under Apache license", "SPDX-License-Identifier: Apache-2.0"],
+    "BSD": ["released under the BSD 3-Clause License", "licensed under the BSD 2-Clause License", "licensed under BSD license",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "CC BY": ["licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License",
               "licensed under CC BY 3.0", "licensed under a Creative Commons Attribution 3.0 Unported License"],
@@ -36,13 +36,15 @@ NOTICES = {
     "CC BY-SA": ["licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0": ["released under CC0 1.0", "dedicated to the public domain under the CC0 1.0 Universal dedication"],
     "GPL": ["licensed under the GNU General Public License, version 3", "GNU General Public License as published by the Free Software Foundation", "SPDX-License-Identifier: GPL-3.0"],
-    "ISC": ["released under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "ISC": ["released under the ISC License", "licensed under ISC license", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "LGPL": ["licensed under the GNU Lesser General Public License, version 3", "GNU Lesser General Public License as published by the Free Software Foundation"],
-    "MIT": ["Released under the MIT License", "SPDX-License-Identifier: MIT",
+    "MIT": ["Released under the MIT License", "licensed under MIT license", "licensed under MIT or ...", "licensed under ... or MIT", "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "MPL": ["subject to the terms of the Mozilla Public License, v. 2.0", "licensed under the Mozilla Public License, version 2.0"],
 }
 FAMILIES = list(NOTICES)
+#: Names that are usual words elsewhere ("mit" is German for "with") and tell a family only beside a notice's next word.
+USUAL_WORDS = ["mit"]
 #: Documents whose paragraphs stand for text without a licence in training, at most.
 CORPUS_DOCS = 500
 #: Varied copies of each notice for training.
@@ -102,7 +104,8 @@ def known_notices() -> Notices:
     holds = np.array([[f in notice for f in features.tolist()] for _, notice in sets])
     others = np.array([holds[family != k].any(axis=0) for k in family])
     words = np.diff(word_hashes(pa.array([notice for own in NOTICES.values() for notice in own]), NO_WORD)[1])
-    return Notices(features, family, words, holds, holds & ~others)
+    usual = np.isin(features, word_hashes(pa.array(USUAL_WORDS), NO_WORD)[0])
+    return Notices(features, family, words, holds, holds & ~others & ~usual)
 
 
 def passages(hits: list[tuple[int, int, int]], size: int, reach: int, telling: set[int]) -> Iterator[tuple[int, int, int, float]]:
@@ -123,9 +126,12 @@ def passages(hits: list[tuple[int, int, int]], size: int, reach: int, telling: s
         at += 1
         if len(held) < CONFIRMED * size or not telling & held.keys():
             continue
-        while at < len(hits) and hits[at][2] not in held and hits[at][1] - reach < hits[low][0]:
-            held[hits[at][2]] += 1
-            at += 1
+        ahead = at  # the rest of the notice, until a pair comes again
+        while ahead < len(hits) and hits[ahead][1] - reach < hits[low][0] and (hits[ahead][0] == hits[ahead][1] or hits[ahead][2] not in held):
+            ahead += 1
+            if hits[ahead - 1][2] not in held:
+                held[hits[ahead - 1][2]] += 1
+                at = ahead
         yield min(h[0] for h in hits[low:at]), hits[at - 1][1], min(h[0] for h in hits[low:at] if h[2] in telling), len(held) / size
         held.clear()
         low = at
@@ -179,8 +185,8 @@ def varied_notices(fillers: list[str]) -> tuple[list[str], np.ndarray]:
     return texts, np.array(families)
 
 
-def train(corpus: list[str]) -> tuple[list[Model], float]:
-    """A model for each family, and the score above which a paragraph is no longer unknown.
+def train(corpus: list[str]) -> tuple[list[Model], np.ndarray]:
+    """A model for each family, and its score above which a paragraph is no longer unknown.
 
     Half of the paragraphs train the models; the score is set on the other half, between text of the corpus
     (all but one in a thousand stay below) and the notices.
@@ -191,11 +197,14 @@ def train(corpus: list[str]) -> tuple[list[Model], float]:
     texts = paragraph_features(pa.array([*notices, *plain], pa.string()))
     family = np.r_[family, np.full(len(plain), -1)]
     half = np.arange(len(family)) % 2 == 0
-    models = [fit(texts.take(half), (family[half] == k).astype(float), evidence=0.5, common=0.5) for k in range(len(FAMILIES))]
-    best = np.max([logit(m.predict(texts.take(~half))) for m in models], axis=0)
-    known = family[~half] >= 0
-    below, above = np.quantile(best[~known], 0.999) if (~known).any() else -2.0, np.quantile(best[known], 0.02)
-    return models, float((below + above) / 2) if below < above else float(below)
+    models, unknown = [], []
+    for k in range(len(FAMILIES)):
+        own = (family == k) | (family < 0)
+        models.append(fit(texts.take(half & own), (family[half & own] == k).astype(float), evidence=0.5, common=1.0))
+        scores, known = logit(models[k].predict(texts.take(~half & own))), family[~half & own] == k
+        below, above = np.quantile(scores[~known], 0.999) if (~known).any() else -2.0, np.quantile(scores[known], 0.02)
+        unknown.append(min((below + above) / 2, above))
+    return models, np.array(unknown)
 
 
 def logit(p: np.ndarray) -> np.ndarray:
@@ -225,10 +234,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             if not found:
                 continue
             texts = passage_features(words, [(first, last) for _, first, last, _, _ in found])
-            scores = np.stack([logit(m.predict(texts)) for m in models]) - unknown
+            scores = np.stack([logit(m.predict(texts)) for m in models]) - unknown[:, None]
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for i, (family, _, _, telling, share) in enumerate(found):
-                if scores[family, i] > 0:
+                if scores[family, i] >= 0:
                     place = int(np.searchsorted(bounds, telling, "right")) - 1, family
                     best[place] = max(best.get(place, (0.0, 0.0)), (share, float(1 / (1 + np.exp(-scores[family, i])))))
             line, family = np.array(sorted(best), np.int64).reshape(-1, 2).T

@@ -188,6 +188,22 @@ def test_wrapped_licence_texts_are_found(spark):
     assert sorted((r.doc_id, r.family) for r in license_scan.scan_licenses(rows).collect()) == list(enumerate(WRAPPED))
 
 
+def test_every_licence_of_a_line_is_found(spark):
+    both = "Licensed under the MIT License or the Apache License, Version 2.0."
+    either = "Licensed under either of Apache License, Version 2.0 or MIT license at your option."
+    short = "Licensed under Apache-2.0 OR MIT."
+    german = "Licensed under the Apache License, Version 2.0.\nEine Lizenz mit der license."
+    again = "Released under the MIT License.\nReleased under the MIT License."
+    siblings = "Licensed under the GNU General Public License, version 3, the GNU Lesser General Public License, version 3, or the GNU Affero General Public License, version 3."
+    shared = "Text is licensed under CC BY 4.0, code is licensed under CC BY-NC 4.0 and pictures are licensed under CC BY-SA 4.0."
+    unbroken = " ".join([*prose(1, 400), WRAPPED["MIT"], *prose(2, 400), WRAPPED["GPL"], *prose(3, 400), WRAPPED["MPL"], *prose(4, 400)]).replace("\n", " ")
+    expected = {both: ["Apache", "MIT"], either: ["Apache", "MIT"], short: ["Apache", "MIT"], german: ["Apache"], again: ["MIT", "MIT"], siblings: ["AGPL", "GPL", "LGPL"], shared: ["CC BY", "CC BY-NC", "CC BY-SA"], unbroken: ["GPL", "MIT", "MPL"]}
+    plain = [(100 + i, " ".join(prose(100 + i, 50))) for i in range(50)]
+    rows = spark.createDataFrame([*enumerate(expected), *plain], "doc_id long, text string")
+    found = sorted((r.doc_id, r.family) for r in license_scan.scan_licenses(rows).collect())
+    assert found == [(i, family) for i, families in enumerate(expected.values()) for family in families]
+
+
 def test_near_duplicates_equal_brute_force(docs, texts, empty):
     sets = {}
     for i, text in texts:
