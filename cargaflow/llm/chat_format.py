@@ -48,6 +48,11 @@ LAYOUTS = [
 ]
 #: Other names of the roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
+#: Characters of a record up to which its field names are read from the record as it is. A variant holds no text of
+#: over 20 million characters and no record of over 128 MB; longer records are read with their texts left out.
+VARIANT_CHARS = 16_000_000
+#: A text in JSON. Possessive, as Java's other repetitions fill the stack on long texts.
+JSON_TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 
 def field_names(record: Column) -> Column:
@@ -58,14 +63,30 @@ def field_names(record: Column) -> Column:
     return names
 
 
+def without_texts(record: Column) -> Column:
+    """The JSON with every text empty and all field names kept."""
+    name, text = rf'("{JSON_TEXT}"\s*+:\s*+)?+', rf'(?:("){JSON_TEXT}(")|(?=[^"]))'
+    return F.regexp_replace(record, f"(?s){name}{text}", "$1$2$3")
+
+
+def record_schema() -> str:
+    """Every field that a layout reads, and the record itself if it is broken."""
+    lists: dict[str, set[str]] = {}
+    for layout in LAYOUTS:
+        if layout.messages:
+            lists.setdefault(layout.messages, set()).update((layout.role, layout.text))
+    texts = sorted({field for layout in LAYOUTS for _, fields in layout.turns for field in fields})
+    messages = [f"`{name}` array<struct<{', '.join(f'`{f}`: string' for f in sorted(fields))}>>" for name, fields in lists.items()]
+    return ", ".join([*messages, *(f"`{name}` string" for name in texts), "`__broken` string"])
+
+
 def canonical_turns(record: Column, layout: Layout) -> Column:
-    """The record's turns as a list of ``role`` and ``text``, null texts and roles as empty ones."""
+    """The parsed record's turns as a list of ``role`` and ``text``, null texts and roles as empty ones."""
     turn = lambda role, text: F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
     if layout.messages:
-        found = F.variant_get(record, f"$.{layout.messages}", f"array<struct<`{layout.role}`: string, `{layout.text}`: string>>")
         role = lambda m: F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair]), m[layout.role]), m[layout.role])
-        return F.transform(found, lambda m: turn(role(m), m[layout.text]))
-    text = lambda fields: F.concat_ws("\n", *(F.nullif(F.variant_get(record, f"$.{f}", "string"), F.lit("")) for f in fields))
+        return F.transform(record[layout.messages], lambda m: turn(role(m), m[layout.text]))
+    text = lambda fields: F.concat_ws("\n", *(F.nullif(record[f], F.lit("")) for f in fields))
     return F.array(*(turn(F.lit(role), text(fields)) for role, fields in layout.turns))
 
 
@@ -75,12 +96,13 @@ def read_turns(records: DataFrame) -> DataFrame:
     Replaces a column of that name; others stay. Null records, broken JSON and records of an unknown layout have
     null turns. A list of no messages has no field names to tell it by and is unknown too.
     """
-    parsed = records.withColumn("__record", F.try_parse_json("record"))
-    parsed = parsed.withColumn("__layout", F.xxhash64(field_names(F.col("__record"))))
+    short = F.when(F.char_length("record") > VARIANT_CHARS, without_texts(F.col("record"))).otherwise(F.col("record"))
+    whole = F.from_json("record", record_schema(), {"maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": "__broken"})
+    parsed = records.withColumns({"__layout": F.xxhash64(field_names(F.try_parse_json(short))), "__record": whole})
     turns = F.lit(None).cast("array<struct<role: string, text: string>>")
     for layout in LAYOUTS:
         turns = F.when(F.col("__layout") == F.xxhash64(F.lit(layout.fields)), canonical_turns(F.col("__record"), layout)).otherwise(turns)
-    return parsed.withColumn("turns", turns).drop("__record", "__layout")
+    return parsed.withColumn("turns", F.when(F.col("__record.__broken").isNull(), turns)).drop("__record", "__layout")
 
 
 def records_of_rows(rows: DataFrame) -> DataFrame:

@@ -242,6 +242,21 @@ def test_conversations_come_back_from_the_format(spark):
     assert {i: r.learnt for i, r in found.items() if r.learnt} == {2: "yes", 3: "3", 7: tricky}
 
 
+def test_very_long_conversations_stay_whole(spark):
+    long = F.concat(F.lit('say "a": \\'), F.repeat(F.col("id").cast("string"), 20_100_000))
+    one = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("user").alias("role"), long.alias("text"))
+    records = chat_format.records_of_rows(one)
+    other = spark.range(1).select(F.lit(3).alias("conv_id"), F.to_json(F.struct(long.alias("colour"))).alias("record"))
+    read = chat_format.read_turns(records.union(other)).select("conv_id", F.transform("turns", lambda t: F.char_length(t["text"])).alias("chars"))
+    assert {r.conv_id: r.chars for r in read.collect()} == {1: [20_100_010], 3: None}
+
+
+def test_without_texts_keeps_names(spark):
+    record = r'{"a" : "b\"c\\", "m": [{"role": "x:", "n": 1.5}, {"role": null}], "l": [": ", "\"k\": "], ":": {}, "e": ""}'
+    short = spark.createDataFrame([(record,)], "record string").select(chat_format.without_texts(F.col("record"))).first()[0]
+    assert short == '{"a" : "", "m": [{"role": "", "n": 1.5}, {"role": null}], "l": ["", ""], ":": {}, "e": ""}'
+
+
 def test_fingerprints_follow_edits(docs):
     text, other = " ".join(prose(5, 800)), " ".join(prose(6, 800))
     mark = fingerprints.fingerprint
