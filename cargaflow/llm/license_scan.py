@@ -2,7 +2,7 @@
 
 Notices are searched in the whole text, across line ends, as passages that hold most of a notice's words and word
 pairs. A logistic regression for each family then reads the passage. It is trained on the family's notices below,
-varied, against paragraphs of the corpus but not against other families, as a passage may name several. How sure it must be is set on held-out paragraphs, so that text of no known
+varied, against passages of the corpus but not against other families, as a passage may name several. How sure it must be is set on held-out passages, so that text of no known
 family stays unknown.
 """
 
@@ -45,8 +45,11 @@ NOTICES = {
 FAMILIES = list(NOTICES)
 #: Names that are usual words elsewhere ("mit" is German for "with") and tell a family only beside a notice's next word.
 USUAL_WORDS = ["mit"]
-#: Documents whose paragraphs stand for text without a licence in training, at most.
+#: Documents whose text stands for text without a licence in training, at most.
 CORPUS_DOCS = 500
+#: Passages drawn from all of their text, at most, and the words in each, about as many as in those that are rated.
+CORPUS_PASSAGES = 4_000
+PASSAGE_WORDS = 40
 #: Varied copies of each notice for training.
 COPIES = 24
 #: Share of a notice's words and pairs that a passage must hold.
@@ -186,9 +189,9 @@ def varied_notices(fillers: list[str]) -> tuple[list[str], np.ndarray]:
 
 
 def train(corpus: list[str]) -> tuple[list[Model], np.ndarray]:
-    """A model for each family, and its score above which a paragraph is no longer unknown.
+    """A model for each family, and its score above which a passage is no longer unknown.
 
-    Half of the paragraphs train the models; the score is set on the other half, between text of the corpus
+    Half of the passages train the models; the score is set on the other half, between text of the corpus
     (all but one in a thousand stay below) and the notices.
     """
     own = feature_sets(pa.array(corpus, pa.string()))
@@ -211,6 +214,15 @@ def logit(p: np.ndarray) -> np.ndarray:
     return np.log(p) - np.log1p(-np.minimum(p, 1 - 1e-12))
 
 
+def corpus_passages(docs: DataFrame) -> DataFrame:
+    """Passages ``p`` from any place in the texts of some documents, both drawn by hash."""
+    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(CORPUS_DOCS)
+    words = docs.join(F.broadcast(ids), "doc_id").where("trim(text) <> ''").select(F.split("text", r"\s+").alias("words"))
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(PASSAGE_WORDS))
+    passages = words.select(F.explode(F.transform(starts, lambda i: F.array_join(F.slice("words", i, PASSAGE_WORDS), " "))).alias("p"))
+    return passages.distinct().orderBy(F.xxhash64("p"), "p").limit(CORPUS_PASSAGES)
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Every licence notice of a known family, also one that is wrapped over several lines.
 
@@ -221,9 +233,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(CORPUS_DOCS)
-    corpus = docs.join(F.broadcast(ids), "doc_id").select(F.explode(F.slice(F.split("text", "\n"), 1, 20)).alias("p")).where("p <> ''")
-    models, unknown = train(sorted({r.p[:1000] for r in corpus.collect()}))
+    models, unknown = train(sorted(r.p for r in corpus_passages(docs).collect()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -204,6 +204,13 @@ def test_every_licence_of_a_line_is_found(spark):
     assert found == [(i, family) for i, families in enumerate(expected.values()) for family in families]
 
 
+def test_licence_models_see_text_from_every_place(spark):
+    words = prose(7, 2000)
+    text = "\n".join([*words[:100], " ".join(words[100:])])
+    passages = license_scan.corpus_passages(spark.createDataFrame([(1, text), (2, None), (3, " \n")], "doc_id long, text string")).collect()
+    assert sorted(w for r in passages for w in r.p.split()) == sorted(words)
+
+
 def test_near_duplicates_equal_brute_force(docs, texts, empty):
     sets = {}
     for i, text in texts:
