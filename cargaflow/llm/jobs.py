@@ -8,12 +8,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cargaflow.llm.collocations import find_collocations
+from cargaflow.llm.language import identify_languages, train
 from cargaflow.llm.license_scan import scan_licenses
 from cargaflow.llm.line_dedup import drop_common_lines, line_report
 from cargaflow.llm.ngram_join import near_duplicates
 from cargaflow.llm.packing import pack_documents
 from cargaflow.llm.quality import rate_documents
+from cargaflow.llm.resampling import resample
 from cargaflow.llm.token_counts import length_histogram, limit_table
 from cargaflow.llm.toxicity import rate_toxicity
 from cargaflow.llm.word_bpe import encode_documents
@@ -67,3 +71,21 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the tenth of the documents drawn by it."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them by a checksum of ``doc_id``."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = table(spark, folder, "documents").withColumn("held_out", held_out)
+    models = train(docs.where("not held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), models).drop("text")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best."""
+    return find_collocations(table(spark, folder, "documents"))
