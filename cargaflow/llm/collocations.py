@@ -11,6 +11,7 @@ Counts are exact. Tasks test phrases against bit maps of a fixed size, which let
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ LONGEST = 4
 SCALE = 2_000_000
 #: A-Z become a-z, tabs spaces, and what ends a piece of text a line break.
 PIECES = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 * (65 <= b <= 90) for b in range(256))
+SPACES = re.compile(rb"  +")
 #: Bits of a filter; 4 MB.
 FILTER_BITS = 1 << 25
 #: Words that are looked at together.
@@ -37,8 +39,9 @@ class Words:
     """Hashed words of a run of texts, and the phrases that they form."""
 
     def __init__(self, texts: list[bytes | None], languages: list[str]) -> None:
-        self.data = b"\n".join(text or b"" for text in texts).translate(PIECES)
-        ends = np.cumsum([len(text or b"") + 1 for text in texts], dtype=np.int64)
+        texts = [SPACES.sub(b" ", (text or b"").translate(PIECES)) for text in texts]
+        self.data = b"\n".join(texts)
+        ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
         data = np.frombuffer(self.data, np.uint8)
         inside = np.r_[False, (data != 32) & (data != 10), False]
         self.starts, self.stops = np.flatnonzero(inside[1:-1] & ~inside[:-2]), np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
@@ -60,8 +63,9 @@ class Words:
             total = total + self.hashes[k : k + n] * PLACES[k]
         return mixed(total)
 
-    def text(self, first: int, length: int) -> bytes:
-        return b" ".join([self.data[a:b] for a, b in zip(self.starts[first : first + length], self.stops[first : first + length])])
+    def texts(self, first: np.ndarray, length: int) -> list[bytes]:
+        """The phrases of ``length`` words that begin at the words ``first``."""
+        return [self.data[a:b] for a, b in zip(self.starts[first].tolist(), self.stops[first + length - 1].tolist())]
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -106,7 +110,7 @@ def count_phrases(texts: DataFrame, length: int, least: int, allowed: list[tuple
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 16 << 20):
+        for batch in text_slices(batches):
             words = Words(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("lang").to_pylist())
             n = max(0, len(words.starts) - length + 1)
             own = words.piece[:n] == words.piece[length - 1 :]
@@ -116,8 +120,7 @@ def count_phrases(texts: DataFrame, length: int, least: int, allowed: list[tuple
             own = np.flatnonzero(own)
             _, first, counts = np.unique(words.phrases(length)[own], return_index=True, return_counts=True)
             first = own[first]
-            found = [words.text(i, length) for i in first.tolist()]
-            languages = words.languages[words.language[first]].tolist()
+            found, languages = words.texts(first, length), words.languages[words.language[first]].tolist()
             if length == 1:
                 found, languages = found + [b""] * len(words.languages), languages + words.languages.tolist()
                 counts = np.r_[counts, np.bincount(words.language, minlength=len(words.languages))]
