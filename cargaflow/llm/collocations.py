@@ -23,15 +23,16 @@ from cargaflow.llm.shingles import BYTES, FACTOR, PLACES, mixed, powers
 from cargaflow.llm.word_bpe import text_slices
 from cargaflow.session import checkpoint_root, ship_package
 
-LONGEST = 4
 SCALE = 2_000_000
 #: A-Z become a-z, tabs spaces, and what ends a piece of text a line break.
 PIECES = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 * (65 <= b <= 90) for b in range(256))
 SPACES = re.compile(rb"  +")
+#: Pairs grown at first for each phrase asked for, and times as many in each further round, since a pass over the texts costs more.
+WIDER = 8
 #: Bits of a filter; 4 MB.
 FILTER_BITS = 1 << 25
-#: Words that are looked at together.
-AT_ONCE = 1 << 19
+#: Words that are hashed together.
+AT_ONCE = 1 << 16
 COUNTED = "lang string, phrase string, a long"
 
 
@@ -189,7 +190,7 @@ def find_collocations(docs: DataFrame, top: int = 2_000, least: int = 30, percen
     often = phrase_filter(counts[1], 1)
     counts[2] = count_phrases(texts, 2, least, [(often, often)])
     pairs = with_scores(counts[2], counts, 2).checkpoint()
-    often, reach, found = phrase_filter(counts[2], 2), 2 * top, []
+    often, reach, found = phrase_filter(counts[2], 2), WIDER * top, []
     while not pairs.isEmpty():
         bound = F.broadcast(thresholds(pairs, reach).checkpoint())  # one row for each language
         scored = {2: pairs.join(bound, "lang")}
@@ -204,7 +205,7 @@ def find_collocations(docs: DataFrame, top: int = 2_000, least: int = 30, percen
         settled = kept.groupBy("lang").agg(F.count("*").alias("kept")).join(bound, "lang", "right").where((F.col("kept") >= top) | (F.col("least") == 0)).select("lang")
         found.append(kept.join(F.broadcast(settled), "lang", "left_semi"))
         pairs = pairs.join(F.broadcast(settled), "lang", "left_anti").checkpoint()
-        reach *= 4
+        reach *= WIDER
     if not found:
         return spark.createDataFrame([], "lang string, rank long, phrase string, a long, l long, r long, n long, score long")
     whole = found[0]
