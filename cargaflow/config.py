@@ -81,6 +81,9 @@ STARKEN_UNKNOWN = "No se detectó estado claro."
 ERROR_PREFIX = "Error: "
 ERROR_PREFIX_BROWSER = "Error Selenium: "
 
+# Tracking page of a carrier (lower case, "-" for spaces) and key.
+TRACKING_URL = "https://seguimiento.example/%s/%s"
+
 CRUZ_MANUAL = "Requiere consulta manual"
 UNDEFINED_STATUS = "Sin definir"
 

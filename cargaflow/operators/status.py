@@ -24,12 +24,14 @@ from cargaflow.sources.pages import page_features
 # ---------------------------------------------------------------- latest pages
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """One row per (carrier, tracking_number): greatest fetched_at, then greatest response_id."""
-    newest = F.max(F.struct("fetched_at", "response_id", "html", "error", "attempts"))
-    return (pages.groupBy("carrier", "tracking_number").agg(newest.alias("_p"))
-                 .select(F.col("_p.response_id").alias("response_id"), "carrier", "tracking_number",
-                         F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.html").alias("html"),
-                         F.col("_p.error").alias("error"), F.col("_p.attempts").alias("attempts")))
+    """One row per (carrier, tracking_number): greatest fetched_at, then greatest response_id.
+
+    ``pages`` may come without ``html``, for jobs that need only a lookup's outcome.
+    """
+    keys = ("carrier", "tracking_number")
+    newest = F.max(F.struct("fetched_at", "response_id", *(c for c in ("html", "error", "attempts") if c in pages.columns)))
+    return (pages.groupBy(*keys).agg(newest.alias("_p"))
+                 .select(*(F.col(c) if c in keys else F.col(f"_p.{c}").alias(c) for c in pages.columns)))
 
 
 def features_of(latest: DataFrame) -> DataFrame:
@@ -145,8 +147,10 @@ def newest_statuses(pages: DataFrame, rule: Column | None = None, line_split: Ca
     status = (F.when(F.col("error").isNotNull(), error_status(car, F.col("error")))
                .when(car == C.CRUZ, newest_event(F.col("tables"), line_split))
                .otherwise(page_rule() if rule is None else rule))
-    newest = F.max(F.struct("fetched_at", "response_id", status.alias("status")))
-    return parsed.groupBy("carrier", "tracking_number").agg(newest.alias("_p")).select(
+    # As a list of one, because the optimizer would move a plain expression above the aggregate's sort, pages and all.
+    short = parsed.select("carrier", "tracking_number", "fetched_at", "response_id", F.explode_outer(F.array(status)).alias("status"))
+    newest = F.max(F.struct("fetched_at", "response_id", "status"))
+    return short.groupBy("carrier", "tracking_number").agg(newest.alias("_p")).select(
         "carrier", "tracking_number", F.col("_p.status").alias("status"))
 
 

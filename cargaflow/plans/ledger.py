@@ -74,27 +74,30 @@ SELECT carrier, tracking_number, consignee, company, reference, '' AS status,
 FROM ({NEW_SHIPMENTS_SQL})"""
 
 
-def intake(spark: SparkSession, folder: str, stored: DataFrame, out_root: str) -> DataFrame:
+def store_ledger(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """``rows`` written as the next version of the ledger in ``root``, and read back."""
+    version = snapshots.write_next(L.ledger_rows_out(rows), f"{root}/ledger")
+    return snapshots.read_version(spark, f"{root}/ledger", version, LEDGER_OUT)
+
+
+def intake(spark: SparkSession, routed: DataFrame, grid: DataFrame, stored: DataFrame, out_root: str) -> DataFrame:
     """Extract, keep unseen keys, append with a new batch id and persist; reports go beside it.
 
-    Writes ``out_root/ledger`` (a new snapshot version) and, for this run alone,
+    Takes the routed files and their decoded rows. Writes the next version of each of ``out_root/ledger``,
     ``extracted``, ``rejected`` and ``file_counts``; returns the appended ledger read back.
     """
-    g = PM.grid(spark, folder)
-    routed = PM.routed(spark, folder)
     # Taken once and stored on the shared file system; the report and the key check read it there.
-    M.extract_shipments(g).write.mode("overwrite").parquet(f"{out_root}/extracted")
-    extracted = spark.read.parquet(f"{out_root}/extracted")
-    M.rejected_files(routed, g).write.mode("overwrite").parquet(f"{out_root}/rejected")
-    M.file_counts(routed, extracted).write.mode("overwrite").parquet(f"{out_root}/file_counts")
-    appended = L.append_ledger(stored, L.new_shipments(extracted, stored), L.next_batch_id(stored))
-    version = snapshots.write_next(appended, f"{out_root}/ledger")
-    return snapshots.read_version(spark, f"{out_root}/ledger", version, LEDGER_OUT)
+    version = snapshots.write_next(M.extract_shipments(grid), f"{out_root}/extracted")
+    extracted = spark.read.parquet(snapshots.version_path(f"{out_root}/extracted", version))
+    snapshots.write_next(M.rejected_files(routed, grid), f"{out_root}/rejected")
+    snapshots.write_next(M.file_counts(routed, extracted), f"{out_root}/file_counts")
+    return store_ledger(spark, L.append_ledger(stored, L.new_shipments(extracted, stored), L.next_batch_id(stored)), out_root)
 
 
 def ledger_intake_run(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The appended ledger of one intake run, written as a new snapshot version."""
-    return intake(spark, folder, newest_ledger(spark, folder, state), state or run_folder(spark, "ledger_intake"))
+    return intake(spark, PM.routed(spark, folder), PM.grid(spark, folder), newest_ledger(spark, folder, state),
+                  state or run_folder(spark, "ledger_intake"))
 
 
 LEDGER_INTAKE_RUN_SQL = LEDGER_APPEND_SQL

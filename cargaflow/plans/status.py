@@ -13,8 +13,8 @@ from cargaflow import config as C
 from cargaflow.operators import legacy as V
 from cargaflow.operators import status as S
 from cargaflow.operators.ledger import canonical_carrier
-from cargaflow.plans.ledger import canonical_carrier_sql, ledger
-from cargaflow.schemas import SHIPMENT_LEDGER
+from cargaflow.plans.ledger import canonical_carrier_sql, ledger, newest_ledger, store_ledger
+from cargaflow.schemas import TRACKING_PAGES
 from cargaflow.session import run_folder
 from cargaflow.sinks import snapshots
 from cargaflow.sources.pages import page_features
@@ -79,7 +79,7 @@ def timeline_span(spark: SparkSession, folder: str) -> DataFrame:
 
 def failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose latest lookup failed, with the status text the ledger receives."""
-    return S.failed_lookups(latest(spark, folder))
+    return S.failed_lookups(S.latest_pages(pages(spark, folder).drop("html")))
 
 
 FAILED_LOOKUPS_SQL = f"""
@@ -117,11 +117,19 @@ REFRESH_COLUMNS = ("row_no", "carrier", "tracking_number", "consignee", "company
 
 
 def status_refresh_run(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """The refreshed ledger, written as a new snapshot version and read back."""
-    refreshed = _refreshed(spark, folder)
-    root = f"{state or run_folder(spark, 'status_refresh')}/refreshed_ledger"
-    version = snapshots.write_next(refreshed.select(*SHIPMENT_LEDGER.fieldNames()), root)
-    return snapshots.read_version(spark, root, version, SHIPMENT_LEDGER).select(*REFRESH_COLUMNS)
+    """The refreshed ledger, written as the next version of the ledger and read back.
+
+    With a ``state`` folder the run continues from the ledger, and from the looked-up pages, that earlier runs left there.
+    """
+    root = state or run_folder(spark, "status_refresh")
+    refreshed = S.refresh_status(newest_ledger(spark, folder, state), S.newest_statuses(all_pages(spark, folder, state)))
+    return store_ledger(spark, refreshed, root).withColumnRenamed("ledger_row_no", "row_no").select(*REFRESH_COLUMNS)
+
+
+def all_pages(spark: SparkSession, folder: str, state: str | None) -> DataFrame:
+    """The stored tracking pages, and those that runs with this ``state`` folder looked up."""
+    stored = pages(spark, folder)
+    return stored.unionByName(snapshots.read_versions(spark, f"{state}/pages", TRACKING_PAGES)) if state else stored
 
 
 def status_counts_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +194,7 @@ def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``carrier, n_keys, n_failed, n_ok, max_attempts, retried`` (keys whose
     newest fetch took more than one attempt).
     """
-    lp = latest(spark, folder)
+    lp = S.latest_pages(pages(spark, folder).drop("html"))
     failed = F.col("error").isNotNull()
     return (lp.groupBy("carrier")
               .agg(F.count(F.lit(1)).alias("n_keys"),

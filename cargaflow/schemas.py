@@ -29,6 +29,13 @@ STOCK_ROWS = struct(("row_no", L), ("code", S), ("product", S), ("stock", D), ("
                     ("projected_stock", D), ("has_formula", B), ("batch_id", L))
 SHEET_REQUESTS = struct(("request_id", L), ("name", S), ("user_mail", S), ("requested_at", TS))
 
+# Raw files waiting to be read, and recorded answers of the carriers' sites.
+MANIFEST_INBOX = struct(("file_id", L), ("path", S), ("file_name", S), ("modified_at", TS),
+                        ("content", T.BinaryType()))
+PURCHASE_WORKBOOKS = struct(("file_id", L), ("path", S), ("file_name", S), ("created_at", TS),
+                            ("content", T.BinaryType()))
+SITE_RESPONSES = struct(("url", S), ("attempt_no", I), ("http_status", I), ("body", S))
+
 TABLES = {
     "manifest_files": MANIFEST_FILES,
     "manifest_cells": MANIFEST_CELLS,
@@ -38,6 +45,9 @@ TABLES = {
     "purchase_rows": PURCHASE_ROWS,
     "stock_rows": STOCK_ROWS,
     "sheet_requests": SHEET_REQUESTS,
+    "manifest_inbox": MANIFEST_INBOX,
+    "purchase_workbooks": PURCHASE_WORKBOOKS,
+    "site_responses": SITE_RESPONSES,
 }
 
 # Extracted shipment rows, in ledger field order plus their source position.

@@ -7,10 +7,9 @@ never has to be held as one output batch. Decoding is the only Python step;
 everything after it is native. A file that cannot be decoded gives one row
 carrying ``decode_error`` instead of failing the job.
 
-PDF manifests need a table extractor. ``pdfplumber`` is used when it is
-installed; otherwise callers pass their own (``pdf_tables``), a function from
-the file's bytes to its pages, each a list of rows or None when the page has
-no table. Binary ``.xls`` workbooks likewise need a caller's ``xls_rows``
+Ruled tables in PDF manifests are read by ``sources.pdf``. For other PDF files
+callers pass their own extractor (``pdf_tables``), a function from the file's
+bytes to its pages, each a list of rows or None when the page has no table. Binary ``.xls`` workbooks likewise need a caller's ``xls_rows``
 decoder; a ``.xls`` name holding an XLSX package is read as XLSX.
 """
 
@@ -26,7 +25,7 @@ from pyspark.sql import types as T
 
 from cargaflow.schemas import MANIFEST_CELLS
 from cargaflow.session import ship_package
-from cargaflow.sources import xlsx
+from cargaflow.sources import pdf, xlsx
 
 #: Rows emitted per Arrow batch by the decoders.
 BATCH_ROWS = 4096
@@ -68,12 +67,18 @@ def scan_files(spark: SparkSession, folder: str, glob: str | None = None, recurs
 
 
 def _default_pdf_tables(content: bytes):
+    """Ruled tables by this package's reader; what it can't read goes to ``pdfplumber``, if that is installed."""
     try:
-        import pdfplumber
-    except ImportError:
-        raise xlsx.WorkbookError("no PDF table extractor installed") from None
-    with pdfplumber.open(io.BytesIO(content)) as pdf:
-        return [page.extract_table() for page in pdf.pages]
+        return pdf.page_tables(content)
+    except pdf.PdfError:
+        try:
+            import pdfplumber
+        except ImportError:
+            pdfplumber = None
+        if pdfplumber is None or not content.startswith(b"%PDF-"):
+            raise
+    with pdfplumber.open(io.BytesIO(content)) as pages:
+        return [page.extract_table() for page in pages.pages]
 
 
 def _sheet_rows(content: bytes, is_xls: bool, xls_rows: XlsRows | None) -> Iterator[tuple[int, int, list]]:

@@ -3,8 +3,8 @@
 Only what the jobs need: the first worksheet as ordered rows of cell texts,
 and named tables as records keyed by heading. Shared and inline strings,
 sparse cells, rich-text runs and the ``_xHHHH_`` escapes of characters XML
-cannot carry are handled; numbers keep their stored text, except that whole
-numbers lose a trailing ``.0``; date serials stay numbers as text. Each
+cannot carry are handled; numbers keep their stored digits, without an exponent or a trailing
+``.0``; date serials stay numbers as text. Each
 function works on the bytes of one file and is called inside Spark tasks.
 """
 
@@ -15,6 +15,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 NS_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -127,6 +128,8 @@ def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
         return "TRUE" if text.strip() == "1" else "FALSE"
     if kind in ("str", "e"):
         return unescape(text)
+    if "E" in text.upper():
+        text = format(Decimal(text.strip()), "f")
     return text[: text.index(".")] if _WHOLE.match(text) else text
 
 

@@ -101,15 +101,9 @@ def test_decode_manifests_sheets_pdfs_and_broken_files(spark):
                    (2, 0, 0, None, True), (4, 0, 0, None, True)]
 
 
-def test_pdfs_without_an_extractor_are_reported(spark):
-    files = _files(spark, [("in/fedex.pdf", b"%PDF-1.4")])
-    err = SF.decode_manifests(files).first()["decode_error"]
-    try:
-        import importlib
-        importlib.import_module("pdfplumber")
-        assert err
-    except ImportError:
-        assert "no PDF table extractor" in err
+def test_unreadable_pdfs_are_reported(spark):
+    files = _files(spark, [("in/fedex.pdf", b"%PDF-1.4"), ("in/correos.pdf", b"")])
+    assert all(r.decode_error and r.cells is None for r in SF.decode_manifests(files).collect())
 
 
 def test_folder_decode_reads_one_level_only(spark, scratch):
