@@ -303,6 +303,32 @@ def batch_changes(existing: DataFrame, collapsed: DataFrame, run_date: _dt.date,
     return orders, inserted, formula
 
 
+def changes_per_file(stock: DataFrame, purchases: DataFrame, files: DataFrame, next_row_no: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What each of many files changes when they are applied in turn, from one keyed pass.
+
+    ``files`` has ``pos`` (place in order), ``file_id`` and ``run_date``; ``purchases`` the projected rows of those
+    files. Returns tables as ``batch_changes`` does, with the ``pos`` of the file that made each change. The stock
+    after a file is ``materialize`` of the inserted and formula rows up to it and its own orders. A code in many files
+    is collapsed to one row a file by a partial aggregate first.
+    """
+    collapsed = collapse_per_file(purchases).join(files, "file_id")
+    firsts = first_rows(stock).select("code", F.col("first_row_no").alias("row_no"))
+    first = F.min(F.struct("pos", "first_row_no", "product", "file_id"))
+    new = collapsed.join(firsts, "code", "left_anti").groupBy("code").agg(first.alias("at")).select("code", "at.*")
+    new = with_rank(new, ["pos", "first_row_no", "code"], "rank").withColumn("row_no", F.col("rank") + next_row_no)
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    inserted = new.select(
+        "pos", "row_no", "code", "product", F.lit(0.0).alias("stock"), text.alias("on_order"), text.alias("extra"),
+        F.lit(None).cast("date").alias("order_date"), number.alias("ordered_qty"), text.alias("arrival_date"),
+        number.alias("projected_stock"), F.lit(True).alias("has_formula"), F.col("file_id").alias("batch_id"))
+    rows = firsts.unionByName(new.select("code", "row_no"))
+    orders = collapsed.join(rows, "code").select(
+        "pos", "row_no", F.lit(C.ON_ORDER_MARK).alias("on_order"), F.col("run_date").alias("order_date"),
+        F.col("qty").alias("ordered_qty"), "arrival_date")
+    formula = orders.where(F.col("row_no") < next_row_no).groupBy("row_no").agg(F.min("pos").alias("pos"))
+    return orders, inserted, formula
+
+
 def materialize(seed: DataFrame, inserted: DataFrame, formula: DataFrame, orders: DataFrame) -> DataFrame:
     """The stock after a batch from its changes: every order cleared but the batch's own, rows
     inserted by any batch kept, and the live formula on every row any batch ordered."""

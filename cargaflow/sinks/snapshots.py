@@ -70,12 +70,17 @@ def write_snapshot(df: DataFrame, root: str, version: int) -> str:
     return target
 
 
+def next_version(spark: SparkSession, *roots: str) -> int:
+    """A version number that none of ``roots`` holds yet, not even unfinished, and greater than all it holds."""
+    return max((v for root in roots for v in _listed_versions(spark, root)), default=-1) + 1
+
+
 def write_next(df: DataFrame, root: str) -> int:
     """Write ``df`` as the version after the newest one at ``root``; returns its number.
 
     An unfinished version is never written over, so ``df`` may be computed from any version there.
     """
-    version = max(_listed_versions(df.sparkSession, root), default=-1) + 1
+    version = next_version(df.sparkSession, root)
     write_snapshot(df, root, version)
     return version
 

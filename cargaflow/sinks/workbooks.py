@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargaflow.session import ship_package
+from cargaflow.sinks.files import open_output
 from cargaflow.sinks.xlsx import workbook_bytes
 
 #: Rows per exported workbook (well under the worksheet limit, and small enough for one task).
@@ -31,16 +32,6 @@ BOOKS = T.StructType([
 ])
 
 
-def _open_output(path: str):
-    from pyarrow import fs
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-    parent = inner.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
-    return filesystem.open_output_stream(inner)
-
-
 def export_workbooks(df: DataFrame, folder: str, key: str, fields: Sequence[str], headings: Sequence[str],
                      prefix: str = "book", rows_per_book: int = ROWS_PER_BOOK) -> DataFrame:
     """Write ``fields`` of ``df`` ordered by the unique integer ``key`` as workbooks in ``folder``.
@@ -62,7 +53,7 @@ def export_workbooks(df: DataFrame, folder: str, key: str, fields: Sequence[str]
         values = pdf[cols].astype(object).where(pdf[cols].notna(), None).values.tolist()
         content = workbook_bytes([heads] + values)
         path = f"{root}/{prefix}_{book:06d}.xlsx"
-        with _open_output(path) as out:
+        with open_output(path) as out:
             out.write(content)
         return pd.DataFrame({"book": [book], "path": [path], "first_key": [int(pdf[key].iloc[0])],
                              "last_key": [int(pdf[key].iloc[-1])], "n_rows": [len(pdf)],
