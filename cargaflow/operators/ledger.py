@@ -7,7 +7,7 @@ the incoming side is split by adaptive skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargaflow import config as C
@@ -102,6 +102,27 @@ def approx_distinct_keys(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
                   .agg(F.approx_count_distinct("tracking_number", rsd).cast("bigint").alias("n_keys")))
 
 
+def repaired_keys(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ledger with ``old_number`` and its tracking numbers in the longest form that is known of them.
+
+    A number that went through a workbook's number cell may have gained ``.0`` or lost leading zeros. Numbers that are
+    equal but for these are one, whatever their carrier; both tables' numbers count. Others stay as they are.
+    """
+    def digits(c: str) -> Column:
+        plain = F.regexp_replace(c, r"\.0\z", "")
+        return F.when(plain.rlike(r"\A[0-9]+\z"), plain)
+
+    value = lambda c: F.regexp_replace(digits(c), r"\A0+", "")
+    numbers = ledger.select("tracking_number").unionByName(incoming.select("tracking_number"))
+    longest = (numbers.select(value("tracking_number").alias("_v"), F.length(digits("tracking_number")).alias("_n"))
+                      .where(F.col("_v").isNotNull()).groupBy("_v").agg(F.max("_n").alias("_n")))
+    rows = ledger.withColumn("old_number", F.col("tracking_number")).withColumn("_v", value("tracking_number"))
+    known = rows.where(F.col("_v").isNotNull()).join(longest, "_v")
+    known = known.withColumn("tracking_number", F.concat(F.repeat(F.lit("0"), F.col("_n") - F.length("_v")), F.col("_v")))
+    other = rows.where(F.col("_v").isNull())
+    return known.select(*ledger.columns, "old_number").unionByName(other.select(*ledger.columns, "old_number"))
+
+
 LOOKED_UP = ("fedex", "correos de chile", "starken", "cruz del sur")
 
 

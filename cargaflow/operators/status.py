@@ -18,6 +18,7 @@ from cargaflow import config as C
 from cargaflow.functions import (
     WHITESPACE_CLASS, clean, format_event_time, parse_event_time, split_lines,
 )
+from cargaflow.operators.ordering import with_rank
 from cargaflow.sources.pages import page_features
 
 
@@ -134,12 +135,11 @@ def page_rule() -> Column:
              .otherwise(starken_rule(F.col("elements"))))
 
 
-def newest_statuses(pages: DataFrame, rule: Column | None = None, line_split: Callable[[Column], Column] = split_lines,
+def lookup_statuses(pages: DataFrame, rule: Column | None = None, line_split: Callable[[Column], Column] = split_lines,
                     keep_html: bool = False) -> DataFrame:
-    """``carrier, tracking_number, status`` of each key's newest fetch, all carriers in one scan and one parse.
+    """``carrier, tracking_number, fetched_at, response_id, status`` of every stored fetch, all carriers in one scan and parse.
 
-    The status is NULL where the newest fetch changes nothing: a Cruz del Sur
-    lookup that failed or whose page has no dated event.
+    The status is NULL for a Cruz del Sur lookup that failed or whose page has no dated event.
     """
     car = F.col("carrier")
     asked = pages.where(car.isin(*C.CARRIERS)).select("carrier", "tracking_number", "fetched_at", "response_id", "error", "html")
@@ -147,13 +147,43 @@ def newest_statuses(pages: DataFrame, rule: Column | None = None, line_split: Ca
     status = (F.when(F.col("error").isNotNull(), error_status(car, F.col("error")))
                .when(car == C.CRUZ, newest_event(F.col("tables"), line_split))
                .otherwise(page_rule() if rule is None else rule))
-    # As a list of one, because the optimizer would move a plain expression above the aggregate's sort, pages and all.
-    short = parsed.select("carrier", "tracking_number", "fetched_at", "response_id", F.explode_outer(F.array(status)).alias("status"))
+    # As a list of one, because the optimizer would move a plain expression above a later sort, pages and all.
+    return parsed.select("carrier", "tracking_number", "fetched_at", "response_id", F.explode_outer(F.array(status)).alias("status"))
+
+
+def newest_statuses(pages: DataFrame, rule: Column | None = None, line_split: Callable[[Column], Column] = split_lines,
+                    keep_html: bool = False) -> DataFrame:
+    """``carrier, tracking_number, status`` of each key's newest fetch; a NULL status changes nothing."""
     newest = F.max(F.struct("fetched_at", "response_id", "status"))
-    return short.groupBy("carrier", "tracking_number").agg(newest.alias("_p")).select(
+    return lookup_statuses(pages, rule, line_split, keep_html).groupBy("carrier", "tracking_number").agg(newest.alias("_p")).select(
         "carrier", "tracking_number", F.col("_p.status").alias("status"))
 
 
+def status_periods(statuses: DataFrame) -> DataFrame:
+    """Each key's periods of equal status, from the rows of ``lookup_statuses``; rows without a status are left out.
+
+    All rows are ranked by key and time, and each is compared with the one before it. A period's last row is the one
+    before the next period's first, and their ranks give its length. So no step needs the rows of one key together.
+    """
+    key = ("carrier", "tracking_number")
+    order = [*key, "fetched_at", "response_id"]
+    ranked = with_rank(statuses.where("status is not null"), order, "pos")
+    before = ranked.select((F.col("pos") + 1).alias("pos"), F.struct(*key, "status", "fetched_at").alias("before"))
+    changed = F.coalesce(F.struct(*key, "status") != F.struct(*(F.col(f"before.{c}").alias(c) for c in (*key, "status"))), F.lit(True))
+    # A last row that begins no period ends the last one.
+    end = ranked.groupBy().agg(F.max_by(F.struct(*order, "status"), "pos").alias("at"), (F.max("pos") + 1).alias("pos")).where("pos is not null")
+    end = end.select("pos", *(F.lit(None).cast(t).alias(c) for c, t in ranked.select(*order, "status").dtypes), F.struct(*(F.col(f"at.{c}").alias(c) for c in (*key, "status", "fetched_at"))).alias("before"))
+    starts = ranked.join(before, "pos", "left").where(changed).unionByName(end)
+    starts = with_rank(starts, ["pos"], "n")
+    after = starts.select((F.col("n") - 1).alias("n"), F.struct("pos", *key, "fetched_at", "before").alias("after"))
+    first = starts.groupBy(*key).agg(F.min("n").alias("first"))
+    same = (F.col("after.carrier") == F.col("carrier")) & (F.col("after.tracking_number") == F.col("tracking_number"))
+    return starts.join(after, "n").join(first, list(key)).select(
+        *key, (F.col("n") - F.col("first")).alias("period_no"), "status", F.col("fetched_at").alias("first_seen"),
+        F.col("after.before.fetched_at").alias("last_seen"), (F.col("after.pos") - F.col("pos")).alias("n_lookups"),
+        F.when(same, F.col("after.fetched_at")).alias("next_seen"))
+
+
 # ---------------------------------------------------------------- timelines
 
 _EVENT_LINE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}" + WHITESPACE_CLASS + r"+(?s)(.*)\z"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargaflow import config as C
-from cargaflow.functions import clean, field, to_quantity
+from cargaflow.functions import arrival_day, clean, field, to_quantity
 from cargaflow.operators.ordering import with_next_value, with_prior_max, with_rank
 from cargaflow.schemas import STOCK_COLUMNS
 
@@ -138,6 +138,22 @@ def late_files(files: DataFrame) -> DataFrame:
     return scanned.where(F.col("_kind") == 1).select("file_id", "created_at", "first_overtaken")
 
 
+def order_changes(orders: DataFrame, files: DataFrame) -> DataFrame:
+    """How each file's orders differ from those of the file before it.
+
+    ``orders`` holds one row per file and code (``file_id, code, qty, arrival``), ``files`` each file's ``pos`` in
+    order. Both sides meet on place and code, so a code that every file orders is spread over the tasks.
+    """
+    placed = orders.join(files.select("file_id", "pos"), "file_id").select("pos", "code", "qty", "arrival", F.lit(True).alias("here"))
+    before = placed.select((F.col("pos") + 1).alias("pos"), "code", F.col("qty").alias("old_qty"), F.col("arrival").alias("old_arrival"), F.lit(True).alias("there"))
+    both = placed.join(before, ["pos", "code"], "full_outer")
+    same = F.col("qty").eqNullSafe(F.col("old_qty")) & F.col("arrival").eqNullSafe(F.col("old_arrival"))
+    change = F.when(F.col("there").isNull(), "added").when(F.col("here").isNull(), "dropped").when(~same, "changed")
+    return (both.withColumn("change", change).where(F.col("change").isNotNull())
+                .join(files.select("file_id", "pos"), "pos")  # nothing comes after the last file
+                .select("file_id", "code", "change", "old_qty", "qty", "old_arrival", "arrival"))
+
+
 # ---------------------------------------------------------------- stock
 
 def clear_orders(stock: DataFrame) -> DataFrame:
@@ -214,6 +230,12 @@ def upsert(stock: DataFrame, collapsed: DataFrame, run_date: _dt.date | Column,
     return with_projection(updated.unionByName(inserted)).select(*STOCK_COLUMNS)
 
 
+def arrivals(stock: DataFrame) -> DataFrame:
+    """Products on order and their quantities for each expected day; NULL holds those without a readable date."""
+    return (stock.where(F.col("on_order") == C.ON_ORDER_MARK).groupBy(arrival_day("arrival_date").alias("arrival_day"))
+                 .agg(F.count(F.lit(1)).alias("n_products"), F.coalesce(F.sum("ordered_qty"), F.lit(0.0)).alias("qty")))
+
+
 def next_free_row(stock: DataFrame) -> int:
     row = stock.agg(F.max("row_no").alias("m")).first()
     return 0 if row is None or row["m"] is None else int(row["m"]) + 1

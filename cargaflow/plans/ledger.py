@@ -206,6 +206,30 @@ WHERE lower(carrier) IN ('fedex', 'correos de chile', 'starken', 'cruz del sur')
                   WHERE lower(p.carrier) = lower(l.carrier) AND p.tracking_number = l.tracking_number
                     AND p.error IS NULL AND p.html IS NOT NULL)"""
 
+def ledger_key_repair(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Tracking numbers that lost leading zeros or gained ``.0`` restored, so that known shipments aren't appended again.
+
+    The repaired ledger is stored as the next version; returns every row's old and new number.
+    """
+    stored = L.ledger_rows_out(newest_ledger(spark, folder, state))
+    repaired = L.repaired_keys(stored, M.extract_shipments(PM.grid(spark, folder)))
+    root = state or run_folder(spark, "ledger_key_repair")
+    version = snapshots.write_next(repaired, f"{root}/ledger")
+    written = spark.read.parquet(snapshots.version_path(f"{root}/ledger", version))
+    return written.select(F.col("ledger_row_no").alias("row_no"), "old_number", "tracking_number",
+                          (F.col("old_number") != F.col("tracking_number")).alias("changed"))
+
+
+LEDGER_KEY_REPAIR_SQL = f"""
+WITH n AS (SELECT tracking_number FROM shipment_ledger UNION SELECT tracking_number FROM ({Q.all_shipments()})),
+d AS (SELECT regexp_replace(tracking_number, '\\.0$', '') AS d FROM n),
+longest AS (SELECT ltrim(d, '0') AS v, max(length(d)) AS n FROM d WHERE regexp_full_match(d, '[0-9]+') GROUP BY 1),
+l AS (SELECT row_no, tracking_number AS old_number, regexp_replace(tracking_number, '\\.0$', '') AS d FROM shipment_ledger)
+SELECT row_no, old_number, coalesce(repeat('0', n - length(v)) || v, old_number) AS tracking_number,
+       old_number <> coalesce(repeat('0', n - length(v)) || v, old_number) AS changed
+FROM l LEFT JOIN longest ON regexp_full_match(d, '[0-9]+') AND v = ltrim(d, '0')"""
+
+
 #: Jobs this module offers on the command line.
 JOBS = (
     "ledger_keys",
@@ -219,4 +243,5 @@ JOBS = (
     "ledger_status_summary",
     "approx_distinct_keys_per_carrier",
     "keys_needing_lookup",
+    "ledger_key_repair",
 )

@@ -210,6 +210,11 @@ SELECT carrier, count(*)::BIGINT AS n_keys, count(*) FILTER (WHERE error IS NOT
        count(*) FILTER (WHERE attempts > 1)::BIGINT AS retried
 FROM ({LATEST_PAGES_SQL}) GROUP BY carrier"""
 
+def shipment_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each shipment's status changed: its periods of equal status over all successful lookups."""
+    return S.status_periods(S.lookup_statuses(pages(spark, folder).where("error is null")))
+
+
 #: Age beyond which a key's newest successful page is due for another lookup.
 STALE_AFTER_DAYS = 7
 
@@ -257,4 +262,5 @@ JOBS = (
     "status_rule_differences",
     "lookup_outcomes",
     "stale_lookups",
+    "shipment_status_history",
 )

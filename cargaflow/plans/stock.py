@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargaflow import config as C
+from cargaflow.functions import arrival_day
 from cargaflow.operators import stock as K
 from cargaflow.operators.ordering import with_rank
 from cargaflow.plans import sqltext as Q
@@ -348,6 +349,48 @@ def stock_after_all_files(spark: SparkSession, folder: str) -> DataFrame:
     p = purchases(spark, folder).join(pos.select("file_id", "pos"), "file_id")
     return K.stream_final_stock(base, p, last_id, F.lit(last_date).cast("date"), K.next_free_row(base))
 
+
+
+def arrivals_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """What arrives when: products on order and their quantities per expected day, after all purchases."""
+    return K.arrivals(upsert_stock(spark, folder))
+
+
+def arrival_day_sql(expr: str) -> str:
+    s = Q.clean(expr)
+    return f"""CASE WHEN regexp_matches({s}, '\\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\z') AND {s} >= '1900' THEN TRY_CAST({s} AS DATE)
+  WHEN regexp_matches({s}, '\\A[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}\\z') AND substr({s}, 7) >= '1900'
+    THEN TRY_CAST(substr({s}, 7) || '-' || substr({s}, 4, 2) || '-' || substr({s}, 1, 2) AS DATE)
+  WHEN regexp_matches({s}, '\\A[0-9]+\\z') AND TRY_CAST({s} AS BIGINT) BETWEEN 61 AND 2958465
+    THEN DATE '1899-12-30' + TRY_CAST({s} AS INTEGER) END"""
+
+
+ARRIVALS_CALENDAR_SQL = f"""
+SELECT {arrival_day_sql('arrival_date')} AS arrival_day, count(*)::BIGINT AS n_products, coalesce(sum(ordered_qty), 0.0) AS qty
+FROM ({UPSERT_STOCK_SQL}) WHERE on_order = 'Sí' GROUP BY 1"""
+
+
+def order_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each purchases file changed against the file before it: orders added, dropped or altered.
+
+    The stock update clears earlier orders without a trace; this tells a buyer what went missing or moved.
+    """
+    order = with_rank(files(spark, folder).select("file_id", "created_at"), ["created_at", "file_id"], "pos")
+    orders = K.collapse_per_file(purchases(spark, folder)).select("file_id", "code", "qty", arrival_day("arrival_date").alias("arrival"))
+    return K.order_changes(orders, order)
+
+
+ORDER_CHANGES_SQL = f"""
+WITH f AS (SELECT file_id, row_number() OVER (ORDER BY created_at, file_id) AS pos FROM purchase_files),
+o AS (SELECT pos, code, qty, {arrival_day_sql('arrival_date')} AS arrival FROM ({COLLAPSE_SQL}) JOIN f USING (file_id)),
+b AS (SELECT coalesce(n.pos, p.pos + 1) AS pos, coalesce(n.code, p.code) AS code,
+        CASE WHEN p.pos IS NULL THEN 'added' WHEN n.pos IS NULL THEN 'dropped' ELSE 'changed' END AS change,
+        p.qty AS old_qty, n.qty, p.arrival AS old_arrival, n.arrival
+      FROM o n FULL JOIN o p ON p.pos + 1 = n.pos AND p.code = n.code
+      WHERE n.pos IS NULL OR p.pos IS NULL OR n.qty IS DISTINCT FROM p.qty OR n.arrival IS DISTINCT FROM p.arrival)
+SELECT file_id, code, change, old_qty, qty, old_arrival, arrival FROM b JOIN f USING (pos)"""
+
+
 #: Jobs this module offers on the command line.
 JOBS = (
     "purchase_projection",
@@ -367,4 +410,6 @@ JOBS = (
     "purchase_batch_run",
     "notification_outbox",
     "stock_after_all_files",
+    "arrivals_calendar",
+    "order_changes",
 )

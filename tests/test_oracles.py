@@ -61,6 +61,9 @@ CASES = {
     "late_purchase_files": (PK.late_purchase_files, PK.LATE_FILES_SQL),
     "purchase_batch_run": (PK.purchase_batch_run, PK.PURCHASE_BATCH_SQL),
     "notification_outbox": (PK.notification_outbox, PK.OUTBOX_SQL),
+    "arrivals_calendar": (PK.arrivals_calendar, PK.ARRIVALS_CALENDAR_SQL),
+    "order_changes": (PK.order_changes, PK.ORDER_CHANGES_SQL),
+    "ledger_key_repair": (PL.ledger_key_repair, PL.LEDGER_KEY_REPAIR_SQL),
     "audit_sheet_log": (PA.audit_sheet_log, PA.AUDIT_SQL),
 }
 
