@@ -113,4 +113,6 @@ NOTIFY_BODY = "Se procesaron %d productos desde %s."
 DEFAULT_RECIPIENT = "bodega@example.com"
 
 # Audit workbook note.
+AUDIT_TABLE = "Tabla1"
+AUDIT_HEADINGS = ("Fecha", "Usuario", "Nota")
 AUDIT_NOTE = "Planilla creada automáticamente"

@@ -289,7 +289,7 @@ def stream_final_stock(stock: DataFrame, purchases: DataFrame, last_file_id: int
 # ---------------------------------------------------------------- per-batch changes
 
 def batch_changes(existing: DataFrame, collapsed: DataFrame, run_date: _dt.date, batch_id: int,
-                  next_row_no: int, broadcast_codes: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  next_row_no: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What one batch changes in the stock, without touching the rows it does not buy.
 
     ``existing`` holds ``code, row_no, batch_id`` of every stock row (stored
@@ -304,7 +304,7 @@ def batch_changes(existing: DataFrame, collapsed: DataFrame, run_date: _dt.date,
     """
     d = F.lit(run_date).cast("date")
     codes = collapsed.select("code")
-    present = existing.join(F.broadcast(codes) if broadcast_codes else codes, "code")
+    present = existing.join(codes, "code")
     firsts = first_rows(present).select("code", "first_row_no")
     bought = collapsed.select("code", "qty", "arrival_date")
     hits = firsts.join(bought, "code")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cargaflow import config as C
 from cargaflow.functions import clean
 from cargaflow.operators.ordering import with_rank
+from cargaflow.plans.ledger import store_ledger
 from cargaflow.schemas import SHIPMENT_LEDGER
 from cargaflow.session import run_folder
 from cargaflow.sinks import snapshots
@@ -79,6 +80,12 @@ def import_ledger_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select(F.col("_pos").alias("row_no"), *LEDGER_FIELDS, F.lit(-1).cast("bigint").alias("batch_id"),
                          F.lit(None).cast("timestamp").alias("added_at")).select(*SHIPMENT_LEDGER.fieldNames())
 
+def take_over_ledger(spark: SparkSession, workbooks: str, state: str) -> DataFrame:
+    """Import a ledger kept in workbooks as the next version of the ledger under ``state``, from which later runs start."""
+    stored = store_ledger(spark, import_ledger_workbooks(spark, workbooks), state)
+    return stored.select(F.col("ledger_row_no").alias("row_no"), *LEDGER_FIELDS, "batch_id")
+
+
 #: Jobs this module offers on the command line.
 JOBS = (
     "ledger_export",

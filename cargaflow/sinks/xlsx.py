@@ -1,4 +1,4 @@
-"""Writing XLSX workbooks: one worksheet of text cells, optionally holding a named table.
+"""Writing XLSX workbooks: one worksheet of text and date cells, optionally holding a named table.
 
 Cells are written as inline strings, so no shared-string table has to be
 built across the rows; a NULL cell is written as an empty cell element so the
@@ -9,6 +9,7 @@ is protected the same way.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -27,7 +28,17 @@ CONTENT_TYPES = (
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
     '<Override PartName="/xl/worksheets/sheet1.xml" '
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+    '<Override PartName="/xl/styles.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
     '{table_type}</Types>')
+# The second cell format shows a number as date and time.
+STYLES = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+    '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+    '<numFmts count="1"><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm:ss"/></numFmts>'
+    '<fonts count="1"><font/></fonts><fills count="1"><fill/></fills><borders count="1"><border/></borders>'
+    '<cellStyleXfs count="1"><xf/></cellStyleXfs>'
+    '<cellXfs count="2"><xf xfId="0"/><xf xfId="0" numFmtId="164" applyNumberFormat="1"/></cellXfs></styleSheet>')
 TABLE_TYPE = ('<Override PartName="/xl/tables/table1.xml" '
               'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.table+xml"/>')
 ROOT_RELS = (
@@ -46,7 +57,9 @@ WORKBOOK_RELS = (
     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
     '<Relationship Id="rId1" '
     'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
-    'Target="worksheets/sheet1.xml"/></Relationships>')
+    'Target="worksheets/sheet1.xml"/>'
+    '<Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" '
+    'Target="styles.xml"/></Relationships>')
 SHEET_RELS = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
@@ -79,12 +92,19 @@ def column_letters(col: int) -> str:
     return out
 
 
+def serial_number(time: dt.datetime) -> float:
+    """Days since the start of 1900 as spreadsheets count them; exact to the microsecond."""
+    return (time.replace(tzinfo=None) - dt.datetime(1899, 12, 30)) / dt.timedelta(days=1)
+
+
 def _row_xml(row_idx: int, cells: Sequence) -> str:
     parts = [f'<row r="{row_idx + 1}">']
     for col, value in enumerate(cells):
         ref = f"{column_letters(col)}{row_idx + 1}"
         if value is None:
             parts.append(f'<c r="{ref}"/>')
+        elif isinstance(value, dt.datetime):
+            parts.append(f'<c r="{ref}" s="1"><v>{serial_number(value)!r}</v></c>')
         else:
             parts.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">'
                          f'{escape_text(str(value))}</t></is></c>')
@@ -94,7 +114,7 @@ def _row_xml(row_idx: int, cells: Sequence) -> str:
 
 def workbook_bytes(rows: Iterable[Sequence], sheet_name: str = "Hoja1",
                    table: tuple[str, int, int, int, int, Sequence[str]] | None = None) -> bytes:
-    """An XLSX file holding ``rows`` (lists of cell texts or None) from cell A1 down.
+    """An XLSX file holding ``rows`` (lists of cell texts, UTC times or None) from cell A1 down.
 
     ``table`` = (name, first_row, last_row, n_columns, totals_rows, headings)
     declares a named table over rows ``first_row..last_row`` (0-based,
@@ -106,6 +126,7 @@ def workbook_bytes(rows: Iterable[Sequence], sheet_name: str = "Hoja1",
         zf.writestr("_rels/.rels", ROOT_RELS)
         zf.writestr("xl/workbook.xml", WORKBOOK.format(name=escape_attr(sheet_name)))
         zf.writestr("xl/_rels/workbook.xml.rels", WORKBOOK_RELS)
+        zf.writestr("xl/styles.xml", STYLES)
         with zf.open("xl/worksheets/sheet1.xml", "w") as out:
             out.write(b'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
                       b'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '

@@ -64,6 +64,7 @@ CASES = {
     "arrivals_calendar": (PK.arrivals_calendar, PK.ARRIVALS_CALENDAR_SQL),
     "order_changes": (PK.order_changes, PK.ORDER_CHANGES_SQL),
     "ledger_key_repair": (PL.ledger_key_repair, PL.LEDGER_KEY_REPAIR_SQL),
+    "audit_workbook_run": (PA.audit_workbook_run, PA.AUDIT_WORKBOOK_SQL),
     "audit_sheet_log": (PA.audit_sheet_log, PA.AUDIT_SQL),
 }
 
