@@ -194,11 +194,18 @@ def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadca
 
 
 def apart(places: DataFrame, step: int) -> DataFrame:
-    """The places of shingles that are in more than one component (or class, without that column), with a new ``centre``."""
+    """The places of shingles that are in more than one component (or class, without that column), with a new ``centre``.
+
+    Texts that share a passage share all its shingles, so of shingles that the same classes have only one stays; two
+    sums over the classes stand for them.
+    """
     group = "component" if "component" in places.columns else "id"
     places = places.repartition("shingle")  # counted and joined from one exchange
-    ends = places.groupBy("shingle").agg(F.min(group).alias("x"), F.max(group).alias("y"), F.min_by("id", F.xxhash64("id", F.lit(step))).alias("centre"))
-    return places.drop("centre").join(ends.where("x < y").select("shingle", "centre").hint("shuffle_hash"), "shingle")
+    ends = places.groupBy("shingle").agg(
+        F.min(group).alias("x"), F.max(group).alias("y"), F.min_by("id", F.xxhash64("id", F.lit(step))).alias("centre"),
+        *(F.sum(F.xxhash64("id", F.lit(seed)).cast("decimal(20,0)")).alias(name) for seed, name in ((-1, "p"), (-2, "q"))))
+    one = ends.where("x < y").groupBy("p", "q").agg(F.min(F.struct("shingle", "centre")).alias("one")).select("one.*")
+    return places.drop("centre").join(one, "shingle")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -243,6 +250,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         found = verified(pairs, sets.withColumnRenamed("doc_id", "id"), percent)
         links = (found if links is None else links.union(found)).checkpoint()
         free_disk(spark)
+    order.destroy()  # all that was made with it is stored
     groups = components(links).withColumnRenamed("id", "class")
     # A class's smallest id stands for it, so the smallest class reachable is the smallest document reachable.
     return members.join(groups, "class", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class").alias("component_id"))
