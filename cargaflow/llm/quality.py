@@ -103,12 +103,15 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
 
 
 def with_scores(hashed: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Adds ``score``, the mean log ratio of the text's words and pairs; null without words."""
+    """Adds ``score``, the mean log ratio of the text's words and pairs; null without words.
+
+    Ratios count in whole thousandths: sums are exact, and the plan, which holds them all, stays short.
+    """
     # As one text, which the optimizer turns into one constant array.
-    single, pair = (F.split(F.lit(",".join(map(repr, half.tolist()))), ",").cast("array<double>") for half in (ratios[:BUCKETS], ratios[BUCKETS:]))
-    each = F.zip_with("hashes", "pairs", lambda h, p: F.get(single, bucket(h).cast("int")) + F.coalesce(F.get(pair, bucket(p).cast("int")), F.lit(0.0)))
-    total = F.aggregate(each, F.lit(0.0), lambda s, x: s + x)
-    return hashed.withColumn("score", total / F.nullif(F.size("hashes") + F.size("pairs"), F.lit(0)))
+    single, pair = (F.split(F.lit(",".join(map(str, half.tolist()))), ",").cast("array<int>") for half in np.split((1000 * ratios).round().astype(int), 2))
+    each = F.zip_with("hashes", "pairs", lambda h, p: F.get(single, bucket(h).cast("int")) + F.coalesce(F.get(pair, bucket(p).cast("int")), F.lit(0)))
+    total = F.aggregate(each, F.lit(0).cast("long"), lambda s, x: s + x)
+    return hashed.withColumn("score", total / F.nullif(1000 * (F.size("hashes") + F.size("pairs")), F.lit(0)))
 
 
 def threshold(scores: DataFrame) -> float:
