@@ -5,9 +5,9 @@ shingles, which yields the candidates. A candidate's partners are laid out as a
 sets and walked once: what partners share is counted once, and a branch is left as soon as the elements to
 come cannot make up for those missed.
 
-Texts with equal sets are one class. Links are sought between classes that are not connected yet, first to one
-common partner for each shared shingle, which connects large groups in a few steps, then between all that are
-still apart. No link between different groups is missed, and no group's pairs are all written out.
+Texts with equal sets are one class. Links are sought between classes that are not connected yet, first to a few
+common partners for each shared shingle, again and again while that connects many, then between all that are still
+apart. No link between different groups is missed, and no group's pairs are all written out.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargaflow.llm.shingles import shingle_sets
@@ -36,8 +36,10 @@ TOGETHER = 500
 OUTLINE = 4096
 #: 64-bit numbers in the brief form of an outline, its parts laid over each other.
 BRIEF = 8
-#: Times that each class is compared with one common partner, before all that are still apart are.
-PARTNER_STEPS = 2
+#: Common partners of a shingle's classes in one step.
+PARTNERS = 8
+#: Partner steps go on while they link at least one in so many classes that are still apart.
+WORTHWHILE = 100
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -47,7 +49,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     documents quote from making candidates of them.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 1 << 20):
             found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), words)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].astype(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
@@ -166,7 +168,7 @@ def set_frames(docs: DataFrame, words: int, order: Broadcast, columns: str, row:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
         names, kinds = zip(*(column.split(" ") for column in columns.split(", ")))
-        for batch in text_slices(batches, 2 << 20):
+        for batch in text_slices(batches, 1 << 20):
             rows = [row(s) for s in ordered_sets(batch.column("text"), words, *order.value)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([r[i] for r in rows], types[k]) for i, k in enumerate(kinds))], ["doc_id", *names])
 
@@ -176,7 +178,7 @@ def set_frames(docs: DataFrame, words: int, order: Broadcast, columns: str, row:
 def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadcast) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each document's class and number of shingles, the classes that share one of their first shingles, and outlines.
 
-    The second table has ``shingle``, ``id`` (the class's smallest document) and ``centre``, one class with it.
+    The second table has ``shingle``, ``id`` (the class's smallest document), ``component`` and ``centres``.
     """
     def marks(s: np.ndarray) -> tuple:
         # Two independent sums over the set stand for it.
@@ -189,23 +191,30 @@ def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadca
     members = found.select("doc_id", "n", "x", "y", "brief").join(same, ["n", "x", "y"], "left").select("doc_id", "n", "brief", F.coalesce("class", "doc_id").alias("class")).checkpoint()
     free_disk(docs.sparkSession)
     own = found.select("doc_id", "first").join(members.where("doc_id = class").select("doc_id"), "doc_id", "left_semi")
-    places = own.select(F.col("doc_id").alias("id"), F.explode_outer("first").alias("shingle")).where("shingle is not null")
+    places = own.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component"), F.explode_outer("first").alias("shingle")).where("shingle is not null")
     return members, apart(places, 0).checkpoint(), found.select("doc_id", "n", "outline")
 
 
 def apart(places: DataFrame, step: int) -> DataFrame:
-    """The places of shingles that are in more than one component (or class, without that column), with a new ``centre``.
+    """The places of shingles that are in more than one component, with new ``centres``: some of the shingle's classes.
 
     Texts that share a passage share all its shingles, so of shingles that the same classes have only one stays; two
     sums over the classes stand for them.
     """
-    group = "component" if "component" in places.columns else "id"
     places = places.repartition("shingle")  # counted and joined from one exchange
+    drawn = [F.min_by("id", F.xxhash64("id", F.lit(step * PARTNERS + i))) for i in range(PARTNERS)]
     ends = places.groupBy("shingle").agg(
-        F.min(group).alias("x"), F.max(group).alias("y"), F.min_by("id", F.xxhash64("id", F.lit(step))).alias("centre"),
+        F.min("component").alias("x"), F.max("component").alias("y"), F.array_distinct(F.array(*drawn)).alias("centres"),
         *(F.sum(F.xxhash64("id", F.lit(seed)).cast("decimal(20,0)")).alias(name) for seed, name in ((-1, "p"), (-2, "q"))))
-    one = ends.where("x < y").groupBy("p", "q").agg(F.min(F.struct("shingle", "centre")).alias("one")).select("one.*")
-    return places.drop("centre").join(one, "shingle")
+    one = ends.where("x < y").groupBy("p", "q").agg(F.min("shingle").alias("shingle"))
+    return places.drop("centres").join(ends.select("shingle", "centres").join(one.select("shingle"), "shingle"), "shingle")
+
+
+def similar(one: str, other: str, percent: int) -> Column:
+    """Whether the sizes and brief outlines of two sets leave it open that they are similar."""
+    n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
+    differ = sum(F.bit_count(F.get(f"{one}.brief", F.lit(i)).bitwiseXOR(F.get(f"{other}.brief", F.lit(i)))) for i in range(BRIEF))
+    return (n * 100 >= m * percent) & (m * 100 >= n * percent) & (differ * (100 + percent) <= (n + m) * (100 - percent))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -227,29 +236,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members, places, outlines = classes_and_places(docs, words, percent, order)
     free_disk(spark)
 
-    links = None
-    for step in range(PARTNER_STEPS + 1):
-        if links is not None:
-            places = places.select("shingle", "id").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-            places = apart(places, step).checkpoint()
-            free_disk(spark)
-        if step < PARTNER_STEPS:
-            pairs = places.where("centre <> id").groupBy("id").agg(F.min("centre").alias("a")).select("a", F.col("id").alias("b"))
+    briefs = members.where("doc_id = class").select(F.col("doc_id").alias("id"), F.struct("n", "brief").alias("mark"))
+    links, step, last = None, 0, False
+    while True:
+        if last:
+            marked = places.select("shingle", "id", "component").join(briefs, "id")
+            one, other = marked.toDF("a", "shingle", "x", "one"), marked.toDF("b", "shingle", "y", "other")
+            pairs = one.join(other, "shingle").where((F.col("x") < F.col("y")) & similar("one", "other", percent))
         else:
-            briefs = members.select(F.col("doc_id").alias("id"), "n", *(F.get("brief", F.lit(i)).alias(f"p{i}") for i in range(BRIEF)))
-            sized = places.join(briefs, "id").select("shingle", "id", "component", *briefs.columns[1:])
-            other = sized.toDF("shingle", "b", "other", "m", *(f"q{i}" for i in range(BRIEF)))
-            size = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-            differ = sum(F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"q{i}"))) for i in range(BRIEF))
-            near = differ * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
-            pairs = sized.join(other, "shingle").where((F.col("component") < F.col("other")) & size & near).select(F.col("id").alias("a"), "b").distinct()
-        pairs = possible(pairs, outlines, percent).checkpoint()
+            pairs = places.select("component", F.col("id").alias("b"), F.explode("centres").alias("a")).where("a <> b").distinct()
+            known = briefs if links is None else briefs.join(components(links), "id", "left")
+            centres = known.select(F.col("id").alias("a"), F.coalesce("component", "id").alias("x") if links is not None else F.col("id").alias("x"), F.col("mark").alias("one"))
+            pairs = pairs.join(centres, "a").where("x <> component").join(briefs.toDF("b", "other"), "b").where(similar("one", "other", percent))
+        pairs = possible(pairs.select("a", "b").distinct(), outlines, percent).checkpoint()
         free_disk(spark)
         ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = set_frames(docs.join(ends, "doc_id", "left_semi"), words, order, "shingles array<long>", lambda s: (s,))
-        found = verified(pairs, sets.withColumnRenamed("doc_id", "id"), percent)
-        links = (found if links is None else links.union(found)).checkpoint()
+        found = verified(pairs, sets.withColumnRenamed("doc_id", "id"), percent).checkpoint()
+        links = found if links is None else links.union(found)
+        free_disk(spark)
+        if last:
+            break
+        step += 1
+        places = places.select("shingle", "id").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        places = apart(places, step).checkpoint()
         free_disk(spark)
+        last = WORTHWHILE * found.count() < places.select("id").distinct().count()
     order.destroy()  # all that was made with it is stored
     groups = components(links).withColumnRenamed("id", "class")
     # A class's smallest id stands for it, so the smallest class reachable is the smallest document reachable.
