@@ -237,7 +237,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     free_disk(spark)
 
     briefs = members.where("doc_id = class").select(F.col("doc_id").alias("id"), F.struct("n", "brief").alias("mark"))
-    links, step, last = None, 0, False
+    links = groups = spark.createDataFrame([], "id long, component long")
+    step, last = 0, False
     while True:
         if last:
             marked = places.select("shingle", "id", "component").join(briefs, "id")
@@ -245,23 +246,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             pairs = one.join(other, "shingle").where((F.col("x") < F.col("y")) & similar("one", "other", percent))
         else:
             pairs = places.select("component", F.col("id").alias("b"), F.explode("centres").alias("a")).where("a <> b").distinct()
-            known = briefs if links is None else briefs.join(components(links), "id", "left")
-            centres = known.select(F.col("id").alias("a"), F.coalesce("component", "id").alias("x") if links is not None else F.col("id").alias("x"), F.col("mark").alias("one"))
+            centres = briefs.join(groups, "id", "left").select(F.col("id").alias("a"), F.coalesce("component", "id").alias("x"), F.col("mark").alias("one"))
             pairs = pairs.join(centres, "a").where("x <> component").join(briefs.toDF("b", "other"), "b").where(similar("one", "other", percent))
         pairs = possible(pairs.select("a", "b").distinct(), outlines, percent).checkpoint()
         free_disk(spark)
         ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = set_frames(docs.join(ends, "doc_id", "left_semi"), words, order, "shingles array<long>", lambda s: (s,))
         found = verified(pairs, sets.withColumnRenamed("doc_id", "id"), percent).checkpoint()
-        links = found if links is None else links.union(found)
+        links = links.union(found) if step else found
         free_disk(spark)
         if last:
             break
         step += 1
-        places = places.select("shingle", "id").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        groups = components(links)
+        free_disk(spark)
+        places = places.select("shingle", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         places = apart(places, step).checkpoint()
         free_disk(spark)
-        last = WORTHWHILE * found.count() < places.select("id").distinct().count()
+        last = WORTHWHILE * found.count() <= places.select("id").distinct().count()
     order.destroy()  # all that was made with it is stored
     groups = components(links).withColumnRenamed("id", "class")
     # A class's smallest id stands for it, so the smallest class reachable is the smallest document reachable.
