@@ -40,6 +40,10 @@ BRIEF = 8
 PARTNERS = 8
 #: Partner steps go on while they link at least one in so many classes that are still apart.
 WORTHWHILE = 100
+#: Links that a task connects at a time.
+LINKS = 1 << 20
+#: An odd number near 2^64 divided by the golden ratio, whose multiples mix ascending ids well.
+SPREAD = 0x9E3779B97F4A7C15
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -134,25 +138,57 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("a", "share").applyInPandas(compare, "a long, b long")
 
 
+def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every id in the links ``(a, b)`` a root, the same for all ids that a task's links connect, ``LINKS`` at a time."""
+    def connected(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = [np.concatenate([batch.column(i).to_numpy() for batch in held]) for i in (0, 1)]
+        ids, at = np.unique(np.concatenate(ends), return_inverse=True)
+        pairs, root = at.reshape(2, -1), np.arange(len(ids))
+        while (pairs := root[pairs[:, root[pairs[0]] != root[pairs[1]]]]).size:
+            np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root])], ["id", "root"])
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= LINKS:
+            yield connected(held)
+            held = []
+    if held:
+        yield connected(held)
+
+
+def multiplied(rows: DataFrame, factor: int) -> DataFrame:
+    """The two columns of ids times an odd number, modulo 2^64. The number's inverse undoes it."""
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [(c.to_numpy().view(np.uint64) * np.uint64(factor)).view(np.int64) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], batch.schema.names)
+
+    return rows.mapInArrow(multiply, ", ".join(f"{c} long" for c in rows.columns))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, for every id in the links ``(a, b)``.
 
-    Links are moved in turn to the smallest neighbour of their larger end and of their smaller end, until
-    each id points at its component. That takes few steps for any shape of group.
+    Every task connects the links it holds, which gives an id one root a task. The roots of one id are the links of a
+    smaller graph, and so on until no id has two. Ids are multiplied meanwhile: a chain of ascending ids would
+    otherwise lose only one of them at a time.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
-    before = None
+    links, levels = multiplied(links.select(F.col("a").cast("long"), F.col("b").cast("long")), SPREAD), []
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
-        before = state
-        ends = links.union(links.select("b", "a")).toDF("a", "b")
-        least = ends.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        links = ends.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("least"))
-        moved = links.join(least, "a")
-        links = moved.select("b", "least").union(moved.select("a", "least")).toDF("a", "b").where("a > b").distinct().checkpoint()
+        roots = links.mapInArrow(forests, "id long, root long").groupBy("id").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")).checkpoint()
+        levels.append(roots.select("id", "root"))
+        links = roots.where("size(roots) > 1").select(F.explode("roots").alias("a"), F.col("root").alias("b")).where("a <> b")
+        if not links.count():
+            break
+    found = levels.pop()
+    while levels:
+        found = levels.pop().join(found.toDF("root", "last"), "root", "left").select("id", F.coalesce("last", "root").alias("root"))
+    found = multiplied(found.toDF("id", "root"), pow(SPREAD, -1, 1 << 64))
+    return found.join(found.groupBy("root").agg(F.min("id").alias("component")), "root").select("id", "component")
 
 
 def free_disk(spark: SparkSession) -> None:

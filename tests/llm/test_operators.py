@@ -227,10 +227,14 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
-def test_components_of_a_chain(spark):
+def test_components_of_chains_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)] + [(101, 100), (100, 101)]
     found = {r.id: r.component for r in ngram_join.components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+    links = spark.range(3000).selectExpr("id a", "id + 1 b").union(spark.range(5000, 9000).selectExpr("id a", "4999 b")).repartition(16)
+    found = ngram_join.components(links).groupBy("component").count().collect()
+    assert {tuple(r) for r in found} == {(0, 3001), (4999, 4001)}
+    assert ngram_join.components(links.limit(0)).count() == 0
 
 
 def test_conversations_come_back_from_the_format(spark):
