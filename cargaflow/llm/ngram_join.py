@@ -139,15 +139,20 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every id in the links ``(a, b)`` a root, the same for all ids that a task's links connect, ``LINKS`` at a time."""
+    """For every id in the links ``(a, b)`` a root, the same for all ids that a task's links connect, ``LINKS`` at a time.
+
+    The root is the id with the smallest multiple of ``SPREAD``: were it the smallest id, a chain of ascending ids
+    could lose only one of them at a time.
+    """
     def connected(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = [np.concatenate([batch.column(i).to_numpy() for batch in held]) for i in (0, 1)]
-        ids, at = np.unique(np.concatenate(ends), return_inverse=True)
-        pairs, root = at.reshape(2, -1), np.arange(len(ids))
+        ends = np.concatenate([batch.column(i).to_numpy() for i in (0, 1) for batch in held])
+        spread, at = np.unique(ends.view(np.uint64) * np.uint64(SPREAD), return_inverse=True)
+        pairs, root = at.reshape(2, -1), np.arange(len(spread))
         while (pairs := root[pairs[:, root[pairs[0]] != root[pairs[1]]]]).size:
             np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
+        ids = (spread * np.uint64(pow(SPREAD, -1, 1 << 64))).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root])], ["id", "root"])
 
     held = []
@@ -160,24 +165,13 @@ def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield connected(held)
 
 
-def multiplied(rows: DataFrame, factor: int) -> DataFrame:
-    """The two columns of ids times an odd number, modulo 2^64. The number's inverse undoes it."""
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [(c.to_numpy().view(np.uint64) * np.uint64(factor)).view(np.int64) for c in batch.columns]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], batch.schema.names)
-
-    return rows.mapInArrow(multiply, ", ".join(f"{c} long" for c in rows.columns))
-
-
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, for every id in the links ``(a, b)``.
 
     Every task connects the links it holds, which gives an id one root a task. The roots of one id are the links of a
-    smaller graph, and so on until no id has two. Ids are multiplied meanwhile: a chain of ascending ids would
-    otherwise lose only one of them at a time.
+    smaller graph, and so on until no id has two.
     """
-    links, levels = multiplied(links.select(F.col("a").cast("long"), F.col("b").cast("long")), SPREAD), []
+    links, levels = links.select(F.col("a").cast("long"), F.col("b").cast("long")), []
     while True:
         roots = links.mapInArrow(forests, "id long, root long").groupBy("id").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")).checkpoint()
         levels.append(roots.select("id", "root"))
@@ -187,7 +181,6 @@ def components(links: DataFrame) -> DataFrame:
     found = levels.pop()
     while levels:
         found = levels.pop().join(found.toDF("root", "last"), "root", "left").select("id", F.coalesce("last", "root").alias("root"))
-    found = multiplied(found.toDF("id", "root"), pow(SPREAD, -1, 1 << 64))
     return found.join(found.groupBy("root").agg(F.min("id").alias("component")), "root").select("id", "component")
 
 
