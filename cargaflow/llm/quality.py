@@ -39,14 +39,14 @@ def words(text: Column) -> Column:
 
 
 def hashed_words(docs: DataFrame) -> DataFrame:
-    """Adds ``hashes`` and ``pairs``, 64-bit hashes of the text's words and of its neighbouring pairs.
+    """Adds ``__hashes`` and ``__pairs``, 64-bit hashes of the text's words and of its neighbouring pairs.
 
     Here and below each step is a column of its own: an expression used inside a lambda would be computed for
     each element.
     """
-    hashed = docs.withColumn("hashes", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)))
-    ahead = F.slice("hashes", 2, F.greatest(F.size("hashes"), F.lit(1)))
-    return hashed.withColumn("pairs", F.slice(F.zip_with("hashes", ahead, lambda h, after: F.xxhash64(h, after)), 1, F.size(ahead)))
+    hashed = docs.withColumn("__hashes", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)))
+    ahead = F.slice("__hashes", 2, F.greatest(F.size("__hashes"), F.lit(1)))
+    return hashed.withColumn("__pairs", F.slice(F.zip_with("__hashes", ahead, lambda h, after: F.xxhash64(h, after)), 1, F.size(ahead)))
 
 
 def bucket(hashed: Column) -> Column:
@@ -55,20 +55,20 @@ def bucket(hashed: Column) -> Column:
 
 def with_repeated_words(hashed: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words in a window of five that occurs twice or more, the first time included."""
-    steps = hashed.withColumn("windows", F.transform(
-        F.slice("pairs", 1, F.greatest(F.size("hashes") - WINDOW + 1, F.lit(0))),
-        lambda p, i: F.xxhash64(p, F.get("pairs", i + 2), F.get("hashes", i + 4))))
+    steps = hashed.withColumn("__windows", F.transform(
+        F.slice("__pairs", 1, F.greatest(F.size("__hashes") - WINDOW + 1, F.lit(0))),
+        lambda p, i: F.xxhash64(p, F.get("__pairs", i + 2), F.get("__hashes", i + 4))))
     # Equal windows are neighbours after sorting; their positions, in order, cover up to five words each.
-    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    steps = steps.withColumn("placed", F.when(repeats, F.transform("windows", lambda w, i: F.struct(w.alias("w"), i.alias("i")))))
-    steps = steps.withColumn("placed", F.sort_array("placed"))
+    repeats = F.size(F.array_distinct("__windows")) < F.size("__windows")
+    steps = steps.withColumn("__placed", F.when(repeats, F.transform("__windows", lambda w, i: F.struct(w.alias("w"), i.alias("i")))))
+    steps = steps.withColumn("__placed", F.sort_array("__placed"))
     same = lambda x, other: F.coalesce(x["w"] == other["w"], F.lit(False))
-    twice = F.filter("placed", lambda x, i: same(x, F.get("placed", i + 1)) | same(x, F.get("placed", i - 1)))
-    steps = steps.withColumn("starts", F.sort_array(F.transform(twice, lambda x: x["i"])))
-    covered = F.zip_with(F.slice("starts", 2, F.size("starts")), "starts",
+    twice = F.filter("__placed", lambda x, i: same(x, F.get("__placed", i + 1)) | same(x, F.get("__placed", i - 1)))
+    steps = steps.withColumn("__starts", F.sort_array(F.transform(twice, lambda x: x["i"])))
+    covered = F.zip_with(F.slice("__starts", 2, F.size("__starts")), "__starts",
                          lambda after, start: F.least(F.coalesce(after - start, F.lit(WINDOW)), F.lit(WINDOW)))
     total = F.aggregate(covered, F.lit(0), lambda n, more: n + more)
-    return steps.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("windows", "placed", "starts")
+    return steps.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("__windows", "__placed", "__starts")
 
 
 def labelled_ids(labels: DataFrame, share: int, most: int = LABELLED_DOCS) -> DataFrame:
@@ -88,7 +88,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     tenth of a count for each bucket, dealt as in the corpus, so a bucket that it has not met says little.
     """
     marked = hashed_words(docs.select("doc_id", "text").join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left"))
-    features = F.concat(F.transform("hashes", bucket), F.transform("pairs", lambda p: bucket(p) + BUCKETS))
+    features = F.concat(F.transform("__hashes", bucket), F.transform("__pairs", lambda p: bucket(p) + BUCKETS))
     counts = (marked.select(F.explode_outer(features).alias("bucket"), "trusted").where("bucket is not null")
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t")).collect())
     corpus, target = np.ones(2 * BUCKETS), np.zeros(2 * BUCKETS)
@@ -109,9 +109,9 @@ def with_scores(hashed: DataFrame, ratios: np.ndarray) -> DataFrame:
     """
     # As one text, which the optimizer turns into one constant array.
     single, pair = (F.split(F.lit(",".join(map(str, half.tolist()))), ",").cast("array<int>") for half in np.split((1000 * ratios).round().astype(int), 2))
-    each = F.zip_with("hashes", "pairs", lambda h, p: F.get(single, bucket(h).cast("int")) + F.coalesce(F.get(pair, bucket(p).cast("int")), F.lit(0)))
+    each = F.zip_with("__hashes", "__pairs", lambda h, p: F.get(single, bucket(h).cast("int")) + F.coalesce(F.get(pair, bucket(p).cast("int")), F.lit(0)))
     total = F.aggregate(each, F.lit(0).cast("long"), lambda s, x: s + x)
-    return hashed.withColumn("score", total / F.nullif(1000 * (F.size("hashes") + F.size("pairs")), F.lit(0)))
+    return hashed.withColumn("score", total / F.nullif(1000 * (F.size("__hashes") + F.size("__pairs")), F.lit(0)))
 
 
 def threshold(scores: DataFrame) -> float:
@@ -147,14 +147,14 @@ def rate_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
-    own = [c for c in docs.columns if c not in ADDED]
-    counted = docs.select(*own).withColumn("lines", lines)
+    own = [c for c in docs.columns if c.lower() not in ADDED]
+    counted = docs.select(*own).withColumn("__lines", lines)
     counted = counted.withColumns({
         "word_chars": F.char_length(F.replace(spaced(text), F.lit(" "))).cast("long"),
         "n_symbols": (F.char_length(text) - F.char_length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-    }).drop("lines")
-    rated = with_scores(with_repeated_words(hashed_words(counted)), ratios).withColumn("n_words", F.size("hashes").cast("long"))
+        "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
+    }).drop("__lines")
+    rated = with_scores(with_repeated_words(hashed_words(counted)), ratios).withColumn("n_words", F.size("__hashes").cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return rated.withColumn("base_failed", failed).select(*own, *ADDED[:-1], (~F.col("base_failed") & (F.col("score") >= least)).alias("kept"))
 
@@ -166,5 +166,5 @@ def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     over, so documents that fail go as a list of nothing instead.
     """
     once = F.explode_outer(F.when(F.col("kept"), F.array(F.lit(1)))).alias("__once")
-    own = [c for c in docs.columns if c not in ADDED]
+    own = [c for c in docs.columns if c.lower() not in ADDED]
     return rate_documents(docs, labels).select(*own, once).where("__once = 1").drop("__once")
