@@ -36,17 +36,21 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
     """
     checkpoint_root(docs.sparkSession)
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
+    # Rows that share a ``doc_id`` can have different texts, so places of lines belong to the text as well.
+    text_id = F.xxhash64("text")
     found = docs.where(F.length("text") >= min_chars).where("doc_id is not null").select(
-        "doc_id", F.explode_outer(F.array_distinct(F.transform(lines, lambda line: key_hash(line, min_chars)))).alias("key"))
-    # One row for a document and key. Stored, so that texts are split and hashed once for counting and finding.
+        "doc_id", text_id.alias("__text_id"), F.posexplode_outer(F.transform(lines, lambda line: key_hash(line, min_chars))).alias("at", "key"))
+    # Stored, so that texts are split and hashed once for counting and finding.
     found = found.where("key is not null").checkpoint()
     common = found.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs)
     # Stored too: a join with a finished table splits the documents of a very common line over several tasks.
     common = common.checkpoint()
-    gone = found.join(common, "key").where("doc_id < keeper").groupBy("doc_id").agg(F.collect_set("key").alias("__gone"))
+    gone = found.join(common, "key").where("doc_id < keeper").groupBy("doc_id", "__text_id").agg(F.collect_set("at").alias("__gone"))
 
-    split = docs.join(gone, "doc_id", "left").withColumn("__lines", lines)
-    stays = F.filter("__lines", lambda line: ~F.coalesce(F.array_contains("__gone", key_hash(line, min_chars)), F.lit(False)))
+    split = docs.withColumn("__text_id", text_id).join(gone, ["doc_id", "__text_id"], "left").withColumn("__lines", lines)
+    # A difference of two lists of numbers takes one pass, however many lines go.
+    split = split.withColumn("__stay", F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__gone"))
+    stays = F.transform("__stay", lambda at: F.get("__lines", at))
     split = split.withColumn("__kept", F.when(F.col("__gone").isNull(), F.col("__lines")).otherwise(stays))
     columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     at = docs.columns.index("text")

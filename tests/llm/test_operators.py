@@ -122,6 +122,14 @@ def test_common_lines_go_but_for_one_document(docs, texts, empty):
     assert line_dedup.drop_common_lines(empty).count() == 0
 
 
+def test_texts_of_many_common_lines(spark):
+    """Five texts share 20,000 lines; rows of one document differ in text."""
+    shared = "\n".join(f"line {i} of a passage that five texts have in common" for i in range(20_000))
+    docs = spark.createDataFrame([(i, f"own {i}\n{shared}\nend") for i in range(5)] + [(0, f"{shared}\nother")], "doc_id long, text string")
+    rows = {(r.doc_id, r.text if r.doc_id < 4 else len(r.text), r.n_dropped) for r in line_dedup.drop_common_lines(docs).collect()}
+    assert rows == {(0, "other", 20_000), (4, len(shared) + 10, 0), *((i, f"own {i}\nend", 20_000) for i in range(4))}
+
+
 def test_quality_counts_and_verdict(spark, empty):
     good = [(i, " ".join(prose(i, 60))) for i in range(60)]
     bad = [(100 + i, " ".join(w + "&&&" for w in prose(200 + i, 60))) for i in range(60)]
@@ -138,6 +146,11 @@ def test_quality_counts_and_verdict(spark, empty):
     assert {r.doc_id for r in quality.kept_documents(docs, labels).collect()} == {i for i, _ in good}
     assert rows[302].n_dup_lines == 1 and rows[100].n_symbols == 180
     assert quality.rate_documents(empty, labels.limit(0)).count() == 0
+    names = ["lines", "hashes", "pairs", "windows", "placed", "starts", "trusted", "bucket"]
+    more = docs.select("*", *(F.lit(name).alias(name) for name in names))
+    found = quality.rate_documents(more, labels)
+    assert {tuple(r) for r in found.select(*names).distinct().collect()} == {tuple(names)}
+    assert {r.doc_id: r.kept for r in found.collect()} == {i: r.kept for i, r in rows.items()}
 
 
 def test_toxic_words_are_learnt(spark, empty):
