@@ -57,7 +57,7 @@ def page_statuses(latest: DataFrame) -> DataFrame:
     failed = (looked.where(F.col("error").isNotNull())
                     .select("carrier", "tracking_number",
                             S.error_status(F.col("carrier"), F.col("error")).alias("status")))
-    feats = S.features_of(looked)
+    feats = S.features_of(looked, ("nodes", "elements"), keep_html=True)
     return failed.unionByName(feats.select("carrier", "tracking_number", page_rule().alias("status")))
 
 

@@ -9,7 +9,7 @@ so no page is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,9 @@ def latest_pages(pages: DataFrame) -> DataFrame:
                  .select(*(F.col(c) if c in keys else F.col(f"_p.{c}").alias(c) for c in pages.columns)))
 
 
-def features_of(latest: DataFrame) -> DataFrame:
+def features_of(latest: DataFrame, only: Sequence[str] = ("text", "elements"), keep_html: bool = False) -> DataFrame:
     """Parsed features of pages whose lookup succeeded (failed lookups are not parsed)."""
-    return page_features(latest.where(F.col("error").isNull()))
+    return page_features(latest.where(F.col("error").isNull()), only=only, keep_html=keep_html)
 
 
 def error_status(carrier: Column, error: Column) -> Column:
@@ -143,7 +143,7 @@ def lookup_statuses(pages: DataFrame, rule: Column | None = None, line_split: Ca
     """
     car = F.col("carrier")
     asked = pages.where(car.isin(*C.CARRIERS)).select("carrier", "tracking_number", "fetched_at", "response_id", "error", "html")
-    parsed = page_features(asked, keep_html=keep_html)
+    parsed = page_features(asked, only=("text", "elements", "tables") if rule is None else None, keep_html=keep_html)
     status = (F.when(F.col("error").isNotNull(), error_status(car, F.col("error")))
                .when(car == C.CRUZ, newest_event(F.col("tables"), line_split))
                .otherwise(page_rule() if rule is None else rule))
@@ -207,7 +207,7 @@ def newest_event(tables: Column, line_split: Callable[[Column], Column] = split_
 
 def timeline_events(latest: DataFrame, line_split: Column | None = None) -> DataFrame:
     """Dated event lines of Cruz del Sur tables: ``tracking_number, table_no, line_no, event_ts, line, status``."""
-    feats = features_of(latest.where(F.col("carrier") == C.CRUZ)).select("tracking_number", "tables")
+    feats = features_of(latest.where(F.col("carrier") == C.CRUZ), ("tables",)).select("tracking_number", "tables")
     tables = feats.select("tracking_number", F.posexplode("tables").alias("table_no", "table_text"))
     splitter = split_lines(F.col("table_text")) if line_split is None else line_split
     lines = tables.select("tracking_number", "table_no",

@@ -44,7 +44,7 @@ SELECT response_id, carrier, tracking_number, fetched_at, html, error, attempts
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Readable text of every stored page (scripts, styles and comments left out)."""
     p = pages(spark, folder).select("response_id", "html")
-    return page_features(p, text_only=True).select("response_id", "text")
+    return page_features(p, only=("text",)).select("response_id", "text")
 
 
 def fedex_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,14 @@ The pages below are made up for the tests; they imitate carrier tracking pages.
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+import pyarrow as pa
 
 from cargaflow.operators import legacy as V
 from cargaflow.operators import status as S
 from cargaflow.schemas import SHIPMENT_LEDGER, TRACKING_PAGES
+from cargaflow.sources import pages as P
 from cargaflow.sources.pages import parse_page
 
 T0 = dt.datetime(2024, 2, 1, 12, 0)
@@ -59,6 +63,25 @@ def test_page_text_skips_scripts_styles_comments():
     assert parse_page(nested)["tables"] == ["fueradentro", "dentro"]
 
 
+def test_plain_markup_reads_like_the_lenient_parser(monkeypatch):
+    # Made-up pages: random runs of plain and of broken markup.
+    bits = ["<p>", "</p>", "<br/>", '<div class="a b">', "<span class='estado x'>", "</span>", "</div>", "<table>", "<tr>", "<td>",
+            "</table>", "hola ", "&amp;", "&oacute", "é\n", "<!-- c -->", "<script>", "</script>", "<script/>", "<style>x</style>",
+            "<title>", "a<b", "</title>", '<a href="?a=1&b=2">', "</a>", "<!DOCTYPE html>", "< p>", '<p CLASS="Z" class="">', "--"]
+    pick = random.Random(7)
+    htmls = ["".join(pick.choices(bits, k=pick.randint(0, 12))) for _ in range(3000)]
+    read = [parse_page(h) for h in htmls]
+    assert 500 < sum(P.plain_markup(h) is not None for h in htmls) < 2500
+    monkeypatch.setattr(P, "plain_markup", lambda html: None)
+    assert read == [parse_page(h) for h in htmls]
+
+
+def test_pages_are_parsed_in_slices_of_bounded_size():
+    batch = pa.RecordBatch.from_pydict({"html": ["<p>x</p>" * 500] * 3000})
+    slices = list(P.in_slices([batch]))
+    assert sum(s.num_rows for s in slices) == 3000 and max(s.num_rows for s in slices) * 4000 <= P.PARSED_TOGETHER
+
+
 TIMELINE = ("<table><tr><th>Fecha</th><th>Estado</th></tr>"
             "<tr><td>31/01/2024 09:00</td><td>Recibido</td></tr>"
             "<tr><td>01/02/2024 10:00</td><td>En reparto</td></tr>"
