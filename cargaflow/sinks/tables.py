@@ -12,8 +12,11 @@ from pyspark.sql.types import StructType
 
 
 def write_by_batch(df: DataFrame, path: str, batch_column: str) -> None:
-    """Write ``df`` under ``path`` partitioned by ``batch_column``, replacing only the batches it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` under ``path`` partitioned by ``batch_column``, replacing only the batches it holds.
+
+    A batch's rows go to one task first. Otherwise every task would write a file into nearly every batch's folder.
+    """
+    (df.repartition(batch_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(batch_column).parquet(path))
 
 

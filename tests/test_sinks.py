@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from cargaflow.schemas import OUTBOX
@@ -35,6 +36,14 @@ def test_batch_table_replay_keeps_other_batches(spark, scratch):
     assert tables.read_batches(spark, path, OUTBOX).columns == OUTBOX.fieldNames()
 
 
+def test_each_batch_is_written_as_one_file(spark, scratch):
+    path = os.path.join(scratch, "flags")
+    rows = spark.range(400).selectExpr("id", "id % 3 as batch_id").repartition(8)  # every task holds rows of every batch
+    tables.write_by_batch(rows, path, "batch_id")
+    assert [len(glob.glob(f"{path}/batch_id={n}/*.parquet")) for n in range(3)] == [1, 1, 1]
+    assert spark.read.parquet(path).count() == 400
+
+
 def test_jobs_run_their_clock_in_utc_whatever_the_session_zone(spark, data_dir):
     from cargaflow.plans import stock as PK
 
