@@ -24,6 +24,17 @@ def test_snapshot_versions_and_replay(spark, scratch):
     assert snapshots.read_latest(spark, os.path.join(scratch, "none"), spark.createDataFrame([], SCHEMA).schema) is None
 
 
+def test_recent_versions_are_found_without_listing_the_history(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "orders")
+    for version in (0, 2):
+        snapshots.write_snapshot(spark.createDataFrame([(version, "a")], SCHEMA), root, version)
+    os.makedirs(os.path.join(root, "v=1"))                       # a version whose write never finished
+    assert snapshots.latest_version(spark, root, below=2) == 0
+    monkeypatch.delattr(snapshots, "_listed_versions")
+    assert snapshots.complete_versions(spark, root, at_least=0, below=3) == [0, 2]
+    assert snapshots.latest_version(spark, root, below=3) == 2
+
+
 def test_batch_table_replay_keeps_other_batches(spark, scratch):
     path = os.path.join(scratch, "outbox")
     def row(b, n):
