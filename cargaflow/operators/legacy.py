@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cargaflow import config as C
 from cargaflow.functions import clean
 from cargaflow.operators import status as S
+from cargaflow.sources.pages import page_features
 
 
 def fedex_rule(nodes: Column, html: Column) -> Column:
@@ -73,7 +74,28 @@ def timeline_events(latest: DataFrame) -> DataFrame:
     return S.timeline_events(latest, line_split=F.split(F.col("table_text"), "\n"))
 
 
+def split_at_newlines(table: Column) -> Column:
+    return F.split(table, "\n")
+
+
 def refresh_status(ledger: DataFrame, pages: DataFrame) -> DataFrame:
     """Legacy refresh of every ledger row from stored pages."""
-    statuses = S.newest_statuses(pages, page_rule(), lambda table: F.split(table, "\n"), keep_html=True)
+    statuses = S.newest_statuses(pages, page_rule(), split_at_newlines, keep_html=True)
     return S.refresh_status(ledger, statuses, legacy=True)
+
+
+def refresh_differences(ledger: DataFrame, pages: DataFrame) -> DataFrame:
+    """Ledger rows to which a refresh gives another status under these rules than under the current ones.
+
+    Each page is parsed once for both. Columns: ``row_no, carrier, tracking_number, current_status, legacy_status``.
+    """
+    key = ("carrier", "tracking_number")
+    both = F.struct(S.fetch_status().alias("current"), S.fetch_status(page_rule(), split_at_newlines).alias("legacy"))
+    # As a list of one, so that the optimizer computes it before the rows are shuffled without their pages.
+    lookups = page_features(S.asked_pages(pages)).select(*key, "fetched_at", "response_id", F.explode(F.array(both)).alias("new"))
+    newest = lookups.groupBy(*key).agg(F.max(F.struct("fetched_at", "response_id", "new")).alias("_p"))
+    newest = newest.select(F.lower("carrier").alias("_c"), "tracking_number", F.col("_p.new").alias("_new"))
+    joined = ledger.withColumn("_c", F.lower("carrier")).join(newest, ["_c", "tracking_number"], "left")
+    return joined.select("row_no", *key, S.refreshed_status(F.col("_new.current")).alias("current_status"),
+                         S.refreshed_status(F.col("_new.legacy"), legacy=True).alias("legacy_status")).where(
+        ~F.col("current_status").eqNullSafe(F.col("legacy_status")))

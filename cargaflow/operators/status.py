@@ -135,20 +135,29 @@ def page_rule() -> Column:
              .otherwise(starken_rule(F.col("elements"))))
 
 
+def asked_pages(pages: DataFrame) -> DataFrame:
+    """What the statuses need of every stored fetch of a known carrier."""
+    return pages.where(F.col("carrier").isin(*C.CARRIERS)).select("carrier", "tracking_number", "fetched_at", "response_id", "error", "html")
+
+
+def fetch_status(rule: Column | None = None, line_split: Callable[[Column], Column] = split_lines) -> Column:
+    """Status of a stored fetch with its page's features."""
+    car = F.col("carrier")
+    return (F.when(F.col("error").isNotNull(), error_status(car, F.col("error")))
+             .when(car == C.CRUZ, newest_event(F.col("tables"), line_split))
+             .otherwise(page_rule() if rule is None else rule))
+
+
 def lookup_statuses(pages: DataFrame, rule: Column | None = None, line_split: Callable[[Column], Column] = split_lines,
                     keep_html: bool = False) -> DataFrame:
     """``carrier, tracking_number, fetched_at, response_id, status`` of every stored fetch, all carriers in one scan and parse.
 
     The status is NULL for a Cruz del Sur lookup that failed or whose page has no dated event.
     """
-    car = F.col("carrier")
-    asked = pages.where(car.isin(*C.CARRIERS)).select("carrier", "tracking_number", "fetched_at", "response_id", "error", "html")
-    parsed = page_features(asked, only=("text", "elements", "tables") if rule is None else None, keep_html=keep_html)
-    status = (F.when(F.col("error").isNotNull(), error_status(car, F.col("error")))
-               .when(car == C.CRUZ, newest_event(F.col("tables"), line_split))
-               .otherwise(page_rule() if rule is None else rule))
+    parsed = page_features(asked_pages(pages), only=("text", "elements", "tables") if rule is None else None, keep_html=keep_html)
     # As a list of one, because the optimizer would move a plain expression above a later sort, pages and all.
-    return parsed.select("carrier", "tracking_number", "fetched_at", "response_id", F.explode_outer(F.array(status)).alias("status"))
+    status = F.explode_outer(F.array(fetch_status(rule, line_split)))
+    return parsed.select("carrier", "tracking_number", "fetched_at", "response_id", status.alias("status"))
 
 
 def newest_statuses(pages: DataFrame, rule: Column | None = None, line_split: Callable[[Column], Column] = split_lines,
@@ -250,6 +259,20 @@ def apply_overrides(ledger: DataFrame, overrides: DataFrame, legacy: bool = Fals
                 .drop("_override"))
 
 
+def refreshed_status(new: Column, legacy: bool = False) -> Column:
+    """A ledger row's status after a refresh; ``new`` comes from its newest lookup, ``_c`` is its carrier in lower case."""
+    c, st = F.col("_c"), F.col("status")
+    paged = c.isin(C.FEDEX.lower(), C.CORREOS.lower(), C.STARKEN.lower())
+    if legacy:
+        cruz_kept, other = st, F.lit(C.UNDEFINED_STATUS)
+    else:
+        cruz_kept = F.coalesce(F.nullif(st, F.lit("")), F.lit(C.CRUZ_MANUAL))
+        other = F.coalesce(F.nullif(st, F.lit("")), F.lit(C.UNDEFINED_STATUS))
+    return (F.when(paged, F.coalesce(new, st))
+             .when(c == C.CRUZ.lower(), F.coalesce(new, cruz_kept))
+             .otherwise(other))
+
+
 def refresh_status(ledger: DataFrame, statuses: DataFrame, overrides: DataFrame | None = None,
                    legacy: bool = False) -> DataFrame:
     """Every ledger row with its refreshed status; other columns unchanged.
@@ -264,15 +287,6 @@ def refresh_status(ledger: DataFrame, statuses: DataFrame, overrides: DataFrame
                                                        F.col("status").alias("_new")))
     keyed = ledger.withColumn("_c", F.lower("carrier"))
     joined = keyed.join(lookups, ["_c", "tracking_number"], "left")
-    c, st = F.col("_c"), F.col("status")
-    paged = c.isin(C.FEDEX.lower(), C.CORREOS.lower(), C.STARKEN.lower())
-    if legacy:
-        cruz_kept, other = st, F.lit(C.UNDEFINED_STATUS)
-    else:
-        cruz_kept = F.coalesce(F.nullif(st, F.lit("")), F.lit(C.CRUZ_MANUAL))
-        other = F.coalesce(F.nullif(st, F.lit("")), F.lit(C.UNDEFINED_STATUS))
-    new_status = (F.when(paged, F.coalesce(F.col("_new"), st))
-                   .when(c == C.CRUZ.lower(), F.coalesce(F.col("_new"), cruz_kept))
-                   .otherwise(other))
+    new_status = refreshed_status(F.col("_new"), legacy)
     cols = [new_status.alias(n) if n == "status" else F.col(n) for n in ledger.columns]
     return joined.select(*cols)

@@ -179,13 +179,8 @@ def status_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows where the current and the earlier rule set give different statuses.
 
     Columns: ``row_no, carrier, tracking_number, current_status, legacy_status``.
-    Both refreshes read the same ledger; they meet on the unique ``row_no``.
     """
-    current = _refreshed(spark, folder).select("row_no", "carrier", "tracking_number",
-                                               F.col("status").alias("current_status"))
-    legacy = _refreshed(spark, folder, legacy=True).select("row_no", F.col("status").alias("legacy_status"))
-    return (current.join(legacy, "row_no")
-                   .where(~F.col("current_status").eqNullSafe(F.col("legacy_status"))))
+    return V.refresh_differences(ledger(spark, folder), pages(spark, folder))
 
 
 def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,6 +141,8 @@ def test_status_changes_and_rule_differences_from_both_refreshes(spark, data_dir
     legacy = {r.row_no: r.status for r in PS.legacy_status_refresh(spark, folder).collect()}
     changes = {r.row_no: (r.old_status, r.new_status) for r in PS.status_changes(spark, folder).collect()}
     assert changes == {n: (stored[n], r.status) for n, r in current.items() if stored[n] != r.status}
-    diffs = {r.row_no: (r.current_status, r.legacy_status) for r in PS.status_rule_differences(spark, folder).collect()}
+    differences = PS.status_rule_differences(spark, folder)
+    assert differences._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1  # pages are parsed once
+    diffs = {r.row_no: (r.current_status, r.legacy_status) for r in differences.collect()}
     assert diffs == {n: (r.status, legacy[n]) for n, r in current.items() if r.status != legacy[n]}
     assert diffs
