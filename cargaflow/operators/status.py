@@ -22,6 +22,10 @@ from cargaflow.operators.ordering import with_rank
 from cargaflow.sources.pages import page_features
 
 
+#: What the rules read of each carrier's pages.
+RULE_FEATURES = {C.FEDEX: ("text",), C.CORREOS: ("text", "elements"), C.STARKEN: ("elements",), C.CRUZ: ("tables",)}
+
+
 # ---------------------------------------------------------------- latest pages
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -154,7 +158,10 @@ def lookup_statuses(pages: DataFrame, rule: Column | None = None, line_split: Ca
 
     The status is NULL for a Cruz del Sur lookup that failed or whose page has no dated event.
     """
-    parsed = page_features(asked_pages(pages), only=("text", "elements", "tables") if rule is None else None, keep_html=keep_html)
+    if rule is None:
+        parsed = page_features(asked_pages(pages), only=RULE_FEATURES, keep_html=keep_html, phrases=C.STARKEN_PHRASES)
+    else:
+        parsed = page_features(asked_pages(pages), keep_html=keep_html)
     # As a list of one, because the optimizer would move a plain expression above a later sort, pages and all.
     status = F.explode_outer(F.array(fetch_status(rule, line_split)))
     return parsed.select("carrier", "tracking_number", "fetched_at", "response_id", status.alias("status"))
@@ -211,7 +218,8 @@ def newest_event(tables: Column, line_split: Callable[[Column], Column] = split_
 
     events = F.flatten(F.transform(tables, lambda table, t: F.transform(line_split(table), lambda line, n: event(line, t, n))))
     best = F.array_max(F.filter(events, lambda e: e["event_ts"].isNotNull()))
-    return event_label(best["status"], best["event_ts"])
+    # As a list of one, so that the events are read once for both parts of the label.
+    return F.get(F.transform(F.array(best), lambda e: event_label(e["status"], e["event_ts"])), 0)
 
 
 def timeline_events(latest: DataFrame, line_split: Column | None = None) -> DataFrame:

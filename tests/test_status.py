@@ -82,6 +82,16 @@ def test_pages_are_parsed_in_slices_of_bounded_size():
     assert sum(s.num_rows for s in slices) == 3000 and max(s.num_rows for s in slices) * 4000 <= P.PARSED_TOGETHER
 
 
+def test_only_what_a_carriers_rules_read_is_passed_on(spark):
+    html = "<div>Menú</div><p>En reparto</p><span class='estado'>Listo</span>"
+    stored = pages(spark, [(carrier, html, None) for carrier in ("FedEx", "Correos de Chile", "Starken", "Cruz del Sur")])
+    read = P.page_features(stored, only=S.RULE_FEATURES, phrases=["En reparto"]).orderBy("response_id").collect()
+    texts = [r.elements and [e.text for e in r.elements] for r in read]
+    assert texts == [None, ["En reparto", "Listo"], ["En reparto", "Listo"], None]
+    assert [r.text for r in read] == ["Menú En reparto Listo"] * 2 + [None] * 2
+    assert [r.tables for r in read] == [None, None, None, []]
+
+
 TIMELINE = ("<table><tr><th>Fecha</th><th>Estado</th></tr>"
             "<tr><td>31/01/2024 09:00</td><td>Recibido</td></tr>"
             "<tr><td>01/02/2024 10:00</td><td>En reparto</td></tr>"
