@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cargaflow import config as C
 from cargaflow.functions import clean
 from cargaflow.operators.ordering import with_rank
-from cargaflow.operators.status import newest_event, page_rule
+from cargaflow.operators.status import RULE_FEATURES, newest_event, page_rule
 from cargaflow.session import checkpoint_root
 from cargaflow.sources.pages import page_features
 
@@ -81,10 +81,13 @@ def unread_phrases(pages: DataFrame) -> DataFrame:
     """
     asked = pages.where(F.col("error").isNull() & F.col("carrier").isin(*C.CARRIERS)).select("carrier", "fetched_at", "html")
     phrases = F.transform("nodes", lambda node: F.regexp_replace(clean(node), "[0-9]+", "#"))
-    read = page_features(asked, keep_html=False).select(
+    needed = {carrier: (*features, "nodes") for carrier, features in RULE_FEATURES.items()}
+    read = page_features(asked, only=needed, keep_html=False, phrases=C.STARKEN_PHRASES).select(
         "carrier", "fetched_at", is_unread().alias("unread"), F.array_distinct(F.filter(phrases, lambda p: p != "")).alias("phrases"))
     unread_at = F.when(F.col("unread"), F.col("fetched_at"))
-    counts = read.select("carrier", "fetched_at", "unread", F.explode("phrases").alias("phrase")).groupBy("carrier", "phrase").agg(
+    # Spark would make the phrases of each page twice for a plain explode, to leave out pages without any.
+    found = read.select("carrier", "fetched_at", "unread", F.explode_outer("phrases").alias("phrase")).where("phrase is not null")
+    counts = found.groupBy("carrier", "phrase").agg(
         F.count_if("unread").alias("n_unread"), F.count_if(~F.col("unread")).alias("n_read"),
         F.min(unread_at).alias("first_seen"), F.max(unread_at).alias("last_seen"))
     return counts.where("n_unread > 0")

@@ -85,3 +85,8 @@ def test_phrases_of_unread_pages(spark, data_dir):
     expected = {k: (len(unread), len(read), min(unread), max(unread)) for k, (read, unread) in pages.items() if unread}
     assert expected
     assert by_key(PW.unread_page_phrases(spark, folder)) == expected
+
+
+def test_phrases_of_a_page_are_made_once(spark, data_dir):
+    found = W.unread_phrases(PS.pages(spark, os.path.join(data_dir, "sf0.001")))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array_distinct(") == 1
