@@ -19,6 +19,7 @@ from cargaflow.functions import (
     WHITESPACE_CLASS, clean, format_event_time, parse_event_time, split_lines,
 )
 from cargaflow.operators.ordering import with_rank
+from cargaflow.session import checkpoint_root
 from cargaflow.sources.pages import page_features
 
 
@@ -183,7 +184,9 @@ def status_periods(statuses: DataFrame) -> DataFrame:
     """
     key = ("carrier", "tracking_number")
     order = [*key, "fetched_at", "response_id"]
-    ranked = with_rank(statuses.where("status is not null"), order, "pos")
+    checkpoint_root(statuses.sparkSession)
+    known = statuses.where("status is not null").checkpoint()  # ranking reads its rows twice, which would parse every page again
+    ranked = with_rank(known, order, "pos")
     before = ranked.select((F.col("pos") + 1).alias("pos"), F.struct(*key, "status", "fetched_at").alias("before"))
     changed = F.coalesce(F.struct(*key, "status") != F.struct(*(F.col(f"before.{c}").alias(c) for c in (*key, "status"))), F.lit(True))
     # A last row that begins no period ends the last one.

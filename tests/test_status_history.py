@@ -42,3 +42,18 @@ def test_history_of_the_stored_pages(spark, data_dir):
     found = PS.shipment_status_history(spark, folder)
     assert sorted(map(tuple, found.collect()), key=str) == periods([tuple(r) for r in rows])
     assert found.groupBy().sum("n_lookups").first()[0] == sum(r.status is not None for r in rows)
+
+
+def test_lookups_are_computed_once(spark):
+    """Computing them parses pages."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    lookups = spark.range(200_000).selectExpr(
+        "'FedEx' carrier", "string(id % 50000) tracking_number", "timestamp_seconds(id) fetched_at", "id response_id", "string(id % 3) status")
+    found = S.status_periods(lookups.mapInArrow(counted, lookups.schema))
+    assert found.groupBy().sum("n_lookups").first()[0] == computed.value == 200_000
