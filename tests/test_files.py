@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cargaflow import config as C
 from cargaflow.plans import files as PF
-from cargaflow.schemas import SHIPMENT_LEDGER
+from cargaflow.schemas import MANIFEST_CELLS, SHIPMENT_LEDGER
 from cargaflow.sinks.xlsx import workbook_bytes
 from cargaflow.sources import files as SF
 from cargaflow.sources import xlsx
@@ -159,3 +159,20 @@ def test_ledger_workbooks_import_after_export(spark, scratch):
     want = [(i, r[1], r[2], r[3], r[4], r[5], r[6] or "") for i, r in enumerate(rows)]
     want.append((9, "FedEx", "000000000099", "Ema", "X", "", "Listo"))
     assert got == want
+
+
+def test_workbooks_of_a_ledger_are_decoded_once(spark, scratch, monkeypatch):
+    decoded, decode = spark.sparkContext.accumulator(0), SF.decode_manifests
+
+    def counted(batches):
+        for batch in batches:
+            decoded.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(SF, "decode_manifests", lambda files: decode(files).mapInArrow(counted, MANIFEST_CELLS))
+    folder = os.path.join(scratch, "books")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "ledger.xlsx"), "wb") as f:
+        f.write(workbook_bytes([C.LEDGER_HEADINGS, *[["FedEx", f"{i:012d}", "Ana", "FedEx", "", ""] for i in range(50)]]))
+    assert PF.import_ledger_workbooks(spark, folder).count() == 50
+    assert decoded.value == 51
