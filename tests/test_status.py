@@ -82,6 +82,11 @@ def test_pages_are_parsed_in_slices_of_bounded_size():
     assert sum(s.num_rows for s in slices) == 3000 and max(s.num_rows for s in slices) * 4000 <= P.PARSED_TOGETHER
 
 
+def test_short_pages_are_parsed_in_short_slices():
+    slices = list(P.in_slices([pa.RecordBatch.from_pydict({"html": ["<p>x</p>"] * 2500})]))
+    assert [s.num_rows for s in slices] == [1000, 1000, 500]
+
+
 def test_only_what_a_carriers_rules_read_is_passed_on(spark):
     html = "<div>Menú</div><p>En reparto</p><span class='estado'>Listo</span>"
     stored = pages(spark, [(carrier, html, None) for carrier in ("FedEx", "Correos de Chile", "Starken", "Cruz del Sur")])
