@@ -36,6 +36,8 @@ TOGETHER = 500
 OUTLINE = 4096
 #: 64-bit numbers in the brief form of an outline, its parts laid over each other.
 BRIEF = 8
+#: The same in the finer form that tells long sets apart, for the last step.
+FINE = 16
 #: Common partners of a shingle's classes in one step.
 PARTNERS = 8
 #: Partner steps go on while they link at least one in so many classes that are still apart.
@@ -204,24 +206,24 @@ def set_frames(docs: DataFrame, words: int, order: Broadcast, columns: str, row:
     return docs.mapInArrow(read, schema)
 
 
-def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadcast) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each document's class and number of shingles, the classes that share one of their first shingles, and outlines.
+def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadcast) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Each document's class and number of shingles, the classes that share one of their first shingles, outlines, and their finer brief form.
 
     The second table has ``shingle``, ``id`` (the class's smallest document), ``component`` and ``centres``.
     """
     def marks(s: np.ndarray) -> tuple:
         # Two independent sums over the set stand for it.
         outline = np.packbits(np.bincount(s % OUTLINE, minlength=OUTLINE).astype(np.uint8) & 1)
-        brief = np.bitwise_xor.reduce(outline.view(np.int64).reshape(-1, BRIEF))
-        return len(s), int((s * 2 + 1).prod()), int((s * s).sum()), s[: len(s) - -(-percent * len(s) // 100) + 1], outline.tobytes(), brief
+        brief, fine = (np.bitwise_xor.reduce(outline.view(np.int64).reshape(-1, size)) for size in (BRIEF, FINE))
+        return len(s), int((s * 2 + 1).prod()), int((s * s).sum()), s[: len(s) - -(-percent * len(s) // 100) + 1], outline.tobytes(), brief, fine
 
-    found = set_frames(docs, words, order, "n long, x long, y long, first array<long>, outline binary, brief array<long>", marks).checkpoint()
+    found = set_frames(docs, words, order, "n long, x long, y long, first array<long>, outline binary, brief array<long>, fine array<long>", marks).checkpoint()
     same = found.where("n > 0").groupBy("n", "x", "y").agg(F.min("doc_id").alias("class"))
     members = found.select("doc_id", "n", "x", "y", "brief").join(same, ["n", "x", "y"], "left").select("doc_id", "n", "brief", F.coalesce("class", "doc_id").alias("class")).checkpoint()
     free_disk(docs.sparkSession)
     own = found.select("doc_id", "first").join(members.where("doc_id = class").select("doc_id"), "doc_id", "left_semi")
     places = own.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component"), F.explode_outer("first").alias("shingle")).where("shingle is not null")
-    return members, apart(places, 0).checkpoint(), found.select("doc_id", "n", "outline")
+    return members, apart(places, 0).checkpoint(), found.select("doc_id", "n", "outline"), found.select("doc_id", "n", "fine")
 
 
 def apart(places: DataFrame, step: int) -> DataFrame:
@@ -239,10 +241,10 @@ def apart(places: DataFrame, step: int) -> DataFrame:
     return places.drop("centres").join(ends.select("shingle", "centres").join(one.select("shingle"), "shingle"), "shingle")
 
 
-def similar(one: str, other: str, percent: int) -> Column:
+def similar(one: str, other: str, percent: int, size: int = BRIEF) -> Column:
     """Whether the sizes and brief outlines of two sets leave it open that they are similar."""
     n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
-    differ = sum(F.bit_count(F.get(f"{one}.brief", F.lit(i)).bitwiseXOR(F.get(f"{other}.brief", F.lit(i)))) for i in range(BRIEF))
+    differ = sum(F.bit_count(F.get(f"{one}.brief", F.lit(i)).bitwiseXOR(F.get(f"{other}.brief", F.lit(i)))) for i in range(size))
     return (n * 100 >= m * percent) & (m * 100 >= n * percent) & (differ * (100 + percent) <= (n + m) * (100 - percent))
 
 
@@ -262,7 +264,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     frequent = frequent_shingles(docs, words)
     order = spark.sparkContext.broadcast((frequent, np.argsort(frequent)))
-    members, places, outlines = classes_and_places(docs, words, percent, order)
+    members, places, outlines, fine = classes_and_places(docs, words, percent, order)
     free_disk(spark)
 
     briefs = members.where("doc_id = class").select(F.col("doc_id").alias("id"), F.struct("n", "brief").alias("mark"))
@@ -270,9 +272,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     step, last = 0, False
     while True:
         if last:
-            marked = places.select("shingle", "id", "component").join(briefs, "id")
+            # Long sets that only quote the same passages look alike in the short form.
+            marks = fine.select(F.col("doc_id").alias("id"), F.struct("n", F.col("fine").alias("brief")).alias("mark"))
+            marked = places.select("id", "shingle", "component").join(marks, "id")
             one, other = marked.toDF("a", "shingle", "x", "one"), marked.toDF("b", "shingle", "y", "other")
-            pairs = one.join(other, "shingle").where((F.col("x") < F.col("y")) & similar("one", "other", percent))
+            pairs = one.join(other, "shingle").where((F.col("x") < F.col("y")) & similar("one", "other", percent, FINE))
         else:
             pairs = places.select("component", F.col("id").alias("b"), F.explode("centres").alias("a")).where("a <> b").distinct()
             centres = briefs.join(groups, "id", "left").select(F.col("id").alias("a"), F.coalesce("component", "id").alias("x"), F.col("mark").alias("one"))

@@ -240,6 +240,15 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_finer_outlines_tell_long_texts_apart(spark):
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 1500))) for i in range(2)], "doc_id long, text string")
+    order = spark.sparkContext.broadcast((np.zeros(0, np.int64), np.zeros(0, np.int64)))
+    marks = ngram_join.classes_and_places(docs, 5, 80, order)[3].select("doc_id", F.struct("n", F.col("fine").alias("brief")))
+    pairs = marks.toDF("a", "one").crossJoin(marks.toDF("b", "other"))
+    found = pairs.where(ngram_join.similar("one", "other", 80, ngram_join.FINE)).select("a", "b").collect()
+    assert {tuple(r) for r in found} == {(0, 0), (1, 1)}
+
+
 def test_components_of_chains_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)] + [(101, 100), (100, 101)]
     found = {r.id: r.component for r in ngram_join.components(spark.createDataFrame(chain, "a long, b long")).collect()}
