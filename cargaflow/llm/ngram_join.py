op9_ngram_join: shuffle only the texts that are compared

Symptom: Finding near duplicates shuffled more than seven times the size of the documents.
Evidence: Every comparison step shuffled all texts to pick a few of them, and the places of shingles went through two exchanges instead of one, as the two uses needed different columns.
Fix: Texts are filtered by a broadcast of bounded size before the join, the places go through one exchange, and partners are drawn only for shingles that stay.
Effect: at 0.6 GB of input CPU 951 -> 850 s, shuffle 5.96 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1032 -> 638 MB; at 6 GB of input CPU 6661 -> 5808 s, shuffle 76.47 -> 52.60 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 30.22 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 908 -> 1179 MB; with hot keys, at 0.6 GB of input CPU 840 -> 831 s, shuffle 1.80 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 358 -> 302 MB.

@@ -42,6 +42,8 @@ FINE = 16
 PARTNERS = 8
 #: Partner steps go on while they link at least one in so many classes that are still apart.
 WORTHWHILE = 100
+#: Slots that ids are hashed to when rows are filtered before a shuffle; the broadcast has a row for 64 of them.
+SLOTS = 1 << 23
 #: Links that a task connects at a time.
 LINKS = 1 << 20
 #: An odd number near 2^64 divided by the golden ratio, whose multiples mix ascending ids well.
@@ -106,6 +108,18 @@ def linked(query: np.ndarray, partners: list[np.ndarray], percent: int) -> list[
     return found
 
 
+def likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is among ``ids``, and a few others, found without a shuffle.
+
+    For a join that needs few rows of a large table, so that only those are shuffled. However many ids there are, at most
+    ``SLOTS / 64`` rows are broadcast; with more ids more of the other rows stay.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    block, place = F.floor(slot / 64).alias("block"), (slot % 64).cast("int").alias("place")
+    used = ids.select(block, place).groupBy("block").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("used"))
+    return rows.select("*", block, place).join(F.broadcast(used), "block").where(F.getbit("used", "place") == 1).select(rows.columns)
+
+
 def possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` without those whose outlines alone show that too much differs.
 
@@ -209,7 +223,7 @@ def set_frames(docs: DataFrame, words: int, order: Broadcast, columns: str, row:
 def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadcast) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Each document's class and number of shingles, the classes that share one of their first shingles, outlines, and their finer brief form.
 
-    The second table has ``shingle``, ``id`` (the class's smallest document), ``component`` and ``centres``.
+    The second table has ``shingle``, ``id`` (the class's smallest document) and ``component``.
     """
     def marks(s: np.ndarray) -> tuple:
         # Two independent sums over the set stand for it.
@@ -222,23 +236,31 @@ def classes_and_places(docs: DataFrame, words: int, percent: int, order: Broadca
     members = found.select("doc_id", "n", "x", "y", "brief").join(same, ["n", "x", "y"], "left").select("doc_id", "n", "brief", F.coalesce("class", "doc_id").alias("class")).checkpoint()
     free_disk(docs.sparkSession)
     own = found.select("doc_id", "first").join(members.where("doc_id = class").select("doc_id"), "doc_id", "left_semi")
-    places = own.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component"), F.explode_outer("first").alias("shingle")).where("shingle is not null")
-    return members, apart(places, 0).checkpoint(), found.select("doc_id", "n", "outline"), found.select("doc_id", "n", "fine")
+    places = own.select(F.col("doc_id").alias("id"), F.explode_outer("first").alias("shingle")).where("shingle is not null")
+    places = places.repartition("shingle").withColumn("component", F.col("id"))
+    return members, apart(places).checkpoint(), found.select("doc_id", "n", "outline"), found.select("doc_id", "n", "fine")
 
 
-def apart(places: DataFrame, step: int) -> DataFrame:
-    """The places of shingles that are in more than one component, with new ``centres``: some of the shingle's classes.
+def apart(places: DataFrame) -> DataFrame:
+    """The places of shingles that are in more than one component.
 
-    Texts that share a passage share all its shingles, so of shingles that the same classes have only one stays; two
-    sums over the classes stand for them.
+    Takes the places partitioned by ``shingle``, so that they are counted and joined from one exchange. Texts that share
+    a passage share all its shingles, so of shingles that the same classes have only one stays; two sums over the
+    classes stand for them.
     """
-    places = places.repartition("shingle")  # counted and joined from one exchange
-    drawn = [F.min_by("id", F.xxhash64("id", F.lit(step * PARTNERS + i))) for i in range(PARTNERS)]
     ends = places.groupBy("shingle").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.array_distinct(F.array(*drawn)).alias("centres"),
+        F.min("component").alias("x"), F.max("component").alias("y"),
         *(F.sum(F.xxhash64("id", F.lit(seed)).cast("decimal(20,0)")).alias(name) for seed, name in ((-1, "p"), (-2, "q"))))
     one = ends.where("x < y").groupBy("p", "q").agg(F.min("shingle").alias("shingle"))
-    return places.drop("centres").join(ends.select("shingle", "centres").join(one.select("shingle"), "shingle"), "shingle")
+    return places.join(one.select("shingle"), "shingle")
+
+
+def common_partners(places: DataFrame, step: int) -> DataFrame:
+    """Each place with a few of its shingle's classes ``a``, one a row; every step draws others."""
+    places = places.repartition("shingle")  # counted and joined from one exchange
+    drawn = [F.min_by("id", F.xxhash64("id", F.lit(step * PARTNERS + i))) for i in range(PARTNERS)]
+    centres = places.groupBy("shingle").agg(F.array_distinct(F.array(*drawn)).alias("centres"))
+    return places.join(centres, "shingle").select("component", "id", F.explode("centres").alias("a"))
 
 
 def similar(one: str, other: str, percent: int, size: int = BRIEF) -> Column:
@@ -278,13 +300,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             one, other = marked.toDF("a", "shingle", "x", "one"), marked.toDF("b", "shingle", "y", "other")
             pairs = one.join(other, "shingle").where((F.col("x") < F.col("y")) & similar("one", "other", percent, FINE))
         else:
-            pairs = places.select("component", F.col("id").alias("b"), F.explode("centres").alias("a")).where("a <> b").distinct()
+            pairs = common_partners(places, step).withColumnRenamed("id", "b").where("a <> b").distinct()
             centres = briefs.join(groups, "id", "left").select(F.col("id").alias("a"), F.coalesce("component", "id").alias("x"), F.col("mark").alias("one"))
             pairs = pairs.join(centres, "a").where("x <> component").join(briefs.toDF("b", "other"), "b").where(similar("one", "other", percent))
         pairs = possible(pairs.select("a", "b").distinct(), outlines, percent).checkpoint()
         free_disk(spark)
         ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = set_frames(docs.join(ends, "doc_id", "left_semi"), words, order, "shingles array<long>", lambda s: (s,))
+        # Not a semi join, which Spark would do first, with all texts.
+        sets = set_frames(likely(docs, ends).join(ends, "doc_id"), words, order, "shingles array<long>", lambda s: (s,))
         found = verified(pairs, sets.withColumnRenamed("doc_id", "id"), percent).checkpoint()
         links = links.union(found) if step else found
         free_disk(spark)
@@ -294,7 +317,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         groups = components(links)
         free_disk(spark)
         places = places.select("shingle", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        places = apart(places, step).checkpoint()
+        places = apart(places.repartition("shingle")).checkpoint()
         free_disk(spark)
         last = WORTHWHILE * found.count() <= places.select("id").distinct().count()
     order.destroy()  # all that was made with it is stored

@@ -249,6 +249,24 @@ def test_finer_outlines_tell_long_texts_apart(spark):
     assert {tuple(r) for r in found} == {(0, 0), (1, 1)}
 
 
+def test_rows_are_filtered_by_id_before_they_are_shuffled(spark):
+    rows = spark.createDataFrame([*((i, "text") for i in range(-2000, 2000)), (7, None), (None, "text")], "doc_id long, text string")
+    few = ngram_join.likely(rows, spark.createDataFrame([(7,), (7,), (-5,), (10**12,), (None,)], "doc_id long"))
+    found = [tuple(r) for r in few.where("doc_id is not null").collect()]
+    assert {(7, "text"), (7, None), (-5, "text")} <= set(found) and len(found) < 20
+    assert ngram_join.likely(rows, rows.select("doc_id")).where("doc_id is not null").count() == 4001
+    assert ngram_join.likely(rows, rows.select("doc_id").limit(0)).count() == 0
+
+
+def test_places_are_shuffled_once(spark):
+    rows = [(1, 10), (2, 10), (1, 11), (2, 11), (3, 12), (3, 13), (4, 13)]
+    places = spark.createDataFrame(rows, "id long, shingle long").where("shingle is not null").repartition("shingle").withColumn("component", F.col("id"))
+    found = ngram_join.apart(places)
+    assert sorted((r.id, r.shingle) for r in found.collect()) == [(1, 10), (2, 10), (3, 13), (4, 13)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    assert len([line for line in plan if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]) == 1
+
+
 def test_components_of_chains_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)] + [(101, 100), (100, 101)]
     found = {r.id: r.component for r in ngram_join.components(spark.createDataFrame(chain, "a long, b long")).collect()}
