@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cargaflow import config as C
 from cargaflow.functions import clean
-from cargaflow.operators.ordering import with_rank
+from cargaflow.operators.ordering import partitions_for, with_rank
 from cargaflow.operators.status import RULE_FEATURES, newest_event, page_rule
 from cargaflow.session import checkpoint_root
 from cargaflow.sources.pages import page_features
@@ -43,12 +43,12 @@ def shipment_outcomes(sent: DataFrame, statuses: DataFrame) -> DataFrame:
     return found.select(*KEY, "consignee", "sent_at", F.col("last.status").alias("status"), took.alias("took"))
 
 
-def usual_limits(outcomes: DataFrame, percent: int) -> DataFrame:
+def usual_limits(outcomes: DataFrame, percent: int, num_partitions: int | None = None) -> DataFrame:
     """``carrier`` and ``most``: the shortest time that ``percent`` of its delivered shipments didn't exceed.
 
     All delivered shipments are ranked at once, as a carrier may have too many for one task.
     """
-    ranked = with_rank(outcomes.where("took is not null").select(*KEY, "took"), ["carrier", "took", "tracking_number"], "pos")
+    ranked = with_rank(outcomes.where("took is not null").select(*KEY, "took"), ["carrier", "took", "tracking_number"], "pos", num_partitions)
     ranks = ranked.groupBy("carrier").agg(F.min("pos").alias("first"), F.count("*").alias("n"))
     enough = (F.col("pos") - F.col("first") + 1) * 100 >= F.col("n") * percent
     return ranked.join(ranks, "carrier").where(enough).groupBy("carrier").agg(F.min("took").alias("most"))
@@ -60,9 +60,12 @@ def overdue(sent: DataFrame, statuses: DataFrame, now: dt.datetime | None, perce
     Carriers without a delivered shipment have no usual time and give no rows.
     """
     checkpoint_root(sent.sparkSession)
-    outcomes = shipment_outcomes(sent, statuses).checkpoint()  # pages are parsed once for both uses
+    outcomes = shipment_outcomes(sent, statuses)
+    # Counted from what is read: once stored, the result keeps only an estimate that multiplies the join's two sides.
+    n = partitions_for(outcomes)
+    outcomes = outcomes.checkpoint()  # pages are parsed once for both uses
     out = F.unix_micros(F.lit(now).cast("timestamp")) - F.unix_micros("sent_at")
-    late = outcomes.where("took is null").withColumn("out", out).join(usual_limits(outcomes, percent), "carrier").where("out > most")
+    late = outcomes.where("took is null").withColumn("out", out).join(usual_limits(outcomes, percent, n), "carrier").where("out > most")
     return late.select(*KEY, "consignee", "sent_at", "status", (F.col("out") / 3.6e9).alias("hours"), (F.col("most") / 3.6e9).alias("limit_hours"))
 
 

@@ -9,6 +9,7 @@ import re
 
 from cargaflow import config as C
 from cargaflow.operators import monitoring as W
+from cargaflow.operators import ordering
 from cargaflow.operators import status as S
 from cargaflow.plans import manifests as PM
 from cargaflow.plans import monitoring as PW
@@ -90,3 +91,19 @@ def test_phrases_of_unread_pages(spark, data_dir):
 def test_phrases_of_a_page_are_made_once(spark, data_dir):
     found = W.unread_phrases(PS.pages(spark, os.path.join(data_dir, "sf0.001")))
     assert found._jdf.queryExecution().optimizedPlan().toString().count("array_distinct(") == 1
+
+
+def test_ranking_of_delivery_times_follows_the_bytes_read(spark, monkeypatch):
+    used = []
+
+    def rank(df, order, name, num_partitions=None):
+        used.append(num_partitions or ordering.partitions_for(df))
+        return ordering.with_rank(df, order, name, 2)
+
+    monkeypatch.setattr(W, "with_rank", rank)
+    key = "'FEDEX' carrier", "cast(id as string) tracking_number"
+    sent = spark.range(50000).selectExpr(*key, "'A' consignee", "timestamp'2024-01-01 00:00:00' sent_at")
+    seen = spark.range(49999).selectExpr(*key, "timestamp'2024-01-02 00:00:00' fetched_at", "id response_id", "'Entregado' status")
+    found = W.overdue(sent, seen, dt.datetime(2024, 1, 5)).collect()
+    assert [(r.tracking_number, r.limit_hours) for r in found] == [("49999", 24.0)]
+    assert used[0] <= int(spark.conf.get("spark.sql.shuffle.partitions"))
